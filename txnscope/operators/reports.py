@@ -65,9 +65,14 @@ def region_risk(txn: DataFrame) -> DataFrame:
 
 
 def sale_recency_rank(txn: DataFrame) -> DataFrame:
-    """Number every sale within its receiver, newest first (timestamp, then amount, NULLs last)."""
+    """Number every sale within its receiver, newest first (timestamp, then amount, NULLs last).
+
+    Balanced even when one receiver holds a large share of all sales (see
+    ``txnscope.operators.sequences``).
+    """
     s = sales(txn).select("receiving_address", "timestamp", "amount", "sending_address")
-    ranked = number_within(s, ["receiving_address"], LATEST, "rn")
+    # sending_address breaks the remaining ties, so equal rows are the only free choice.
+    ranked = number_within(s, ["receiving_address"], [*LATEST, asc("sending_address")], "rn")
     return ranked.select("receiving_address", "rn", "timestamp", "amount", "sending_address")
 
 
@@ -101,9 +106,9 @@ def latest_transaction_per_sender(txn: DataFrame) -> DataFrame:
     """Each sending address's most recent transaction of any type.
 
     Greatest timestamp (NULL oldest), then greatest amount (NULL lowest), then
-    receiving_address ascending (NULL last).
+    receiving_address ascending (NULL last), then transaction_type ascending.
     """
-    order = [desc("timestamp"), desc("amount"), asc("receiving_address")]
+    order = [desc("timestamp"), desc("amount"), asc("receiving_address"), asc("transaction_type")]
     picked = first_in_order(
         txn.select("sending_address", "timestamp", "amount", "receiving_address", "transaction_type"),
         ["sending_address"],

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators import quality
 from txnscope.plans.inputs import Inputs, new_warehouse
-from txnscope.sources.landed import processed_columns, type_data_rows
+from txnscope.functions.parse import NULL_MARKER
+from txnscope.schema import EXPECTED_HEADER, NUMERIC_COLUMNS, TXN_COLUMNS, TXN_FIELDS
+from txnscope.sources.landed import DATA_ROWS_SQL, TYPED_ROWS_SQL, _sql_parse, processed_columns, type_data_rows
 from txnscope.sources.tables import PROCESSED, QUARANTINE, Warehouse
 
 
@@ -81,3 +83,128 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse: Warehous
     wh.append(processed_columns(type_data_rows(quality.good_lines(lines))), PROCESSED)
     wh.append(quality.quarantined_lines(lines), QUARANTINE)
     return wh.read(QUARANTINE)
+
+
+# ---------------------------------------------------------------------------
+# What the checks return, in plain SQL (DuckDB dialect) over views named
+# after the input tables.
+
+_COLUMNS = ", ".join(TXN_COLUMNS)
+_NUMERIC = [(i, n, d) for i, (n, d, _) in enumerate(TXN_FIELDS) if n in NUMERIC_COLUMNS]
+
+
+def _bad_number_sql(index: int, dtype) -> str:
+    raw = f"f[{index + 1}]"
+    return f"({raw} IS NOT NULL AND {raw} <> '' AND {raw} <> '{NULL_MARKER}' AND ({_sql_parse(raw, dtype)}) IS NULL)"
+
+
+_CHECKED_LINES_SQL = f"""SELECT file_name, line_no, line, f, len(f) AS n_fields,
+       CASE WHEN len(f) <> 13 THEN 'field_count'
+            WHEN {' OR '.join(_bad_number_sql(i, d) for i, _, d in _NUMERIC)} THEN 'bad_number' END AS reason
+FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM ({DATA_ROWS_SQL}) AS d) AS s"""
+
+INVALID_REGION_ROWS_SQL = """SELECT * FROM txn
+WHERE location_region IS NOT NULL
+  AND location_region NOT IN ('Europe', 'South America', 'Asia', 'Africa', 'North America')"""
+
+DOMAIN_VIOLATIONS_BY_COLUMN_SQL = (
+    "SELECT column_name, bad_value, count(*) AS row_count FROM (\n"
+    + "\n  UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, {n} AS bad_value FROM txn"
+        for n, d, _ in TXN_FIELDS
+        if d.simpleString() == "string"
+    )
+    + """) AS v
+WHERE bad_value IS NOT NULL
+  AND column_name IN (SELECT column_name FROM domain_values)
+  AND NOT EXISTS (SELECT 1 FROM domain_values AS d
+                  WHERE d.column_name = v.column_name AND d.allowed_value = v.bad_value)
+GROUP BY column_name, bad_value"""
+)
+
+DUPLICATE_ROW_REPORT_SQL = f"""SELECT {_COLUMNS}, count(*) AS copies FROM txn
+GROUP BY {_COLUMNS} HAVING count(*) > 1"""
+
+DEDUPE_PROCESSED_SQL = "SELECT DISTINCT * FROM txn"
+
+TIMESTAMP_UNIT_CHECK_SQL = """SELECT ts_class, count(*) AS row_count, min(timestamp) AS min_ts, max(timestamp) AS max_ts
+FROM (SELECT timestamp,
+             CASE WHEN timestamp IS NULL THEN 'null'
+                  WHEN timestamp BETWEEN 946684800 AND 4102444800 THEN 'seconds'
+                  WHEN timestamp BETWEEN 946684800000 AND 4102444800000 THEN 'milliseconds'
+                  ELSE 'other' END AS ts_class FROM txn) AS c
+GROUP BY ts_class"""
+
+ADDRESS_FORMAT_CHECK_SQL = """SELECT column_name, address_class, count(*) AS row_count FROM (
+  SELECT column_name,
+         CASE WHEN a IS NULL THEN 'null'
+              WHEN regexp_full_match(a, '0x[0-9a-f]{40}') THEN 'ok'
+              WHEN regexp_full_match(a, '0x[0-9a-fA-F]{40}') THEN 'upper_hex'
+              WHEN regexp_full_match(trim(a, ' '), '0x[0-9a-fA-F]{40}') THEN 'blank_padded'
+              ELSE 'other' END AS address_class
+  FROM (SELECT 'sending_address' AS column_name, sending_address AS a FROM txn
+        UNION ALL SELECT 'receiving_address', receiving_address FROM txn) AS u) AS c
+GROUP BY column_name, address_class"""
+
+FIELD_COUNT_HISTOGRAM_SQL = f"""SELECT CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields, count(*) AS line_count
+FROM ({DATA_ROWS_SQL}) AS d GROUP BY 1"""
+
+NUMERIC_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS column_name,
+       count(*) FILTER (WHERE {_bad_number_sql(i, d)}) AS failed_count,
+       count(*) FILTER (WHERE f[{i + 1}] IS NULL OR f[{i + 1}] = '' OR f[{i + 1}] = '{NULL_MARKER}') AS missing_count,
+       count(DISTINCT CASE WHEN {_bad_number_sql(i, d)} THEN f[{i + 1}] END) AS distinct_failures
+FROM (SELECT string_split(line, ',') AS f FROM ({DATA_ROWS_SQL}) AS d) AS s"""
+    for i, n, d in _NUMERIC
+)
+
+QUALITY_REPORT_PER_FILE_SQL = f"""SELECT lf.file_name,
+       coalesce(c.data_rows, 0) AS data_rows,
+       coalesce(c.rows_with_errors, 0) AS rows_with_errors,
+       coalesce(c.bad_lines, 0) AS bad_lines
+FROM landing_files AS lf LEFT JOIN (
+  SELECT file_name, count(*) AS data_rows,
+         count(*) FILTER (WHERE NULLIF(f[6], '{NULL_MARKER}') IS NOT NULL
+                          AND NULLIF(f[6], '{NULL_MARKER}') NOT IN ('Europe', 'South America', 'Asia', 'Africa', 'North America')) AS rows_with_errors,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines
+  FROM ({_CHECKED_LINES_SQL}) AS chk GROUP BY file_name) AS c
+ON lf.file_name = c.file_name"""
+
+QUARANTINE_BAD_LINES_SQL = f"""SELECT file_name, line_no, line, reason FROM ({_CHECKED_LINES_SQL}) AS chk
+WHERE reason IS NOT NULL"""
+
+LATE_ROWS_PER_FILE_SQL = f"""SELECT t.file_name, count(*) AS data_rows,
+       count(*) FILTER (WHERE epoch_us(lf.arrived_at) // 1000000 - t.timestamp > 86400) AS late_rows,
+       max(epoch_us(lf.arrived_at) // 1000000 - t.timestamp) AS max_lag_seconds
+FROM ({TYPED_ROWS_SQL}) AS t LEFT JOIN landing_files AS lf ON t.file_name = lf.file_name
+GROUP BY t.file_name"""
+
+RECONCILE_FILES_TO_LINES_SQL = """WITH per_file AS (
+  SELECT file_name, count(*) AS n, sum(strlen(line) + 1) AS b, min(line_no) AS lo, max(line_no) AS hi
+  FROM txn_lines GROUP BY file_name)
+SELECT coalesce(p.file_name, lf.file_name) AS file_name,
+       coalesce(p.n, 0) AS line_count,
+       CAST(coalesce(p.b, 0) AS BIGINT) AS line_bytes,
+       lf.size_bytes,
+       CASE WHEN lf.file_name IS NULL THEN 'missing_file'
+            WHEN CAST(coalesce(p.b, 0) AS BIGINT) <> lf.size_bytes THEN 'size_mismatch'
+            ELSE 'ok' END AS status,
+       CASE WHEN p.n IS NULL THEN true ELSE p.lo = 1 AND p.hi = p.n END AS line_numbers_ok
+FROM per_file AS p FULL OUTER JOIN landing_files AS lf ON p.file_name = lf.file_name"""
+
+HEADER_CHECK_SQL = f"""SELECT lf.file_name,
+       CASE WHEN h.line IS NULL THEN 'empty'
+            WHEN h.line = '{EXPECTED_HEADER}' THEN 'exact'
+            WHEN (CASE WHEN suffix(h.n, chr(13)) THEN left(h.n, length(h.n) - 1) ELSE h.n END)
+                 = '{EXPECTED_HEADER}' THEN 'normalized'
+            ELSE 'mismatch' END AS header_status
+FROM landing_files AS lf LEFT JOIN (
+  SELECT file_name, line,
+         CASE WHEN prefix(line, chr(65279)) THEN substr(line, 2) ELSE line END AS n
+  FROM txn_lines WHERE line_no = 1) AS h
+ON lf.file_name = h.file_name"""
+
+FLAG_RESENT_FILES_SQL = """SELECT file_name, etag, file_name <> original_file AS is_copy, original_file FROM (
+  SELECT file_name, etag,
+         first_value(file_name) OVER (PARTITION BY etag ORDER BY arrived_at, file_name) AS original_file
+  FROM landing_files) AS f"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnscope.operators import quality, reports
 from txnscope.operators.ordering import sort_orders
 from txnscope.plans.inputs import Inputs, new_warehouse
-from txnscope.sources.landed import data_lines, processed_columns, typed_rows
+from txnscope.sources.landed import TYPED_ROWS_SQL, data_lines, processed_columns, typed_rows
 from txnscope.sources.tables import (
     PROCESSED,
     QUALITY,
@@ -191,3 +191,46 @@ def backfill_arrival_window(
     inputs = Inputs(spark, data_dir)
     wh = warehouse or new_warehouse(spark)
     return backfill_window(inputs.lines, inputs.landing_files, wh, start, end)
+
+
+# ---------------------------------------------------------------------------
+# What the load jobs leave behind, in plain SQL (DuckDB dialect) over views
+# named after the input tables.
+
+_TXN_COLUMN_LIST = ", ".join(f.name for f in TXN_SCHEMA.fields)
+
+INGEST_LANDED_FILES_SQL = f"SELECT {_TXN_COLUMN_LIST} FROM ({TYPED_ROWS_SQL}) AS typed"
+
+APPEND_TWICE_SQL = f"{INGEST_LANDED_FILES_SQL}\nUNION ALL\n{INGEST_LANDED_FILES_SQL}"
+
+OVERWRITE_RELOAD_SQL = INGEST_LANDED_FILES_SQL
+
+INGEST_AND_REPORT_SQL = f"""SELECT count(*) AS source_table_row_count, count(*) AS destination_table_row,
+       CASE WHEN count(*) = 0 THEN NULL ELSE 1.0 END AS integrity,
+       count(*) FILTER (WHERE location_region IS NOT NULL
+                        AND location_region NOT IN ('Europe', 'South America', 'Asia', 'Africa', 'North America'))
+         AS rows_with_errors
+FROM ({TYPED_ROWS_SQL}) AS typed"""
+
+END_TO_END_RUN_SQL = f"""SELECT receiving_address, amount, timestamp FROM (
+  SELECT receiving_address, amount, timestamp,
+         row_number() OVER (PARTITION BY receiving_address
+                            ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+  FROM ({TYPED_ROWS_SQL}) AS typed WHERE transaction_type = 'sale') AS ranked
+WHERE rn = 1
+ORDER BY amount DESC NULLS LAST, receiving_address ASC NULLS LAST
+LIMIT 3"""
+
+CSV_EXPORT_ROUND_TRIP_SQL = "SELECT * FROM txn"
+
+INGEST_SKIPPING_RESENT_FILES_SQL = f"""SELECT * FROM ({TYPED_ROWS_SQL}) AS typed
+WHERE file_name NOT IN (
+  SELECT file_name FROM landing_files AS a
+  WHERE EXISTS (SELECT 1 FROM landing_files AS b
+                WHERE b.etag = a.etag
+                  AND (b.arrived_at < a.arrived_at OR (b.arrived_at = a.arrived_at AND b.file_name < a.file_name))))"""
+
+BACKFILL_ARRIVAL_WINDOW_SQL = f"""SELECT * FROM ({TYPED_ROWS_SQL}) AS typed
+WHERE file_name IN (SELECT file_name FROM landing_files
+                    WHERE arrived_at >= TIMESTAMPTZ '2000-01-01 00:00:00+00'
+                      AND arrived_at < TIMESTAMPTZ '2100-01-01 00:00:00+00')"""

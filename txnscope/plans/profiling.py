@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators import profile
 from txnscope.plans.inputs import Inputs
-from txnscope.schema import TXN_COLUMNS
+from txnscope.schema import TXN_COLUMNS, TXN_FIELDS
 from txnscope.session import work_folder
-from txnscope.sources.landed import FILE_ORDER, typed_rows, with_file_order
+from txnscope.sources.landed import FILE_ORDER, TYPED_ROWS_SQL, typed_rows, with_file_order
 from txnscope.sources.tables import export_csv, import_csv
 
 
@@ -61,3 +61,51 @@ def eda_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -
     regions = profile.distinct_first_seen(ordered_landed_rows(inputs), "location_region", FILE_ORDER)
     regions.write.mode("overwrite").parquet(f"{out}/regions_first_seen")
     return profile.eda_profile(typed_rows(inputs.lines))
+
+
+# ---------------------------------------------------------------------------
+# What the profiles return, in plain SQL (DuckDB dialect) over views named
+# after the input tables.
+
+
+def _missing_sql(name: str, dtype) -> str:
+    if dtype.simpleString() == "double":
+        return f"({name} IS NULL OR isnan({name}))"
+    return f"{name} IS NULL"
+
+
+def _summary_sql(source: str) -> str:
+    parts = []
+    for i, (name, dtype, _) in enumerate(TXN_FIELDS):
+        parts.append(
+            f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, "
+            f"'{dtype.simpleString()}' AS data_type, "
+            f"count(*) FILTER (WHERE NOT {_missing_sql(name, dtype)}) AS present_count, "
+            f"count(*) FILTER (WHERE {_missing_sql(name, dtype)}) AS missing_count, "
+            f"count(*) AS n_rows FROM ({source}) AS src"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_COUNTS_SQL = f"SELECT column_name, missing_count AS null_count FROM ({_summary_sql('SELECT * FROM txn')}) AS s"
+
+TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, CAST(13 AS INTEGER) AS n_columns FROM txn"
+
+COLUMN_INFO_SQL = f"""SELECT position, column_name, data_type, present_count AS non_null_count
+FROM ({_summary_sql('SELECT * FROM txn')}) AS s"""
+
+EDA_PROFILE_SQL = _summary_sql(TYPED_ROWS_SQL)
+
+_ORDERED_ROWS_SQL = f"""SELECT t.*, lf.arrived_at FROM ({TYPED_ROWS_SQL}) AS t
+LEFT JOIN landing_files AS lf ON t.file_name = lf.file_name"""
+
+HEAD_SAMPLE_SQL = f"""SELECT * EXCLUDE (file_name, line_no, arrived_at) FROM (
+  SELECT CAST(row_number() OVER (ORDER BY arrived_at NULLS LAST, file_name, line_no) AS INTEGER) AS row_number, *
+  FROM ({_ORDERED_ROWS_SQL}) AS o) AS n
+WHERE row_number <= 5000"""
+
+DISTINCT_REGIONS_FIRST_SEEN_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY pos) AS INTEGER) AS first_seen, location_region FROM (
+  SELECT location_region, min(pos) AS pos FROM (
+    SELECT location_region, row_number() OVER (ORDER BY arrived_at NULLS LAST, file_name, line_no) AS pos
+    FROM ({_ORDERED_ROWS_SQL}) AS o) AS p
+  GROUP BY location_region) AS f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscope.operators import analytics, quality, reports, sketches
 from txnscope.operators.ordering import sort_orders
 from txnscope.plans.inputs import Inputs, new_warehouse
-from txnscope.sources.landed import data_lines
+from txnscope.sources.landed import DATA_ROWS_SQL, data_lines
 from txnscope.sources.tables import QUALITY, REGION_RESULTS, SALES_RESULTS, Warehouse
 
 
@@ -118,3 +118,118 @@ def approx_heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_region_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     return sketches.sample_rows(Inputs(spark, data_dir).txn, fraction, seed)
+
+
+# ---------------------------------------------------------------------------
+# What the reports return, stated in plain SQL (DuckDB dialect) over views
+# named after the input tables.  Tests run these and compare.
+
+_VALID_REGIONS_SQL = "('Europe', 'South America', 'Asia', 'Africa', 'North America')"
+
+LATEST_SALE_PER_RECEIVER_SQL = """SELECT receiving_address, amount, timestamp FROM (
+  SELECT receiving_address, amount, timestamp,
+         row_number() OVER (PARTITION BY receiving_address
+                            ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+  FROM txn WHERE transaction_type = 'sale') AS ranked
+WHERE rn = 1"""
+
+TOP_LATEST_SALES_SQL = f"""SELECT * FROM ({LATEST_SALE_PER_RECEIVER_SQL}) AS latest
+ORDER BY amount DESC NULLS LAST, receiving_address ASC NULLS LAST
+LIMIT 3"""
+
+REGION_RISK_RANKING_SQL = """SELECT location_region, avg(risk_score) AS avg_risk_score
+FROM txn GROUP BY location_region
+ORDER BY avg_risk_score DESC NULLS LAST, location_region ASC NULLS LAST"""
+
+QUALITY_REPORT_SQL = f"""WITH src AS (SELECT count(*) AS n FROM ({DATA_ROWS_SQL}) AS data_rows),
+dst AS (SELECT count(*) AS n,
+               count(*) FILTER (WHERE location_region IS NOT NULL
+                                AND location_region NOT IN {_VALID_REGIONS_SQL}) AS e
+        FROM txn)
+SELECT src.n AS source_table_row_count, dst.n AS destination_table_row,
+       CASE WHEN src.n = 0 THEN NULL ELSE CAST(dst.n AS DOUBLE) / src.n END AS integrity,
+       dst.e AS rows_with_errors
+FROM src, dst"""
+
+SALE_RECENCY_RANK_SQL = """SELECT receiving_address,
+       CAST(row_number() OVER (PARTITION BY receiving_address
+            ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST,
+                     sending_address ASC NULLS LAST) AS INTEGER) AS rn,
+       timestamp, amount, sending_address
+FROM txn WHERE transaction_type = 'sale'"""
+
+SALES_ONLY_SQL = "SELECT * FROM txn WHERE transaction_type = 'sale'"
+
+LARGEST_SALES_SQL = """SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, timestamp DESC NULLS LAST,
+                                 receiving_address ASC NULLS LAST) AS INTEGER) AS rank,
+         receiving_address, amount, timestamp
+  FROM txn WHERE transaction_type = 'sale') AS ranked
+WHERE rank <= 10"""
+
+TOP_LATEST_SALES_PER_REGION_SQL = """WITH latest AS (
+  SELECT location_region, receiving_address, amount, timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_region, receiving_address
+                                 ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+    FROM txn WHERE transaction_type = 'sale') AS r
+  WHERE rn = 1)
+SELECT location_region, rank, receiving_address, amount, timestamp FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY location_region
+                 ORDER BY amount DESC NULLS LAST, receiving_address ASC NULLS LAST) AS INTEGER) AS rank
+  FROM latest) AS ranked
+WHERE rank <= 3"""
+
+LATEST_TRANSACTION_PER_SENDER_SQL = """SELECT sending_address, timestamp, amount, receiving_address, transaction_type FROM (
+  SELECT *, row_number() OVER (PARTITION BY sending_address
+            ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST,
+                     receiving_address ASC NULLS LAST, transaction_type ASC NULLS LAST) AS rn
+  FROM txn) AS ranked
+WHERE rn = 1"""
+
+REGION_RISK_BY_TYPE_SQL = """SELECT location_region, transaction_type, count(*) AS txn_count,
+       avg(risk_score) AS avg_risk_score
+FROM txn GROUP BY location_region, transaction_type"""
+
+ANOMALY_MIX_BY_REGION_SQL = """SELECT location_region, anomaly, row_count,
+       row_count / CAST(sum(row_count) OVER (PARTITION BY location_region) AS DOUBLE) AS share
+FROM (SELECT location_region, anomaly, count(*) AS row_count FROM txn GROUP BY location_region, anomaly) AS c"""
+
+IP_PREFIX_RISK_SQL = """SELECT ip_prefix, count(*) AS txn_count, avg(risk_score) AS avg_risk_score
+FROM txn GROUP BY ip_prefix"""
+
+RECEIVER_ACTIVITY_SUMMARY_SQL = """SELECT receiving_address, count(*) AS txn_count,
+       count(*) FILTER (WHERE transaction_type = 'sale') AS sale_count,
+       sum(amount) AS total_amount, max(amount) AS max_amount,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts,
+       count(DISTINCT sending_address) AS distinct_senders
+FROM txn GROUP BY receiving_address"""
+
+SENDER_RECEIVER_PAIR_VOLUME_SQL = """SELECT sending_address, receiving_address, count(*) AS txn_count,
+       sum(amount) AS total_amount
+FROM txn WHERE sending_address IS NOT NULL AND receiving_address IS NOT NULL
+GROUP BY sending_address, receiving_address"""
+
+DAILY_VOLUME_BY_TYPE_SQL = """SELECT DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day,
+       transaction_type, count(*) AS txn_count, sum(amount) AS total_amount
+FROM txn WHERE timestamp BETWEEN 0 AND 253402300799
+GROUP BY 1, 2"""
+
+RISK_SCORE_HISTOGRAM_SQL = """SELECT anomaly, CAST(floor(risk_score / 10) * 10 AS INTEGER) AS bucket, count(*) AS row_count
+FROM txn WHERE risk_score IS NOT NULL AND NOT isnan(risk_score)
+GROUP BY 1, 2"""
+
+AMOUNT_OUTLIERS_BY_TYPE_SQL = """WITH valid AS (SELECT * FROM txn WHERE amount IS NOT NULL AND NOT isnan(amount)),
+stats AS (SELECT transaction_type, avg(amount) AS m, stddev_pop(amount) AS s FROM valid GROUP BY transaction_type)
+SELECT v.*, (v.amount - st.m) / st.s AS z
+FROM valid AS v JOIN stats AS st ON v.transaction_type IS NOT DISTINCT FROM st.transaction_type
+WHERE st.s > 0 AND abs((v.amount - st.m) / st.s) > 3"""
+
+SALE_GAP_PER_RECEIVER_SQL = """SELECT receiving_address, timestamp,
+       timestamp - lag(timestamp) OVER (PARTITION BY receiving_address ORDER BY timestamp) AS gap_seconds
+FROM txn
+WHERE transaction_type = 'sale' AND timestamp IS NOT NULL AND receiving_address IS NOT NULL"""
+
+RUNNING_AMOUNT_PER_RECEIVER_SQL = """SELECT receiving_address, timestamp,
+       sum(amount) OVER (PARTITION BY receiving_address ORDER BY timestamp
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount
+FROM txn WHERE receiving_address IS NOT NULL AND timestamp IS NOT NULL"""

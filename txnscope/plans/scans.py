@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators.inference import infer_types
 from txnscope.plans.inputs import Inputs
-from txnscope.sources.landed import csv_dialect_rows, typed_rows
+from txnscope.sources.landed import TYPED_ROWS_SQL, csv_dialect_rows, typed_rows
 
 
 def typed_delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +20,7 @@ def csv_dialect_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return infer_types(inputs.lines, inputs.landing_files)
+
+
+# The plain-split scan in SQL (DuckDB dialect) over a view named txn_lines.
+TYPED_DELIMITED_SCAN_SQL = TYPED_ROWS_SQL

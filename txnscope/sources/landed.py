@@ -132,3 +132,46 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     return files.select("file_name", F.posexplode(trimmed).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
+
+
+# ---------------------------------------------------------------------------
+# The same reading rules stated in plain SQL (DuckDB dialect) over a view
+# named ``txn_lines``; tests compare the Spark readers with them.
+
+
+def _sql_trim(expr: str) -> str:
+    return f"trim({expr}, ' ' || chr(9))"
+
+
+def _sql_parse(expr: str, dtype: T.DataType) -> str:
+    t = _sql_trim(expr)
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        target = "BIGINT" if isinstance(dtype, T.LongType) else "INTEGER"
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {target}) END"
+    if isinstance(dtype, T.DoubleType):
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"OR regexp_full_match({t}, '(?i)[+-]?inf(inity)?|nan') THEN TRY_CAST({t} AS DOUBLE) END"
+        )
+    return expr
+
+
+def _sql_typed_columns() -> str:
+    cols = []
+    for index, (name, dtype, _) in enumerate(TXN_FIELDS):
+        raw = f"NULLIF(f[{index + 1}], '{NULL_MARKER}')"
+        cols.append(f"{_sql_parse(raw, dtype)} AS {name}")
+    return ",\n       ".join(cols)
+
+
+# Data rows of txn_lines: not line 1, one final CR dropped, not empty.
+DATA_ROWS_SQL = """SELECT file_name, line_no, line FROM (
+  SELECT file_name, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
+  FROM txn_lines WHERE line_no <> 1) AS stripped
+WHERE line <> ''"""
+
+# Typed data rows of txn_lines by the plain comma split, with file_name and line_no.
+TYPED_ROWS_SQL = f"""SELECT file_name, line_no,
+       {_sql_typed_columns()}
+FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM ({DATA_ROWS_SQL}) AS data_rows) AS split_rows"""

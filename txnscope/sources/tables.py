@@ -135,8 +135,13 @@ class Warehouse:
 
 
 # Settings that make a CSV export read back to the same rows: a header line,
-# quotes doubled inside quoted fields, blanks kept, NULL written as an empty
-# unquoted field and '' as a quoted empty field, and quoted line breaks allowed.
+# quotes doubled inside quoted fields, blanks kept, and quoted line breaks
+# allowed.  The writer puts NULL as an empty unquoted field and '' as a quoted
+# empty field ("").  Spark's reader turns a field into NULL when it equals
+# ``nullValue``; the parser hands an empty unquoted field over as that value
+# and a quoted empty field as ``emptyValue``.  Reading with a ``nullValue``
+# that is not '' therefore keeps the two apart.
+_READ_NULL = "\u0000txnscope:null\u0000"
 CSV_EXPORT_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -145,7 +150,13 @@ CSV_EXPORT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_IMPORT_OPTIONS = {**CSV_EXPORT_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
+CSV_IMPORT_OPTIONS = {
+    **CSV_EXPORT_OPTIONS,
+    "multiLine": "true",
+    "mode": "PERMISSIVE",
+    "nullValue": _READ_NULL,
+    "emptyValue": "",
+}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
