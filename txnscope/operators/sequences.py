@@ -16,9 +16,13 @@ the whole job.  These operators instead:
 4. broadcast that carry table (its size is bounded by the slice count) and
    add the carried value to the local result.
 
-The number of slices is fixed (not coalesced by adaptive execution), so the
-slice id is the same wherever it is read.  Rows equal on (group, order) always
-land in one slice, so peers of a RANGE frame are never split.
+The sliced rows are written once with ``checkpoint()`` to the session's
+shared checkpoint folder.  Both the local step and the carry step then read
+the same slices: a range partitioner samples its input afresh each time it
+runs, so two plan branches that each ran it could cut at different bounds.
+The checkpoint also cuts the lineage, so a lost executor re-reads the slice
+instead of re-running the sort.  Rows equal on (group, order) always land in
+one slice, so peers of a RANGE frame are never split.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscope.operators.ordering import Key, sort_orders
+from txnscope.session import shared_root
 
 _SLICE = "_slice"
 
@@ -43,9 +48,11 @@ def spread(df: DataFrame, group_by: Sequence[str], order: Sequence[Key], slices:
     """Range-partition by (group, order) and tag every row with its slice id."""
     n = _slices(df, slices)
     group_orders = [F.col(g).asc_nulls_last() for g in group_by]
-    return df.repartitionByRange(n, *group_orders, *sort_orders(order)).withColumn(
+    tagged = df.repartitionByRange(n, *group_orders, *sort_orders(order)).withColumn(
         _SLICE, F.spark_partition_id()
     )
+    shared_root(df.sparkSession)
+    return tagged.checkpoint(eager=True)
 
 
 def _with_carry(
