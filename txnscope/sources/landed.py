@@ -52,14 +52,17 @@ def typed_columns(fields: Column) -> list[Column]:
     return out
 
 
-def type_data_rows(rows: DataFrame, keep_position: bool = True) -> DataFrame:
-    """Type data rows that ``data_lines`` already selected and cleaned (plain comma split)."""
+def type_data_rows(rows: DataFrame, keep_position: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Type data rows that ``data_lines`` already selected and cleaned (plain comma split).
+
+    ``carry`` names extra input columns to keep after the typed ones.
+    """
     fields = split_fields(F.col("line"))
     position = [F.col("file_name"), F.col("line_no")] if keep_position else []
-    return rows.select(*position, *typed_columns(fields))
+    return rows.select(*position, *typed_columns(fields), *carry)
 
 
-def typed_rows(lines: DataFrame, keep_position: bool = True) -> DataFrame:
+def typed_rows(lines: DataFrame, keep_position: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type landed lines by the plain comma split.
 
     Every comma splits (quotes are ordinary characters); missing fields are
@@ -67,7 +70,7 @@ def typed_rows(lines: DataFrame, keep_position: bool = True) -> DataFrame:
     written; numbers follow the strict rules of ``txnscope.functions.parse``.
     With ``keep_position`` the result starts with ``file_name`` and ``line_no``.
     """
-    return type_data_rows(data_lines(lines), keep_position)
+    return type_data_rows(data_lines(lines), keep_position, carry)
 
 
 def csv_dialect_rows(lines: DataFrame, keep_position: bool = True) -> DataFrame:

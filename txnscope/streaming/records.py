@@ -1,0 +1,88 @@
+"""Landed-file records: one row per landed file, for batch and streaming reads."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LINE_STRUCT = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
+
+RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("etag", T.StringType()),
+        T.StructField("lines", T.ArrayType(LINE_STRUCT)),
+    ]
+)
+
+
+def numbered_lines(text: Column) -> Column:
+    """Split file text on ``\\n`` into numbered lines; text after the last newline counts only if not empty."""
+    parts = F.split(text, "\n", -1)
+    parts = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))).otherwise(parts)
+    return F.transform(parts, lambda line, i: F.struct((i + 1).cast("bigint").alias("line_no"), line.alias("line")))
+
+
+def files_to_records(files: DataFrame) -> DataFrame:
+    """Records from Spark's ``binaryFile`` rows (path, modificationTime, length, content)."""
+    return files.select(
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.col("length").alias("size_bytes"),
+        F.md5(F.col("content")).alias("etag"),
+        numbered_lines(F.decode(F.col("content"), "UTF-8")).alias("lines"),
+    )
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch records of every file in ``folder`` (empty files included); arrival is the file's modification time."""
+    return files_to_records(spark.read.format("binaryFile").load(folder))
+
+
+def read_landed_files_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming records of files as they appear in ``folder``, oldest first.
+
+    Each file is read once; the checkpoint of the query that consumes the
+    stream remembers which files were taken.
+    """
+    reader = spark.readStream.format("binaryFile")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return files_to_records(reader.load(folder))
+
+
+def read_records_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming records stored as Parquet in ``folder`` (one landed file per Parquet file), oldest first."""
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
+def records_from_lines(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Batch records from an extracted lines table and its landing log.
+
+    Each file's lines are gathered into its record (a file is bounded, so a
+    record is too); files without lines get an empty array.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("line_no").cast("bigint").alias("line_no"), "line"))).alias("lines")
+    )
+    joined = landing_files.join(per_file, "file_name", "left")
+    empty = F.array().cast(T.ArrayType(LINE_STRUCT))
+    return joined.select(
+        "file_name",
+        F.col("arrived_at").cast("timestamp").alias("arrived_at"),
+        "size_bytes",
+        "etag",
+        F.coalesce(F.col("lines"), empty).alias("lines"),
+    )
+
+
+def record_lines(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line of each record: file_name, line_no, line (plus ``keep`` columns)."""
+    exploded = records.select("file_name", *keep, F.explode("lines").alias("_l"))
+    return exploded.select("file_name", F.col("_l.line_no").alias("line_no"), F.col("_l.line").alias("line"), *keep)
