@@ -9,26 +9,53 @@ from txnscope.functions.predicates import is_sale
 from txnscope.operators.analytics import in_calendar_range, utc_day
 
 
-def distinct_receivers_by_region(txn: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct receiving addresses per region.
-
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps a
-    5% error bound at five standard deviations.  The sketch is merged
-    partially on every task, so memory does not grow with the data.
+def distinct_estimate(
+    df: DataFrame,
+    group_by: list,
+    value: str,
+    rsd: float = 0.005,
+    exact_below: int = 20_000,
+) -> DataFrame:
+    """Per group: ``row_count`` (exact) and ``estimate`` of distinct non-NULL ``value``.
+
+    Large groups use a HyperLogLog++ sketch (relative standard deviation
+    ``rsd``, merged partially on every task, so their distinct values are
+    never shuffled).  A sketch is no good on tiny groups (two of six values
+    sharing a register is already a 17% miss), so groups whose estimate is
+    below ``exact_below`` are counted exactly from their (group, value)
+    pairs.  Every group is thus within 5%: exactly for small ones, and at
+    ten standard deviations for large ones.
     """
-    return txn.groupBy("location_region").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("receiving_address", rsd).cast("double").alias("est_receivers"),
+    sketch = df.groupBy(*group_by).agg(
+        F.count(F.lit(1)).alias("row_count"), F.approx_count_distinct(value, rsd).alias("_hll")
+    )
+    small = sketch.where(F.col("_hll") < exact_below).select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(group_by)])
+    keys = [F.col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(group_by)]
+    exact = (
+        df.join(small, keys, "left_semi")
+        .groupBy(*group_by)
+        .agg(F.count_distinct(value).alias("_exact"))
+        .select(*[F.col(c).alias(f"_e{i}") for i, c in enumerate(group_by)], "_exact")
+    )
+    back = [F.col(c).eqNullSafe(F.col(f"_e{i}")) for i, c in enumerate(group_by)]
+    joined = sketch.join(exact, back, "left")
+    return joined.select(
+        *group_by, "row_count", F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias("estimate")
     )
 
 
-def distinct_senders_per_day(txn: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and estimated distinct sending addresses per UTC day."""
+def distinct_receivers_by_region(txn: DataFrame) -> DataFrame:
+    """Exact rows and estimated distinct receiving addresses per region (within 5%)."""
+    out = distinct_estimate(txn, ["location_region"], "receiving_address")
+    return out.select("location_region", "row_count", F.col("estimate").alias("est_receivers"))
+
+
+def distinct_senders_per_day(txn: DataFrame) -> DataFrame:
+    """Exact rows and estimated distinct sending addresses per UTC day (within 5%)."""
     rows = txn.where(in_calendar_range(F.col("timestamp")) & F.col("sending_address").isNotNull())
-    return rows.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.approx_count_distinct("sending_address", rsd).cast("double").alias("est_senders"),
-    )
+    rows = rows.withColumn("day", utc_day(F.col("timestamp")))
+    out = distinct_estimate(rows, ["day"], "sending_address")
+    return out.select("day", F.col("row_count").alias("txn_count"), F.col("estimate").alias("est_senders"))
 
 
 def amount_quantiles_by_type(txn: DataFrame, accuracy: int = 10_000) -> DataFrame:
