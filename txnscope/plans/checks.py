@@ -26,10 +26,12 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_processed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load txn as the processed table, then replace it with its distinct rows."""
+    """Register txn as the processed table where it lies, then replace the table with its distinct rows.
+
+    The replacement is a new version folder; the original files are never touched.
+    """
     wh = warehouse or new_warehouse(spark)
-    wh.declare(PROCESSED)
-    wh.append(Inputs(spark, data_dir).txn, PROCESSED)
+    wh.declare(PROCESSED, location=Inputs(spark, data_dir).path("txn"))
     wh.replace(quality.dedupe(wh.read(PROCESSED)), PROCESSED)
     return wh.read(PROCESSED)
 

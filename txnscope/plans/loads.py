@@ -103,11 +103,10 @@ def append_twice(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 
 def overwrite_reload(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Start from txn in the processed table, then reload the landed files with overwrite, twice."""
+    """Start from txn as the processed table (registered where it lies), then reload with overwrite, twice."""
     inputs = Inputs(spark, data_dir)
     wh = warehouse or new_warehouse(spark)
-    wh.declare(PROCESSED)
-    wh.append(inputs.txn, PROCESSED)
+    wh.declare(PROCESSED, location=inputs.path("txn"))
     load_processed(inputs.lines, wh, overwrite=True)
     load_processed(inputs.lines, wh, overwrite=True)
     return wh.read(PROCESSED)
