@@ -28,7 +28,7 @@ from txnscope.sources.tables import (
     export_csv,
     import_csv,
 )
-from txnscope.schema import TXN_SCHEMA
+from txnscope.schema import LOADED_SCHEMA, TXN_SCHEMA
 from txnscope.session import work_folder
 
 
@@ -146,6 +146,12 @@ def files_in_window(landing_files: DataFrame, start: dt.datetime, end: dt.dateti
     return landing_files.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
 
 
+def window_table(start: dt.datetime, end: dt.datetime) -> TableSpec:
+    """The table holding the rows loaded for one arrival window."""
+    name = f"backfill_{start:%Y%m%dT%H%M%S}_{end:%Y%m%dT%H%M%S}"
+    return TableSpec(name, LOADED_SCHEMA, f"Landed files that arrived from {start.isoformat()} to {end.isoformat()}")
+
+
 def backfill_window(
     lines: DataFrame,
     landing_files: DataFrame,
@@ -153,30 +159,35 @@ def backfill_window(
     start: dt.datetime,
     end: dt.datetime,
 ) -> DataFrame:
-    """(Re)load the files that arrived in [start, end) into the window's own partition.
+    """(Re)load the files that arrived in [start, end) into that window's own table.
 
-    The backfill table is partitioned by window; reloading a window replaces
-    only its partition (dynamic partition overwrite), so reruns never append
-    twice and disjoint windows never touch each other.
+    Each window has one table; a rerun replaces it atomically (new version
+    folder, then the table is repointed), so reruns never append twice and
+    disjoint windows never touch each other.  ``backfilled_rows`` reads all
+    windows together.
     """
-    key = f"{start.isoformat()}/{end.isoformat()}"
     selected = files_in_window(landing_files, start, end).select("file_name")
     rows = typed_rows(lines).join(selected, "file_name", "left_semi")
-    table = f"{warehouse.name(PROCESSED)[:-1]}_backfill`"
+    spec = window_table(start, end)
+    warehouse.declare(spec)
+    warehouse.replace(rows, spec)
+    return warehouse.read(spec)
+
+
+def backfilled_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of every loaded window of ``warehouse``, each window once."""
     spark = warehouse.spark
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (file_name string, line_no bigint, "
-        + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TXN_SCHEMA.fields)
-        + f", load_window string) USING parquet PARTITIONED BY (load_window) LOCATION '{warehouse.root}/backfill'"
-    )
-    out = rows.withColumn("load_window", F.lit(key))
-    with_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_mode)
-    return spark.table(table).where(F.col("load_window") == key).drop("load_window")
+    names = [
+        r["tableName"]
+        for r in spark.sql(f"SHOW TABLES IN `{warehouse.database}` LIKE 'backfill_*'").collect()
+    ]
+    frames = [spark.table(f"`{warehouse.database}`.`{n}`") for n in sorted(names)]
+    if not frames:
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def backfill_arrival_window(

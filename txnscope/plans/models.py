@@ -23,11 +23,11 @@ def anomaly_classifier(spark: SparkSession, data_dir: str, folder: str | None =
     priors = [counts.get(float(i), 0) / total for i in range(len(learn.LABELS))]
     thresholds = learn.choose_thresholds(learn.fit_label_model(fit_part), tune_part, priors)
     model = learn.fit_label_model(train, thresholds)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     scored = model.transform(rows).select(*learn.TXN_COLUMNS, F.col("prediction").cast("int").alias("predicted_label"))
-    scored.write.mode("overwrite").parquet(f"{out}/scored")
+    scored.write.parquet(f"{out}/scored")
     report = learn.label_report(model, test)
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     rows.unpersist()
     return spark.read.parquet(f"{out}/report")
 
@@ -38,8 +38,8 @@ def risk_score_regressor(spark: SparkSession, data_dir: str, folder: str | None
     rows = learn.scored_rows(Inputs(spark, data_dir).txn).cache()
     train, test = learn.split(rows, SPLIT_SEED)
     model = learn.fit_score_model(train)
-    model.write().overwrite().save(f"{out}/model")
-    learn.score_report(model, train, test).write.mode("overwrite").parquet(f"{out}/report")
+    model.write().save(f"{out}/model")
+    learn.score_report(model, train, test).write.parquet(f"{out}/report")
     rows.unpersist()
     return spark.read.parquet(f"{out}/report")
 
@@ -48,8 +48,8 @@ def wallet_behaviour_clusters(spark: SparkSession, data_dir: str, folder: str |
     """Cluster receiving addresses by activity profile; save the model and the assignments."""
     out = folder or work_folder(spark, "wallet-clusters")
     model, clusters = learn.wallet_clusters(Inputs(spark, data_dir).txn)
-    model.write().overwrite().save(f"{out}/model")
-    clusters.write.mode("overwrite").parquet(f"{out}/clusters")
+    model.write().save(f"{out}/model")
+    clusters.write.parquet(f"{out}/clusters")
     return spark.read.parquet(f"{out}/clusters")
 
 

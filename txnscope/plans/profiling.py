@@ -36,7 +36,7 @@ def head_sample_rows(inputs: Inputs, n: int = 5000) -> DataFrame:
 
 
 def export_head_sample(inputs: Inputs, folder: str, n: int = 5000) -> DataFrame:
-    """Write the head sample as CSV files with a header (no index column) and read it back."""
+    """Write the head sample as CSV files with a header (no index column) into a new folder and read it back."""
     sample = head_sample_rows(inputs, n)
     export_csv(sample.coalesce(1), folder)
     return import_csv(inputs.spark, folder, sample.schema)
@@ -59,7 +59,7 @@ def eda_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -
     out = folder or work_folder(spark, "eda")
     export_head_sample(inputs, f"{out}/head_sample")
     regions = profile.distinct_first_seen(ordered_landed_rows(inputs), "location_region", FILE_ORDER)
-    regions.write.mode("overwrite").parquet(f"{out}/regions_first_seen")
+    regions.write.parquet(f"{out}/regions_first_seen")
     return profile.eda_profile(typed_rows(inputs.lines))
 
 

@@ -48,6 +48,11 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Typed data rows with the file and line they came from.
+LOADED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *TXN_SCHEMA.fields]
+)
+
 # One row per landed file.
 LANDING_FILES_SCHEMA = T.StructType(
     [

@@ -16,18 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txnscope.streaming.checkpoints import resumable_checkpoint
 
-from txnscope.schema import TXN_COLUMNS, TXN_SCHEMA
+from txnscope.schema import LOADED_SCHEMA, TXN_COLUMNS
 from txnscope.sources.landed import typed_rows
 from txnscope.streaming.records import record_lines
 
-LOADED_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *TXN_SCHEMA.fields]
-)
 
 
 def loaded_rows_stream(records: DataFrame) -> DataFrame:
