@@ -13,15 +13,18 @@ from txnscope.sources.tables import PROCESSED, QUARANTINE, Warehouse
 
 
 def invalid_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose region is present and not exactly one of the five valid regions."""
     return quality.invalid_region_rows(Inputs(spark, data_dir).txn)
 
 
 def domain_violations_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per categorical column, each present value outside its allowed list, with its row count."""
     inputs = Inputs(spark, data_dir)
     return quality.domain_violations(inputs.txn, inputs.domain_values)
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that occur more than once as identical rows, with their number of copies."""
     return quality.duplicate_rows(Inputs(spark, data_dir).txn)
 
 
@@ -37,42 +40,51 @@ def dedupe_processed(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def timestamp_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, min and max timestamp per class: seconds, milliseconds, null, other."""
     return quality.timestamp_unit_check(Inputs(spark, data_dir).txn)
 
 
 def address_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per address column and format class against the canonical 0x + 40 lower-case hex form."""
     return quality.address_format_check(Inputs(spark, data_dir).txn)
 
 
 def field_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed data lines per number of comma-separated fields (13 expected)."""
     return quality.field_count_histogram(Inputs(spark, data_dir).lines)
 
 
 def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric column: present fields that do not parse, missing fields and distinct failing texts."""
     return quality.numeric_parse_failures(Inputs(spark, data_dir).lines)
 
 
 def quality_report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: data rows, rows with an invalid region and quarantined lines."""
     inputs = Inputs(spark, data_dir)
     return quality.quality_report_per_file(inputs.lines, inputs.landing_files)
 
 
 def late_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file with data: rows, rows more than a day older than the file's arrival, largest lag."""
     inputs = Inputs(spark, data_dir)
     return quality.late_rows_per_file(inputs.lines, inputs.landing_files)
 
 
 def reconcile_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing log against landed lines: line counts, UTF-8 byte sizes and line numbering per file."""
     inputs = Inputs(spark, data_dir)
     return quality.reconcile_files_to_lines(inputs.lines, inputs.landing_files)
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, whether line 1 is the expected header exactly, after normalizing, or not at all."""
     inputs = Inputs(spark, data_dir)
     return quality.header_check(inputs.lines, inputs.landing_files)
 
 
 def flag_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, whether its content (etag) repeats an earlier file, and the original's name."""
     return quality.resent_files(Inputs(spark, data_dir).landing_files)
 
 

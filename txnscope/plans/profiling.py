@@ -13,14 +13,17 @@ from txnscope.sources.tables import export_csv, import_csv
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values (NULL, or NaN for doubles) per column of the processed table, in schema order."""
     return profile.null_counts(Inputs(spark, data_dir).txn)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the processed table."""
     return profile.shape(Inputs(spark, data_dir).txn)
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name, type and count of present values per column of the processed table."""
     return profile.column_info(Inputs(spark, data_dir).txn)
 
 
@@ -49,6 +52,7 @@ def head_sample(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 
 def distinct_regions_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct region value of the landed data, ranked by where it first appears in file order."""
     inputs = Inputs(spark, data_dir)
     return profile.distinct_first_seen(ordered_landed_rows(inputs), "location_region", FILE_ORDER)
 

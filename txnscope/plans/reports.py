@@ -37,86 +37,107 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 
 def latest_sale_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receiving address's most recent sale (greatest timestamp, then amount; NULLs lowest)."""
     return reports.latest_sale_per_receiver(Inputs(spark, data_dir).txn)
 
 
 def sale_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale numbered within its receiver from newest to oldest; balanced when one receiver is huge."""
     return reports.sale_recency_rank(Inputs(spark, data_dir).txn)
 
 
 def sales_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed rows whose transaction_type is exactly 'sale', all 13 columns, repeats kept."""
     return reports.sales(Inputs(spark, data_dir).txn)
 
 
 def largest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest sales across the table, ranked 1..10 (ties: newer first, then receiver)."""
     return reports.largest_sales(Inputs(spark, data_dir).txn, 10)
 
 
 def top_latest_sales_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, the three receivers whose latest sale there has the largest amount."""
     return reports.top_latest_sales_per_region(Inputs(spark, data_dir).txn, 3)
 
 
 def latest_transaction_per_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sending address's most recent transaction of any type."""
     return reports.latest_transaction_per_sender(Inputs(spark, data_dir).txn)
 
 
 def region_risk_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and mean risk score per (region, transaction type), exact text, NULL as a value."""
     return analytics.region_risk_by_type(Inputs(spark, data_dir).txn)
 
 
 def anomaly_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each anomaly label among a region's rows; a region's shares add up to 1."""
     return analytics.anomaly_mix_by_region(Inputs(spark, data_dir).txn)
 
 
 def ip_prefix_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and mean risk score per IP prefix, kept as text so '172.16' and '172.160' differ."""
     return analytics.ip_prefix_risk(Inputs(spark, data_dir).txn)
 
 
 def receiver_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiving address: rows, sales, total and largest amount, first and last activity, distinct senders."""
     return analytics.receiver_activity_summary(Inputs(spark, data_dir).txn)
 
 
 def sender_receiver_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and amount moved per (sender, receiver) pair with both addresses present."""
     return analytics.sender_receiver_pair_volume(Inputs(spark, data_dir).txn)
 
 
 def daily_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and amount per UTC day and transaction type (timestamps read as epoch seconds)."""
     return analytics.daily_volume_by_type(Inputs(spark, data_dir).txn)
 
 
 def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per anomaly label and ten-point risk-score bucket."""
     return analytics.risk_score_histogram(Inputs(spark, data_dir).txn)
 
 
 def amount_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows more than three population standard deviations from their type's mean amount, with z."""
     return analytics.amount_outliers_by_type(Inputs(spark, data_dir).txn)
 
 
 def sale_gap_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every sale, the seconds since the same receiver's previous sale."""
     return analytics.sale_gap_per_receiver(Inputs(spark, data_dir).txn)
 
 
 def running_amount_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative amount received by each address up to each row's timestamp."""
     return analytics.running_amount_per_receiver(Inputs(spark, data_dir).txn)
 
 
 def approx_distinct_receivers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows (exact) and distinct receiving addresses (within 5%) per region."""
     return sketches.distinct_receivers_by_region(Inputs(spark, data_dir).txn)
 
 
 def approx_distinct_senders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows (exact) and distinct active senders (within 5%) per UTC day."""
     return sketches.distinct_senders_per_day(Inputs(spark, data_dir).txn)
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile amount per type, within 1% rank error."""
     return sketches.amount_quantiles_by_type(Inputs(spark, data_dir).txn)
 
 
 def approx_heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receiving addresses taking at least 1% of all sales, with their share."""
     return sketches.heavy_receivers(Inputs(spark, data_dir).txn, 0.01)
 
 
 def stratified_region_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A reproducible Bernoulli sample (1% by default) of the rows, so every region is sampled at that rate."""
     return sketches.sample_rows(Inputs(spark, data_dir).txn, fraction, seed)
 
 

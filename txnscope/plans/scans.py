@@ -10,14 +10,17 @@ from txnscope.sources.landed import TYPED_ROWS_SQL, csv_dialect_rows, typed_rows
 
 
 def typed_delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed data rows typed by the plain comma split, with file name and line number."""
     return typed_rows(Inputs(spark, data_dir).lines)
 
 
 def csv_dialect_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed data rows typed with quoted-CSV rules, with file name and line number."""
     return csv_dialect_rows(Inputs(spark, data_dir).lines)
 
 
 def inferred_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type an exploratory read would infer for each header column of the landed files."""
     inputs = Inputs(spark, data_dir)
     return infer_types(inputs.lines, inputs.landing_files)
 
