@@ -113,7 +113,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) and split on ``\\n``, which keeps
     exact line numbers, blank lines and carriage returns.  A file is the unit
     of work, so one file must fit in a task's memory; the folder may hold any
-    number of files.
+    number of files.  Zero-length files have no lines (Spark skips them).
     """
     files = (
         spark.read.option("wholetext", True)

@@ -38,7 +38,12 @@ def files_to_records(files: DataFrame) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch records of every file in ``folder`` (empty files included); arrival is the file's modification time."""
+    """Batch records of the files in ``folder``; arrival is the file's modification time.
+
+    Spark's file sources give no input split to a zero-length file, so empty
+    files produce no record.  They add no rows to a load; counts of files
+    should come from a landing log (``records_from_lines``).
+    """
     return files_to_records(spark.read.format("binaryFile").load(folder))
 
 
@@ -46,7 +51,8 @@ def read_landed_files_stream(spark: SparkSession, folder: str, files_per_trigger
     """Streaming records of files as they appear in ``folder``, oldest first.
 
     Each file is read once; the checkpoint of the query that consumes the
-    stream remembers which files were taken.
+    stream remembers which files were taken.  As in ``read_landed_files``,
+    empty files produce no record.
     """
     reader = spark.readStream.format("binaryFile")
     if files_per_trigger:
