@@ -144,3 +144,19 @@ __all__ = [
     "sale_gap_per_receiver",
     "running_amount_per_receiver",
 ]
+
+
+def receiver_risk_profile(txn: DataFrame, labels: tuple[str, ...] = ("high_risk", "moderate_risk")) -> DataFrame:
+    """Per receiving address (NULL excluded), over its sales: count, mean risk score and label shares.
+
+    high_risk_share and moderate_risk_share are the shares of its sales with
+    exactly that anomaly label; a receiver with many high-risk sales ranks
+    above one with a single high score.
+    """
+    s = sales(txn).where(F.col("receiving_address").isNotNull())
+    valid_risk = F.when(~F.isnan("risk_score"), F.col("risk_score"))
+    return s.groupBy("receiving_address").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.avg(valid_risk).alias("avg_risk_score"),
+        *[(F.count_if(F.col("anomaly") == F.lit(label)) / F.count(F.lit(1))).alias(f"{label}_share") for label in labels],
+    )

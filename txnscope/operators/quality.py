@@ -296,3 +296,13 @@ def resent_files(landing_files: DataFrame) -> DataFrame:
         (F.col("file_name") != F.col("original_file")).alias("is_copy"),
         "original_file",
     )
+
+
+def quarantine_summary_per_file(lines: DataFrame) -> DataFrame:
+    """Per landed file with quarantined lines: the count of lines per reason, to trace who sends malformed files."""
+    return (
+        line_checks(lines)
+        .where(F.col("reason").isNotNull())
+        .groupBy("file_name", "reason")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )

@@ -88,6 +88,11 @@ def flag_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resent_files(Inputs(spark, data_dir).landing_files)
 
 
+def quarantine_summary_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file with malformed lines: the number of quarantined lines per reason."""
+    return quality.quarantine_summary_per_file(Inputs(spark, data_dir).lines)
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load good lines, typed, to the processed table and bad lines with their reason to quarantine."""
     lines = Inputs(spark, data_dir).lines
@@ -222,3 +227,6 @@ FLAG_RESENT_FILES_SQL = """SELECT file_name, etag, file_name <> original_file AS
   SELECT file_name, etag,
          first_value(file_name) OVER (PARTITION BY etag ORDER BY arrived_at, file_name) AS original_file
   FROM landing_files) AS f"""
+
+QUARANTINE_SUMMARY_PER_FILE_SQL = f"""SELECT file_name, reason, count(*) AS line_count
+FROM ({_CHECKED_LINES_SQL}) AS chk WHERE reason IS NOT NULL GROUP BY file_name, reason"""

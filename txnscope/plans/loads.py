@@ -141,9 +141,15 @@ def ingest_skipping_resent_files(spark: SparkSession, data_dir: str, warehouse:
     return kept
 
 
+def _utc(moment: dt.datetime) -> dt.datetime:
+    """A datetime without a zone is taken as UTC, whatever the session or process time zone."""
+    return moment if moment.tzinfo is not None else moment.replace(tzinfo=dt.timezone.utc)
+
+
 def files_in_window(landing_files: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Files with start <= arrived_at < end (UTC)."""
-    return landing_files.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
+    """Files with start <= arrived_at < end; datetimes without a zone are UTC."""
+    low, high = F.lit(_utc(start)), F.lit(_utc(end))
+    return landing_files.where((F.col("arrived_at") >= low) & (F.col("arrived_at") < high))
 
 
 def window_table(start: dt.datetime, end: dt.datetime) -> TableSpec:

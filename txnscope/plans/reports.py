@@ -116,6 +116,11 @@ def running_amount_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.running_amount_per_receiver(Inputs(spark, data_dir).txn)
 
 
+def receiver_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiving address, over its sales: count, mean risk score and shares of high and moderate risk labels."""
+    return analytics.receiver_risk_profile(Inputs(spark, data_dir).txn)
+
+
 def approx_distinct_receivers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (exact) and distinct receiving addresses (within 5%) per region."""
     return sketches.distinct_receivers_by_region(Inputs(spark, data_dir).txn)
@@ -254,3 +259,10 @@ RUNNING_AMOUNT_PER_RECEIVER_SQL = """SELECT receiving_address, timestamp,
        sum(amount) OVER (PARTITION BY receiving_address ORDER BY timestamp
                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount
 FROM txn WHERE receiving_address IS NOT NULL AND timestamp IS NOT NULL"""
+
+RECEIVER_RISK_PROFILE_SQL = """SELECT receiving_address, count(*) AS sale_count,
+       avg(CASE WHEN NOT isnan(risk_score) THEN risk_score END) AS avg_risk_score,
+       count(*) FILTER (WHERE anomaly = 'high_risk') / CAST(count(*) AS DOUBLE) AS high_risk_share,
+       count(*) FILTER (WHERE anomaly = 'moderate_risk') / CAST(count(*) AS DOUBLE) AS moderate_risk_share
+FROM txn WHERE transaction_type = 'sale' AND receiving_address IS NOT NULL
+GROUP BY receiving_address"""
