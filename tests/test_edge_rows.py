@@ -127,3 +127,15 @@ def test_whole_files_split_into_numbered_lines(spark):
     got = sorted(tuple(r) for r in lines_of_files(files).collect())
     assert got == [("a.csv", 1, "h"), ("a.csv", 2, "x,1\r"), ("a.csv", 3, ""), ("a.csv", 4, "y"), ("c.csv", 1, "h")]
     assert typed_rows(lines_of_files(files)).where(F.col("file_name") == "a.csv").count() == 2
+
+
+def test_read_delimited_from_real_files(spark, tmp_path):
+    from tests.conftest import EDGE_LINES
+    from txnscope.sources.landed import read_delimited
+
+    (tmp_path / "f1.csv").write_text("\n".join(EDGE_LINES) + "\n")
+    plain = read_delimited(spark, str(tmp_path))
+    assert plain.count() == 12
+    assert plain.where(F.col("location_region") == "").count() == 1
+    quoted = read_delimited(spark, str(tmp_path), dialect="csv")
+    assert quoted.where(F.col("location_region").isNull()).count() == 2

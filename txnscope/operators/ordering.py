@@ -88,3 +88,11 @@ def first_in_order(
     return df.groupBy(*group_by).agg(best).select(
         *group_by, *[F.col(f"_best.v_{c}").alias(c) for c in columns]
     )
+
+
+def top_k(df: DataFrame, order: Sequence[Key], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``; ties at the cut are not kept.
+
+    Planned as ``TakeOrderedAndProject``: each task keeps its own first k.
+    """
+    return df.orderBy(*sort_orders(order)).limit(k)

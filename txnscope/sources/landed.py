@@ -116,8 +116,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     number of files.  Zero-length files have no lines (Spark skips them).
     """
     files = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     )
     return lines_of_files(files)
@@ -178,3 +177,18 @@ WHERE line <> ''"""
 TYPED_ROWS_SQL = f"""SELECT file_name, line_no,
        {_sql_typed_columns()}
 FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM ({DATA_ROWS_SQL}) AS data_rows) AS split_rows"""
+
+
+def read_delimited(spark: SparkSession, path: str, dialect: str = "plain") -> DataFrame:
+    """Typed data rows of the landed files in ``path``, with file name and line number.
+
+    ``dialect`` is "plain" (split on every comma, as the processed table is
+    defined) or "csv" (quoted fields may hold commas; empty unquoted fields
+    are NULL).
+    """
+    lines = read_landed_lines(spark, path)
+    if dialect == "plain":
+        return typed_rows(lines)
+    if dialect == "csv":
+        return csv_dialect_rows(lines)
+    raise ValueError(f"unknown dialect {dialect!r}; use 'plain' or 'csv'")
