@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 NULL_MARKER = "\\N"
 
 _INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_SPECIAL = r"^(?i)([+-]?inf(inity)?|nan)\z"
+# A decimal number with optional exponent, or NaN / Infinity in any case.
+_DOUBLE = r"^(?:[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))|(?i:nan))\z"
 
 
 def drop_final_cr(line: Column) -> Column:
@@ -42,7 +42,7 @@ def field_at(fields: Column, index: int, null_marker: bool = True) -> Column:
 
 
 def _blank_trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
+    return F.trim(text, F.lit(" \t"))
 
 
 def parse_long(text: Column) -> Column:
@@ -60,7 +60,7 @@ def parse_int(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """Text to double: decimal with optional exponent, NaN or Infinity, else NULL."""
     t = _blank_trimmed(text)
-    return F.when(t.rlike(_DECIMAL) | t.rlike(_SPECIAL), t.try_cast(T.DoubleType()))
+    return F.when(t.rlike(_DOUBLE), t.try_cast(T.DoubleType()))
 
 
 def parse_as(text: Column, dtype: T.DataType) -> Column:
