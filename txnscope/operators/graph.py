@@ -63,23 +63,37 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node.
+
+    That holds exactly when no node is linked to two smaller nodes and no
+    centre is itself linked to a smaller node; it is the fixed point of the
+    two star steps, so the loop can stop without running another round.
+    """
+    two_centres = edges.groupBy("b").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").limit(1).count()
+    if two_centres:
+        return False
+    centres = edges.select("a").distinct()
+    leaves = edges.select(F.col("b").alias("a"))
+    return centres.join(leaves, "a", "left_semi").limit(1).count() == 0
+
+
 def connected_components(txn: DataFrame, max_rounds: int = 100) -> DataFrame:
     """address, component (smallest address of its component), component_size.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014,
-    "Connected Components in MapReduce and Beyond") until the link set stops
-    changing; each component is then a star around its smallest node.
+    "Connected Components in MapReduce and Beyond") until every component is
+    a star around its smallest node (O(log^2 n) rounds); the star centres are
+    then the component labels.
     """
     edges = _checkpoint(undirected_edges(txn))
-    for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(edges)))
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
-        edges = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # In the final stars b is the component's smallest node; stars centres label themselves.
+    rounds = 0
+    while not _is_star_forest(edges):
+        if rounds == max_rounds:
+            raise RuntimeError("connected components did not converge")
+        edges = _checkpoint(_small_star(_large_star(edges)))
+        rounds += 1
+    # In the final stars b's only link is to its component's smallest node a; centres label themselves.
     labels = edges.groupBy("b").agg(F.min("a").alias("component")).withColumnRenamed("b", "address")
     nodes = addresses(txn)
     labelled = nodes.join(labels, "address", "left").select(
