@@ -100,9 +100,20 @@ class Warehouse:
     def name(self, spec: TableSpec) -> str:
         return f"`{self.database}`.`{spec.name}`"
 
+    def _make_folder(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
     def declare(self, spec: TableSpec, location: str | None = None, fmt: str = "parquet") -> str:
-        """CREATE TABLE IF NOT EXISTS with column comments, a table comment and properties."""
-        where = location or f"{self.root}/{spec.name}/v-initial"
+        """CREATE TABLE IF NOT EXISTS with column comments, a table comment and properties.
+
+        Without ``location`` the table gets an empty folder of its own in the warehouse.
+        """
+        where = location
+        if where is None:
+            where = f"{self.root}/{spec.name}/v-initial"
+            self._make_folder(where)
         props = ""
         if spec.properties:
             props = " TBLPROPERTIES (" + ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in spec.properties.items()) + ")"
