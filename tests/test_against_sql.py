@@ -2,7 +2,7 @@
 
 import pytest
 
-from txnscope.plans import checks, loads, profiling, reports, scans
+from txnscope.plans import checks, graphs, loads, profiling, reports, scans
 from txnscope.testing import duckdb_rows, normalized, same_bag
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (profiling.head_sample, profiling.HEAD_SAMPLE_SQL, False),
     (profiling.distinct_regions_first_seen, profiling.DISTINCT_REGIONS_FIRST_SEEN_SQL, True),
     (profiling.eda_profile, profiling.EDA_PROFILE_SQL, False),
+    (graphs.wallet_connected_components, graphs.WALLET_CONNECTED_COMPONENTS_SQL, False),
+    (graphs.hops_from_top_receiver, graphs.HOPS_FROM_TOP_RECEIVER_SQL, False),
 ]
 
 

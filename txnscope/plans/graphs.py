@@ -22,3 +22,34 @@ def hops_from_top_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hop distance from the busiest receiving address to every address reachable from it."""
     txn = Inputs(spark, data_dir).txn
     return graph.hops_from(txn, graph.busiest_receiver(txn))
+
+
+# What the graph jobs return, in plain SQL (DuckDB dialect, keyed recursive
+# queries) over a view named txn.
+
+_LINKS_SQL = """SELECT sending_address AS u, receiving_address AS v FROM txn
+  WHERE sending_address IS NOT NULL AND receiving_address IS NOT NULL AND sending_address <> receiving_address
+  UNION SELECT receiving_address AS u, sending_address AS v FROM txn
+  WHERE sending_address IS NOT NULL AND receiving_address IS NOT NULL AND sending_address <> receiving_address"""
+
+WALLET_CONNECTED_COMPONENTS_SQL = f"""WITH RECURSIVE links AS ({_LINKS_SQL}),
+nodes AS (SELECT sending_address AS address FROM txn WHERE sending_address IS NOT NULL
+          UNION SELECT receiving_address FROM txn WHERE receiving_address IS NOT NULL),
+labels(address, component) USING KEY (address) AS (
+  SELECT address, address FROM nodes
+  UNION
+  SELECT l.v, min(c.component) FROM labels AS c JOIN links AS l ON l.u = c.address
+  GROUP BY l.v
+  HAVING min(c.component) < (SELECT r.component FROM recurring.labels AS r WHERE r.address = l.v))
+SELECT address, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels"""
+
+HOPS_FROM_TOP_RECEIVER_SQL = f"""WITH RECURSIVE links AS ({_LINKS_SQL}),
+source AS (SELECT receiving_address AS address FROM txn WHERE receiving_address IS NOT NULL
+           GROUP BY receiving_address ORDER BY count(*) DESC, receiving_address LIMIT 1),
+reach(address, hops) USING KEY (address) AS (
+  SELECT address, 0 FROM source
+  UNION
+  SELECT l.v, min(r.hops) + 1 FROM reach AS r JOIN links AS l ON l.u = r.address
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.reach AS seen WHERE seen.address = l.v)
+  GROUP BY l.v)
+SELECT address, CAST(hops AS INTEGER) AS hops FROM reach"""
