@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from txnscope.operators import profile
 from txnscope.plans.inputs import Inputs
@@ -28,13 +29,42 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_landed_rows(inputs: Inputs) -> DataFrame:
-    """Typed landed data rows with the columns that define file order."""
+    """Typed landed data rows with the columns that define file order (every row joined to the log)."""
     return with_file_order(typed_rows(inputs.lines), inputs.landing_files)
 
 
+def head_in_file_order(typed: DataFrame, landing_files: DataFrame, n: int = 5000) -> DataFrame:
+    """The first ``n`` typed rows in file order (arrival, file name, line), numbered from 1.
+
+    Only the files that can hold those rows are read again: rows are counted
+    per file (a partial aggregate), the first ``n`` files in arrival order
+    are kept (a top-n, so at most ``n`` rows), and of those only the files
+    whose earlier files hold fewer than ``n`` rows.  That list is bounded by
+    ``n`` and broadcast; no step joins every landed line with the log.
+    """
+    per_file = typed.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
+    arrivals = landing_files.select("file_name", "arrived_at")
+    first_files = profile.head(per_file.join(arrivals, "file_name", "left"), FILE_ORDER[:2], n, "_file_rank")
+    before = F.sum("_rows").over(Window.orderBy("_file_rank").rowsBetween(Window.unboundedPreceding, -1))
+    needed = first_files.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < n)
+    rows = typed.join(F.broadcast(needed.select("file_name", "arrived_at")), "file_name", "inner")
+    return profile.head(rows, FILE_ORDER, n)
+
+
+def first_seen_in_file_order(typed: DataFrame, landing_files: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of ``column`` (NULL included) ranked by its first row in file order.
+
+    Rows are first reduced to the first line per (file, value), a partial
+    aggregate; only those few rows meet the landing log.
+    """
+    firsts = typed.groupBy("file_name", column).agg(F.min("line_no").alias("line_no"))
+    arrivals = landing_files.select("file_name", "arrived_at")
+    return profile.distinct_first_seen(firsts.join(arrivals, "file_name", "left"), column, FILE_ORDER)
+
+
 def head_sample_rows(inputs: Inputs, n: int = 5000) -> DataFrame:
     """The first ``n`` landed data rows in file order, numbered from 1."""
-    sample = profile.head(ordered_landed_rows(inputs), FILE_ORDER, n)
+    sample = head_in_file_order(typed_rows(inputs.lines), inputs.landing_files, n)
     return sample.select("row_number", *TXN_COLUMNS)
 
 
@@ -54,7 +84,7 @@ def head_sample(spark: SparkSession, data_dir: str, folder: str | None = None) -
 def distinct_regions_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct region value of the landed data, ranked by where it first appears in file order."""
     inputs = Inputs(spark, data_dir)
-    return profile.distinct_first_seen(ordered_landed_rows(inputs), "location_region", FILE_ORDER)
+    return first_seen_in_file_order(typed_rows(inputs.lines), inputs.landing_files, "location_region")
 
 
 def eda_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -62,7 +92,7 @@ def eda_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -
     inputs = Inputs(spark, data_dir)
     out = folder or work_folder(spark, "eda")
     export_head_sample(inputs, f"{out}/head_sample")
-    regions = profile.distinct_first_seen(ordered_landed_rows(inputs), "location_region", FILE_ORDER)
+    regions = first_seen_in_file_order(typed_rows(inputs.lines), inputs.landing_files, "location_region")
     regions.write.parquet(f"{out}/regions_first_seen")
     return profile.eda_profile(typed_rows(inputs.lines))
 
