@@ -88,3 +88,30 @@ def test_real_files_become_records(spark, tmp_path):
     assert set(records) == {"a.csv"}
     assert [tuple(x) for x in records["a.csv"]["lines"]] == [(1, HEADER), (2, "1,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x\r"), (3, "")]
     assert records["a.csv"]["size_bytes"] == len((HEADER + "\n1,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x\r\n\n").encode())
+
+
+def test_watermark_closes_hours_and_drops_later_rows(spark):
+    work = work_folder(spark, "stream-test")
+    base = 1_700_000_000 - 1_700_000_000 % 3600
+
+    def record(name, hour, seconds):
+        lines = [HEADER] + [f"{base + s},s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x" for s in seconds]
+        return (name, dt.datetime(2024, 1, 1, hour), 1, name, [(n + 1, text) for n, text in enumerate(lines)])
+
+    # Made-up deliveries: hour 0 rows, rows three days later (hour 0 closes), then a late row for hour 0.
+    batches = [
+        record("a.csv", 0, [10, 20]),
+        record("b.csv", 1, [3 * 86400 + 5]),
+        record("c.csv", 2, [3 * 86400 + 100]),
+        record("d.csv", 3, [30, 3 * 86400 + 3700]),
+    ]
+    for row in batches:
+        spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    closed = {
+        int(r["hour_start"].timestamp()) if r["hour_start"].tzinfo else r["hour_start"]: r["txn_count"]
+        for r in jobs.hourly_volume_watermarked(spark, f"{work}/landing", work, 1, "1 day").collect()
+    }
+    counts = sorted(closed.values())
+    # Hour 0 is emitted once with its two on-time rows; the late row, arriving after
+    # hour 0 was emitted, is dropped; the hours three days on stay open.
+    assert counts == [2]

@@ -120,8 +120,10 @@ def hourly_volume_state(records: DataFrame) -> DataFrame:
 def hourly_volume_watermarked(records: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Rows and amount per event-time hour with bounded state (``append`` mode).
 
-    An hour is emitted once the watermark (largest event time seen minus
-    ``lateness``) passes its end; rows arriving after that are dropped.  Only
+    An hour is emitted once the watermark (largest event time seen in earlier
+    batches minus ``lateness``) passes its end, and its state is dropped;
+    rows for an emitted hour are dropped when they arrive.  As in any Spark
+    watermark, a late row that arrives while its hour is still open counts.  Only
     plausible epoch seconds (years 2000 to 2100) take part, so a stray
     far-future or millisecond value cannot close every window at once.
     """
