@@ -139,3 +139,12 @@ def test_read_delimited_from_real_files(spark, tmp_path):
     assert plain.where(F.col("location_region") == "").count() == 1
     quoted = read_delimited(spark, str(tmp_path), dialect="csv")
     assert quoted.where(F.col("location_region").isNull()).count() == 2
+
+
+def test_quarantine_reports_the_line_as_stored(spark):
+    lines = spark.createDataFrame(
+        [("f", 1, "header"), ("f", 2, "1,a,b\r"), ("f", 3, "1,a,b,x,sale,Asia,1,2,3,p,g,4.0,y\r")],
+        "file_name string, line_no bigint, line string",
+    )
+    got = {r["line_no"]: (r["line"], r["reason"]) for r in quality.quarantined_lines(lines).collect()}
+    assert got == {2: ("1,a,b\r", "field_count"), 3: ("1,a,b,x,sale,Asia,1,2,3,p,g,4.0,y\r", "bad_number")}

@@ -86,11 +86,13 @@ def domain_violations(txn: DataFrame, domain_values: DataFrame) -> DataFrame:
 def line_checks(lines: DataFrame) -> DataFrame:
     """Data rows with their field count and quarantine reason (NULL for a good line).
 
+    ``line`` is the cleaned line and ``stored_line`` the line as stored.
+
     'field_count' when the line does not split into exactly 13 fields;
     otherwise 'bad_number' when a numeric field is present (not '' nor \\N)
     and does not parse.
     """
-    rows = data_lines(lines)
+    rows = data_lines(lines, keep_stored=True)
     fields = split_fields(F.col("line"))
     bad_number = F.lit(False)
     for index, (name, dtype, _) in enumerate(TXN_FIELDS):
@@ -98,12 +100,13 @@ def line_checks(lines: DataFrame) -> DataFrame:
             bad_number = bad_number | is_bad_number(F.get(fields, index), dtype)
     n_fields = F.size(fields)
     reason = F.when(n_fields != _N_FIELDS, F.lit("field_count")).when(bad_number, F.lit("bad_number"))
-    return rows.select("file_name", "line_no", "line", n_fields.alias("n_fields"), reason.alias("reason"))
+    return rows.select("file_name", "line_no", "line", "stored_line", n_fields.alias("n_fields"), reason.alias("reason"))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Malformed data rows with file_name, line_no, line and the reason."""
-    return line_checks(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    """Malformed data rows with file_name, line_no, the line as stored and the reason."""
+    bad = line_checks(lines).where(F.col("reason").isNotNull())
+    return bad.select("file_name", "line_no", F.col("stored_line").alias("line"), "reason")
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from txnscope.operators import quality
 from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.functions.parse import NULL_MARKER
 from txnscope.schema import EXPECTED_HEADER, NUMERIC_COLUMNS, TXN_COLUMNS, TXN_FIELDS
-from txnscope.sources.landed import DATA_ROWS_SQL, TYPED_ROWS_SQL, _sql_parse, processed_columns, type_data_rows
+from txnscope.sources.landed import DATA_ROWS_SQL, DATA_ROWS_WITH_STORED_SQL, TYPED_ROWS_SQL, _sql_parse, processed_columns, type_data_rows
 from txnscope.sources.tables import PROCESSED, QUARANTINE, Warehouse
 
 
@@ -117,10 +117,11 @@ def _bad_number_sql(index: int, dtype) -> str:
     return f"({raw} IS NOT NULL AND {raw} <> '' AND {raw} <> '{NULL_MARKER}' AND ({_sql_parse(raw, dtype)}) IS NULL)"
 
 
-_CHECKED_LINES_SQL = f"""SELECT file_name, line_no, line, f, len(f) AS n_fields,
+_CHECKED_LINES_SQL = f"""SELECT file_name, line_no, line, stored_line, f, len(f) AS n_fields,
        CASE WHEN len(f) <> 13 THEN 'field_count'
             WHEN {' OR '.join(_bad_number_sql(i, d) for i, _, d in _NUMERIC)} THEN 'bad_number' END AS reason
-FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM ({DATA_ROWS_SQL}) AS d) AS s"""
+FROM (SELECT file_name, line_no, line, stored_line, string_split(line, ',') AS f
+      FROM ({DATA_ROWS_WITH_STORED_SQL}) AS d) AS s"""
 
 INVALID_REGION_ROWS_SQL = """SELECT * FROM txn
 WHERE location_region IS NOT NULL
@@ -189,7 +190,7 @@ FROM landing_files AS lf LEFT JOIN (
   FROM ({_CHECKED_LINES_SQL}) AS chk GROUP BY file_name) AS c
 ON lf.file_name = c.file_name"""
 
-QUARANTINE_BAD_LINES_SQL = f"""SELECT file_name, line_no, line, reason FROM ({_CHECKED_LINES_SQL}) AS chk
+QUARANTINE_BAD_LINES_SQL = f"""SELECT file_name, line_no, stored_line AS line, reason FROM ({_CHECKED_LINES_SQL}) AS chk
 WHERE reason IS NOT NULL"""
 
 LATE_ROWS_PER_FILE_SQL = f"""SELECT t.file_name, count(*) AS data_rows,

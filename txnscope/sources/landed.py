@@ -35,13 +35,17 @@ CSV_DIALECT_OPTIONS = {
 _ALL_TEXT = T.StructType([T.StructField(name, T.StringType(), True) for name, _, _ in TXN_FIELDS])
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, keep_stored: bool = False) -> DataFrame:
     """Data rows of landed lines: not line 1, one final CR dropped, not empty.
 
+    With ``keep_stored`` the line as stored is kept in ``stored_line``.
     Row-level only (no shuffle), so it works on streams as well.
     """
     text = drop_final_cr(F.col("line"))
-    return lines.where((F.col("line_no") != 1) & (text != F.lit(""))).withColumn("line", text)
+    rows = lines.where((F.col("line_no") != 1) & (text != F.lit("")))
+    if keep_stored:
+        rows = rows.withColumn("stored_line", F.col("line"))
+    return rows.withColumn("line", text)
 
 
 def typed_columns(fields: Column) -> list[Column]:
@@ -166,12 +170,13 @@ def _sql_typed_columns() -> str:
     return ",\n       ".join(cols)
 
 
-# Data rows of txn_lines: not line 1, one final CR dropped, not empty.
-DATA_ROWS_SQL = """SELECT file_name, line_no, line FROM (
-  SELECT file_name, line_no,
+# Data rows of txn_lines: not line 1, one final CR dropped, not empty (the stored text kept too).
+DATA_ROWS_WITH_STORED_SQL = """SELECT file_name, line_no, line, stored_line FROM (
+  SELECT file_name, line_no, line AS stored_line,
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
   FROM txn_lines WHERE line_no <> 1) AS stripped
 WHERE line <> ''"""
+DATA_ROWS_SQL = f"SELECT file_name, line_no, line FROM ({DATA_ROWS_WITH_STORED_SQL}) AS data_rows"
 
 # Typed data rows of txn_lines by the plain comma split, with file_name and line_no.
 TYPED_ROWS_SQL = f"""SELECT file_name, line_no,
