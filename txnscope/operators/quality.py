@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnscope.functions.parse import is_bad_number, split_fields
 from txnscope.functions.predicates import address_class, outside_domain, timestamp_class
 from txnscope.operators.ordering import asc, first_in_order
-from txnscope.schema import EXPECTED_HEADER, NUMERIC_COLUMNS, TXN_COLUMNS, TXN_FIELDS, TXN_SCHEMA, VALID_REGIONS
+from txnscope.schema import EXPECTED_HEADER, NUMERIC_COLUMNS, TXN_COLUMNS, TXN_FIELDS, VALID_REGIONS
 from txnscope.sources.landed import data_lines, typed_rows
 
 _N_FIELDS = len(TXN_FIELDS)
