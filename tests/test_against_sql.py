@@ -25,6 +25,7 @@ CASES = [
     (reports.amount_outliers_by_type, reports.AMOUNT_OUTLIERS_BY_TYPE_SQL, False),
     (reports.sale_gap_per_receiver, reports.SALE_GAP_PER_RECEIVER_SQL, False),
     (reports.running_amount_per_receiver, reports.RUNNING_AMOUNT_PER_RECEIVER_SQL, False),
+    (reports.approx_heavy_receivers, reports.APPROX_HEAVY_RECEIVERS_SQL, False),
     (reports.receiver_risk_profile, reports.RECEIVER_RISK_PROFILE_SQL, False),
     (checks.quarantine_summary_per_file, checks.QUARANTINE_SUMMARY_PER_FILE_SQL, False),
     (checks.invalid_region_rows, checks.INVALID_REGION_ROWS_SQL, False),

@@ -266,3 +266,10 @@ RECEIVER_RISK_PROFILE_SQL = """SELECT receiving_address, count(*) AS sale_count,
        count(*) FILTER (WHERE anomaly = 'moderate_risk') / CAST(count(*) AS DOUBLE) AS moderate_risk_share
 FROM txn WHERE transaction_type = 'sale' AND receiving_address IS NOT NULL
 GROUP BY receiving_address"""
+
+APPROX_HEAVY_RECEIVERS_SQL = """WITH sold AS (SELECT receiving_address FROM txn WHERE transaction_type = 'sale'),
+total AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM sold)
+SELECT receiving_address, count(*) / (SELECT n FROM total) AS est_share
+FROM sold WHERE receiving_address IS NOT NULL
+GROUP BY receiving_address
+HAVING count(*) / (SELECT n FROM total) >= 0.01"""
