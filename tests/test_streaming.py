@@ -115,3 +115,19 @@ def test_watermark_closes_hours_and_drops_later_rows(spark):
     # Hour 0 is emitted once with its two on-time rows; the late row, arriving after
     # hour 0 was emitted, is dropped; the hours three days on stay open.
     assert counts == [2]
+
+
+def test_stream_from_real_files_loads_new_files_only(spark, tmp_path):
+    from txnscope.streaming.records import read_landed_files_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text(HEADER + "\n1,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x\n2,s,B,2.0,sale,Asia,1,1,1,p,g,1.0,x\n")
+    work = work_folder(spark, "stream-test")
+    sink, checkpoint = f"{work}/processed", f"{work}/checkpoints"
+    ingest.run_until_done(ingest.start_ingest(read_landed_files_stream(spark, str(landing)), sink, checkpoint))
+    assert ingest.loaded_rows(spark, sink).count() == 2
+    (landing / "b.csv").write_text(HEADER + "\r\n3,s,C,3.0,sale,Asia,1,1,1,p,g,1.0,x\r\n")
+    ingest.run_until_done(ingest.start_ingest(read_landed_files_stream(spark, str(landing)), sink, checkpoint))
+    rows = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["anomaly"]) for r in ingest.loaded_rows(spark, sink).collect())
+    assert rows == [("a.csv", 2, "x"), ("a.csv", 3, "x"), ("b.csv", 2, "x")]

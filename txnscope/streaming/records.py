@@ -8,6 +8,16 @@ from pyspark.sql import types as T
 
 LINE_STRUCT = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
 
+# The fixed schema of Spark's binaryFile source; a streaming read must state it.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -54,7 +64,7 @@ def read_landed_files_stream(spark: SparkSession, folder: str, files_per_trigger
     stream remembers which files were taken.  As in ``read_landed_files``,
     empty files produce no record.
     """
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return files_to_records(reader.load(folder))
