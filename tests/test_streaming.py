@@ -131,3 +131,28 @@ def test_stream_from_real_files_loads_new_files_only(spark, tmp_path):
     ingest.run_until_done(ingest.start_ingest(read_landed_files_stream(spark, str(landing)), sink, checkpoint))
     rows = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["anomaly"]) for r in ingest.loaded_rows(spark, sink).collect())
     assert rows == [("a.csv", 2, "x"), ("a.csv", 3, "x"), ("b.csv", 2, "x")]
+
+
+def test_bounded_dedupe_drops_copies_within_the_horizon(spark):
+    from txnscope.streaming.reports import distinct_rows_stream
+
+    work = work_folder(spark, "stream-test")
+    line = "1700000000,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x"
+    # Made-up deliveries: the same row twice, then once more in a later file, plus a row without a timestamp twice.
+    rows = [
+        ("a.csv", dt.datetime(2024, 1, 1, 0), 1, "a", [(1, HEADER), (2, line), (3, line), (4, ",s,B,1.0,sale,Asia,1,1,1,p,g,1.0,x")]),
+        ("b.csv", dt.datetime(2024, 1, 1, 1), 1, "b", [(1, HEADER), (2, line), (3, ",s,B,1.0,sale,Asia,1,1,1,p,g,1.0,x")]),
+    ]
+    for row in rows:
+        spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    stream = distinct_rows_stream(read_records_stream(spark, f"{work}/landing", 1), within="1 day")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/ck")
+        .trigger(availableNow=True)
+        .start(f"{work}/out")
+    )
+    ingest.run_until_done(query)
+    out = spark.read.parquet(f"{work}/out")
+    assert out.where(F.col("receiving_address") == "A").count() == 1
+    assert out.where(F.col("receiving_address") == "B").count() == 2

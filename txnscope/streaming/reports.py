@@ -95,13 +95,24 @@ def quality_counts_state(records: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows_stream(records: DataFrame) -> DataFrame:
+def distinct_rows_stream(records: DataFrame, within: str | None = None) -> DataFrame:
     """Typed rows passed on the first time their 13 values occur (NULL equals NULL, NaN equals NaN).
 
-    Without a watermark the seen-row state keeps every distinct row, which is
-    what "however late" requires; it lives in the checkpoint.
+    By default the seen-row state keeps every distinct row, which is what
+    "however late" requires; it lives in the checkpoint and grows with the
+    number of distinct rows.  With ``within`` (e.g. "7 days") the state is
+    bounded instead: a copy is dropped only if it arrives before the event-time
+    watermark (largest transaction time seen minus ``within``) has passed the
+    first copy, and rows without a plausible epoch-second timestamp are passed
+    on as they come.
     """
-    return typed_rows(record_lines(records), keep_position=False).dropDuplicates(TXN_COLUMNS)
+    rows = typed_rows(record_lines(records), keep_position=False)
+    if within is None:
+        return rows.dropDuplicates(TXN_COLUMNS)
+    plausible = F.col("timestamp").between(SECONDS_MIN, SECONDS_MAX)
+    timed = rows.where(plausible).withColumn("_event_time", F.timestamp_seconds("timestamp"))
+    deduped = timed.withWatermark("_event_time", within).dropDuplicatesWithinWatermark(TXN_COLUMNS).drop("_event_time")
+    return deduped.unionByName(rows.where(~plausible | F.col("timestamp").isNull()))
 
 
 def hour_start(epoch_seconds: Column) -> Column:
