@@ -148,3 +148,17 @@ def test_quarantine_reports_the_line_as_stored(spark):
     )
     got = {r["line_no"]: (r["line"], r["reason"]) for r in quality.quarantined_lines(lines).collect()}
     assert got == {2: ("1,a,b\r", "field_count"), 3: ("1,a,b,x,sale,Asia,1,2,3,p,g,4.0,y\r", "bad_number")}
+
+
+def test_header_only_and_empty_landing(spark):
+    header_only = spark.createDataFrame([("h.csv", 1, "timestamp,x")], "file_name string, line_no bigint, line string")
+    assert typed_rows(header_only).count() == 0
+    report = quality.quality_report(data_lines(header_only), processed_columns(typed_rows(header_only))).collect()[0]
+    assert tuple(report) == (0, 0, None, 0)
+    files = spark.createDataFrame(
+        [("h.csv", None, 11, "e1"), ("empty.csv", None, 0, "e0")], "file_name string, arrived_at timestamp, size_bytes bigint, etag string"
+    )
+    per_file = {r["file_name"]: tuple(r)[1:] for r in quality.quality_report_per_file(header_only, files).collect()}
+    assert per_file == {"h.csv": (0, 0, 0), "empty.csv": (0, 0, 0)}
+    status = {r["file_name"]: r["header_status"] for r in quality.header_check(header_only, files).collect()}
+    assert status == {"h.csv": "mismatch", "empty.csv": "empty"}
