@@ -1,5 +1,6 @@
 """The skew-safe per-group operators agree with a plain window on data with one hot group."""
 
+import math
 import random
 from collections import Counter
 
@@ -63,3 +64,24 @@ def test_ordinal_and_first_in_order(spark):
     w = Window.partitionBy("k").orderBy(F.col("ts").desc_nulls_last(), "id")
     exp = {r["k"]: r["id"] for r in df.withColumn("r", F.row_number().over(w)).where("r = 1").collect()}
     assert firsts == exp
+
+
+def test_nan_and_null_ordering_in_latest_and_largest(spark):
+    from txnscope.operators import reports
+    from txnscope.schema import TXN_SCHEMA
+
+    def row(ts, receiver, amount):
+        return (ts, "s", receiver, amount, "sale", "Asia", "1", 1, 1, "p", "g", 1.0, "x")
+
+    nan = float("nan")
+    txn = spark.createDataFrame(
+        [row(5, "A", 3.0), row(5, "A", nan), row(5, "A", None), row(4, "A", 100.0),
+         row(None, "B", 50.0), row(1, "B", None), row(9, None, 7.0), row(2, "C", -1.0)],
+        TXN_SCHEMA,
+    )
+    latest = {r["receiving_address"]: (r["amount"], r["timestamp"]) for r in reports.latest_sale_per_receiver(txn).collect()}
+    assert math.isnan(latest["A"][0]) and latest["A"][1] == 5
+    assert latest["B"] == (None, 1) and latest[None] == (7.0, 9) and latest["C"] == (-1.0, 2)
+    largest = [(r["rank"], r["amount"]) for r in reports.largest_sales(txn).collect()]
+    assert largest[0][0] == 1 and math.isnan(largest[0][1])
+    assert [a for _, a in largest[1:]] == [100.0, 50.0, 7.0, 3.0, -1.0, None, None]
