@@ -162,3 +162,22 @@ def test_header_only_and_empty_landing(spark):
     assert per_file == {"h.csv": (0, 0, 0), "empty.csv": (0, 0, 0)}
     status = {r["file_name"]: r["header_status"] for r in quality.header_check(header_only, files).collect()}
     assert status == {"h.csv": "mismatch", "empty.csv": "empty"}
+
+
+def test_reconcile_flags_missing_files_gaps_and_sizes(spark):
+    # Made-up landing log and lines: x.csv is complete, y.csv skips line 2, z.csv is not in the log.
+    lines = spark.createDataFrame(
+        [("x.csv", 1, "ab"), ("x.csv", 2, "ä"), ("y.csv", 1, "a"), ("y.csv", 3, "b"), ("z.csv", 1, "c")],
+        "file_name string, line_no bigint, line string",
+    )
+    files = spark.createDataFrame(
+        [("x.csv", None, 6, "e1"), ("y.csv", None, 99, "e2"), ("w.csv", None, 0, "e3")],
+        "file_name string, arrived_at timestamp, size_bytes bigint, etag string",
+    )
+    got = {r["file_name"]: tuple(r)[1:] for r in quality.reconcile_files_to_lines(lines, files).collect()}
+    assert got == {
+        "x.csv": (2, 6, 6, "ok", True),
+        "y.csv": (2, 4, 99, "size_mismatch", False),
+        "z.csv": (1, 2, None, "missing_file", True),
+        "w.csv": (0, 0, 0, "ok", True),
+    }
