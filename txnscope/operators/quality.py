@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.functions.parse import is_bad_number, split_fields
-from txnscope.functions.predicates import address_class, outside_domain, timestamp_class
+from txnscope.functions.predicates import SECONDS_MAX, SECONDS_MIN, address_class, outside_domain, timestamp_class
 from txnscope.operators.ordering import asc, first_in_order
 from txnscope.schema import EXPECTED_HEADER, NUMERIC_COLUMNS, TXN_COLUMNS, TXN_FIELDS, VALID_REGIONS
 from txnscope.sources.landed import data_lines, typed_rows
@@ -309,3 +309,21 @@ def quarantine_summary_per_file(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "reason")
         .agg(F.count(F.lit(1)).alias("line_count"))
     )
+
+
+def file_arrival_delay(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Per landed file with data rows: rows, newest plausible timestamp and the delay to arrival.
+
+    newest_ts is the largest timestamp that reads as epoch seconds from 2000
+    to 2100 (millisecond or stray values are left out); delay_seconds is the
+    file's arrival in whole epoch seconds minus newest_ts, NULL without one.
+    Rows are reduced per file before they meet the landing log.
+    """
+    rows = typed_rows(lines).select("file_name", "timestamp")
+    plausible = F.when(F.col("timestamp").between(SECONDS_MIN, SECONDS_MAX), F.col("timestamp"))
+    per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"), F.max(plausible).alias("newest_ts"))
+    arrivals = landing_files.select("file_name", F.unix_seconds("arrived_at").alias("_arrived"))
+    joined = per_file.join(arrivals, "file_name", "left")
+    return joined.select(
+        "file_name", "data_rows", "newest_ts", (F.col("_arrived") - F.col("newest_ts")).alias("delay_seconds")
+    )

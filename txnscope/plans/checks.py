@@ -71,6 +71,12 @@ def late_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_rows_per_file(inputs.lines, inputs.landing_files)
 
 
+def file_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file with data: rows, newest plausible transaction time and its delay to the file's arrival."""
+    inputs = Inputs(spark, data_dir)
+    return quality.file_arrival_delay(inputs.lines, inputs.landing_files)
+
+
 def reconcile_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing log against landed lines: line counts, UTF-8 byte sizes and line numbering per file."""
     inputs = Inputs(spark, data_dir)
@@ -231,3 +237,10 @@ FLAG_RESENT_FILES_SQL = """SELECT file_name, etag, file_name <> original_file AS
 
 QUARANTINE_SUMMARY_PER_FILE_SQL = f"""SELECT file_name, reason, count(*) AS line_count
 FROM ({_CHECKED_LINES_SQL}) AS chk WHERE reason IS NOT NULL GROUP BY file_name, reason"""
+
+FILE_ARRIVAL_DELAY_SQL = f"""SELECT t.file_name, count(*) AS data_rows,
+       max(CASE WHEN t.timestamp BETWEEN 946684800 AND 4102444800 THEN t.timestamp END) AS newest_ts,
+       max(epoch_us(lf.arrived_at) // 1000000)
+         - max(CASE WHEN t.timestamp BETWEEN 946684800 AND 4102444800 THEN t.timestamp END) AS delay_seconds
+FROM ({TYPED_ROWS_SQL}) AS t LEFT JOIN landing_files AS lf ON t.file_name = lf.file_name
+GROUP BY t.file_name"""
