@@ -160,3 +160,32 @@ def receiver_risk_profile(txn: DataFrame, labels: tuple[str, ...] = ("high_risk"
         F.avg(valid_risk).alias("avg_risk_score"),
         *[(F.count_if(F.col("anomaly") == F.lit(label)) / F.count(F.lit(1))).alias(f"{label}_share") for label in labels],
     )
+
+
+def wallet_risk_propagation(txn: DataFrame) -> DataFrame:
+    """Per receiving address: the risk it inherits from the wallets that pay it.
+
+    sender_risk is a sending address's mean non-NULL, non-NaN risk_score over
+    the rows it sent.  inherited_risk is the mean of its senders' sender_risk,
+    weighted by the number of transactions from each sender (transaction
+    counts, not amounts, so NaN and outlier amounts cannot dominate).
+    Senders without any score are left out; NULL when none is left.
+    Pairs and senders are aggregated first, so a hub receiver only meets
+    per-pair rows in the join and a partial aggregate afterwards.
+    """
+    pairs = txn.where(F.col("sending_address").isNotNull() & F.col("receiving_address").isNotNull())
+    weights = pairs.groupBy("sending_address", "receiving_address").agg(F.count(F.lit(1)).alias("_w"))
+    valid = F.when(~F.isnan("risk_score"), F.col("risk_score"))
+    senders = (
+        txn.where(F.col("sending_address").isNotNull())
+        .groupBy("sending_address")
+        .agg(F.avg(valid).alias("_risk"))
+        .where(F.col("_risk").isNotNull())
+    )
+    joined = weights.join(senders, "sending_address", "left")
+    scored_weight = F.when(F.col("_risk").isNotNull(), F.col("_w"))
+    return joined.groupBy("receiving_address").agg(
+        F.count(F.lit(1)).alias("senders"),
+        F.sum("_w").alias("inflow_rows"),
+        (F.sum(F.col("_w") * F.col("_risk")) / F.sum(scored_weight)).alias("inherited_risk"),
+    )

@@ -121,6 +121,11 @@ def receiver_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.receiver_risk_profile(Inputs(spark, data_dir).txn)
 
 
+def wallet_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiving address: senders, inflow rows and the risk inherited from its senders' mean scores."""
+    return analytics.wallet_risk_propagation(Inputs(spark, data_dir).txn)
+
+
 def approx_distinct_receivers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (exact) and distinct receiving addresses (within 5%) per region."""
     return sketches.distinct_receivers_by_region(Inputs(spark, data_dir).txn)
@@ -273,3 +278,15 @@ SELECT receiving_address, count(*) / (SELECT n FROM total) AS est_share
 FROM sold WHERE receiving_address IS NOT NULL
 GROUP BY receiving_address
 HAVING count(*) / (SELECT n FROM total) >= 0.01"""
+
+WALLET_RISK_PROPAGATION_SQL = """WITH weights AS (
+  SELECT sending_address, receiving_address, count(*) AS w FROM txn
+  WHERE sending_address IS NOT NULL AND receiving_address IS NOT NULL
+  GROUP BY sending_address, receiving_address),
+senders AS (
+  SELECT sending_address, avg(CASE WHEN NOT isnan(risk_score) THEN risk_score END) AS risk FROM txn
+  WHERE sending_address IS NOT NULL GROUP BY sending_address)
+SELECT w.receiving_address, count(*) AS senders, sum(w.w) AS inflow_rows,
+       sum(w.w * s.risk) / sum(CASE WHEN s.risk IS NOT NULL THEN w.w END) AS inherited_risk
+FROM weights AS w LEFT JOIN senders AS s ON w.sending_address = s.sending_address
+GROUP BY w.receiving_address"""
