@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators.inference import infer_types
 from txnscope.plans.inputs import Inputs
-from txnscope.sources.landed import TYPED_ROWS_SQL, csv_dialect_rows, typed_rows
+from txnscope.functions.parse import NULL_MARKER
+from txnscope.schema import TXN_FIELDS
+from txnscope.sources.landed import DATA_ROWS_SQL, TYPED_ROWS_SQL, _sql_parse, csv_dialect_rows, typed_rows
 
 
 def typed_delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +29,25 @@ def inferred_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The plain-split scan in SQL (DuckDB dialect) over a view named txn_lines.
 TYPED_DELIMITED_SCAN_SQL = TYPED_ROWS_SQL
+
+
+
+def _sql_csv_field(index: int) -> str:
+    raw = f"raw[{index + 1}]"
+    unquoted = (
+        f"CASE WHEN prefix({raw}, '\"') AND suffix({raw}, '\"') AND length({raw}) >= 2 "
+        f"THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') END"
+    )
+    return (
+        f"CASE WHEN {raw} IS NULL OR {raw} = '' OR {raw} = '{NULL_MARKER}' THEN NULL "
+        f"WHEN ({unquoted}) IS NOT NULL THEN ({unquoted}) ELSE {raw} END"
+    )
+
+
+# The quoted-CSV scan in SQL (DuckDB dialect) over a view named txn_lines: after a leading
+# comma is added, every field is a comma followed by a quoted run (with "" for a quote) or a
+# run without commas; quotes are then removed.
+CSV_DIALECT_SCAN_SQL = f"""SELECT file_name, line_no,
+       {", ".join(f"{_sql_parse(_sql_csv_field(i), dtype)} AS {name}" for i, (name, dtype, _) in enumerate(TXN_FIELDS))}
+FROM (SELECT file_name, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+      FROM ({DATA_ROWS_SQL}) AS d) AS s"""
