@@ -54,6 +54,7 @@ CASES = [
     (loads.backfill_arrival_window, loads.BACKFILL_ARRIVAL_WINDOW_SQL, False),
     (scans.typed_delimited_scan, scans.TYPED_DELIMITED_SCAN_SQL, False),
     (scans.csv_dialect_scan, scans.CSV_DIALECT_SCAN_SQL, False),
+    (scans.inferred_schema_scan, scans.INFERRED_SCHEMA_SCAN_SQL, False),
     (profiling.null_counts, profiling.NULL_COUNTS_SQL, True),
     (profiling.table_shape, profiling.TABLE_SHAPE_SQL, False),
     (profiling.column_info, profiling.COLUMN_INFO_SQL, False),

@@ -99,7 +99,7 @@ def test_inferred_types_match_brute_force(spark, sf001):
         f"SELECT l.line FROM '{sf001}/txn_lines.parquet' l JOIN '{sf001}/landing_files.parquet' f USING (file_name) "
         "WHERE l.line_no = 1 ORDER BY f.arrived_at, f.file_name LIMIT 1"
     ).fetchall()
-    names = files[0][0].lstrip("﻿").split(",")
+    names = files[0][0].lstrip("\ufeff").split(",")
     columns = defaultdict(list)
     for _, _, line in _data_rows(sf001):
         fields = next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True, strict=False))
@@ -192,3 +192,40 @@ def test_sketch_path_alone_is_within_five_percent_on_large_groups(spark, sf001):
     for r in est:
         if exact[r["location_region"]] >= 500:
             assert abs(r["estimate"] - exact[r["location_region"]]) <= 0.05 * exact[r["location_region"]]
+
+
+def test_inference_on_made_up_columns(spark, tmp_path):
+    import datetime as dt
+
+    from txnscope.operators.inference import infer_types
+    from txnscope.testing import duckdb_rows
+
+    # Made-up files: the earliest file's header (with a byte-order mark) names the columns.
+    lines = [
+        ("b.csv", 1, "\ufeffsmall,big,real,text,empty,padded"),
+        ("b.csv", 2, '1,1,1.5,x,, 7'),
+        ("b.csv", 3, '-2,9999999999,NaN,\\N,,8 '),
+        ("b.csv", 4, '3,4,"2e3",y,""," 9"'),
+        ("a.csv", 1, "other,header"),
+        ("a.csv", 2, "5,6,7,8"),
+    ]
+    files = [("a.csv", dt.datetime(2024, 1, 2), 1, "e1"), ("b.csv", dt.datetime(2024, 1, 1), 1, "e2")]
+    lines_df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    files_df = spark.createDataFrame(files, "file_name string, arrived_at timestamp, size_bytes bigint, etag string")
+    got = [tuple(r) for r in infer_types(lines_df, files_df).orderBy("position").collect()]
+    assert got == [
+        (1, "small", "int"),
+        (2, "big", "bigint"),
+        (3, "real", "double"),
+        (4, "text", "string"),
+        (5, "empty", "string"),
+        (6, "padded", "int"),
+    ]
+    lines_df.write.parquet(str(tmp_path / "txn_lines.parquet"))
+    files_df.write.parquet(str(tmp_path / "landing_files.parquet"))
+    for name in ("txn", "domain_values"):
+        spark.createDataFrame([], "x int").write.parquet(str(tmp_path / f"{name}.parquet"))
+    from txnscope.plans.scans import INFERRED_SCHEMA_SCAN_SQL
+
+    _, expected = duckdb_rows(INFERRED_SCHEMA_SCAN_SQL, str(tmp_path))
+    assert sorted(expected) == got

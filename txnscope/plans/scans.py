@@ -51,3 +51,36 @@ CSV_DIALECT_SCAN_SQL = f"""SELECT file_name, line_no,
        {", ".join(f"{_sql_parse(_sql_csv_field(i), dtype)} AS {name}" for i, (name, dtype, _) in enumerate(TXN_FIELDS))}
 FROM (SELECT file_name, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
       FROM ({DATA_ROWS_SQL}) AS d) AS s"""
+
+
+def _sql_unquoted(raw: str) -> str:
+    """A split CSV field without its quotes (\\N stays text); NULL for an empty field."""
+    inner = f"replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"')"
+    quoted = f"prefix({raw}, '\"') AND suffix({raw}, '\"') AND length({raw}) >= 2"
+    return f"NULLIF(CASE WHEN {quoted} THEN {inner} ELSE {raw} END, '')"
+
+
+_INFER_CHECKS = {
+    "int": "regexp_full_match(trim(v, ' ' || chr(9)), '[+-]?[0-9]+') AND TRY_CAST(trim(v, ' ' || chr(9)) AS INTEGER) IS NOT NULL",
+    "bigint": "regexp_full_match(trim(v, ' ' || chr(9)), '[+-]?[0-9]+') AND TRY_CAST(trim(v, ' ' || chr(9)) AS BIGINT) IS NOT NULL",
+    "double": (
+        "regexp_full_match(trim(v, ' ' || chr(9)), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        "OR regexp_full_match(trim(v, ' ' || chr(9)), '(?i)[+-]?inf(inity)?|nan')"
+    ),
+}
+
+# Type inference in SQL (DuckDB dialect) over views txn_lines and landing_files.
+INFERRED_SCHEMA_SCAN_SQL = f"""WITH header AS (
+  SELECT string_split(CASE WHEN prefix(l.line, chr(65279)) THEN substr(l.line, 2) ELSE l.line END, ',') AS names
+  FROM txn_lines AS l LEFT JOIN landing_files AS f ON l.file_name = f.file_name
+  WHERE l.line_no = 1 ORDER BY f.arrived_at NULLS LAST, l.file_name LIMIT 1),
+columns AS (SELECT CAST(generate_subscripts(names, 1) AS INTEGER) AS position, unnest(names) AS column_name FROM header),
+rows AS (SELECT regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw FROM ({DATA_ROWS_SQL}) AS d),
+cells AS (SELECT c.position, c.column_name, {_sql_unquoted("r.raw[c.position]")} AS v FROM columns AS c, rows AS r)
+SELECT position, column_name,
+       CASE WHEN count(v) = 0 THEN 'string'
+            WHEN count(v) FILTER (WHERE NOT coalesce({_INFER_CHECKS["int"]}, false)) = 0 THEN 'int'
+            WHEN count(v) FILTER (WHERE NOT coalesce({_INFER_CHECKS["bigint"]}, false)) = 0 THEN 'bigint'
+            WHEN count(v) FILTER (WHERE NOT coalesce({_INFER_CHECKS["double"]}, false)) = 0 THEN 'double'
+            ELSE 'string' END AS inferred_type
+FROM cells GROUP BY position, column_name"""
