@@ -189,3 +189,18 @@ def wallet_risk_propagation(txn: DataFrame) -> DataFrame:
         F.sum("_w").alias("inflow_rows"),
         (F.sum(F.col("_w") * F.col("_risk")) / F.sum(scored_weight)).alias("inherited_risk"),
     )
+
+
+def region_risk_trend(txn: DataFrame) -> DataFrame:
+    """Rows and mean risk_score per region and UTC calendar month, to see drifts over time.
+
+    month is the first day of the month of timestamp read as epoch seconds;
+    rows whose timestamp is not a calendar date (NULL, negative, beyond year
+    9999) are left out.  NaN scores are skipped.
+    """
+    rows = txn.where(in_calendar_range(F.col("timestamp")))
+    month = F.trunc(utc_day(F.col("timestamp")), "month")
+    valid = F.when(~F.isnan("risk_score"), F.col("risk_score"))
+    return rows.groupBy("location_region", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.avg(valid).alias("avg_risk_score")
+    )

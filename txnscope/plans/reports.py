@@ -126,6 +126,11 @@ def wallet_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.wallet_risk_propagation(Inputs(spark, data_dir).txn)
 
 
+def region_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and mean risk score per region and UTC calendar month."""
+    return analytics.region_risk_trend(Inputs(spark, data_dir).txn)
+
+
 def approx_distinct_receivers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (exact) and distinct receiving addresses (within 5%) per region."""
     return sketches.distinct_receivers_by_region(Inputs(spark, data_dir).txn)
@@ -290,3 +295,10 @@ SELECT w.receiving_address, count(*) AS senders, sum(w.w) AS inflow_rows,
        sum(w.w * s.risk) / sum(CASE WHEN s.risk IS NOT NULL THEN w.w END) AS inherited_risk
 FROM weights AS w LEFT JOIN senders AS s ON w.sending_address = s.sending_address
 GROUP BY w.receiving_address"""
+
+REGION_RISK_TREND_SQL = """SELECT location_region,
+       CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS DATE) AS month,
+       count(*) AS txn_count,
+       avg(CASE WHEN NOT isnan(risk_score) THEN risk_score END) AS avg_risk_score
+FROM txn WHERE timestamp BETWEEN 0 AND 253402300799
+GROUP BY 1, 2"""
