@@ -39,11 +39,46 @@ def normalized(rows, digits: int = 9) -> list[tuple]:
     return [tuple(_norm(v, digits) for v in row) for row in rows]
 
 
-def same_bag(left, right, digits: int = 9) -> tuple[bool, str]:
-    """Equal as multisets after rounding floats to ``digits`` significant digits."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return x == y or abs(x - y) <= rel * max(abs(x), abs(y))
+    return _norm(x, 17) == _norm(y, 17)
+
+
+def _surplus(rows, extra: Counter, digits: int) -> list:
+    """The raw rows behind the rounded keys counted in ``extra``, as many of each as counted."""
+    left_over = Counter(extra)
+    out = []
+    for row in rows:
+        key = tuple(_norm(v, digits) for v in row)
+        if left_over[key] > 0:
+            left_over[key] -= 1
+            out.append(row)
+    return out
+
+
+def same_bag(left, right, digits: int = 9, rel: float = 1e-9) -> tuple[bool, str]:
+    """Equal as multisets, floats compared to ``rel`` relative difference.
+
+    Rows are first matched after rounding floats to ``digits`` significant
+    digits; rows left over (a value next to a rounding boundary) are matched
+    pairwise with the relative tolerance.
+    """
     a, b = Counter(normalized(left, digits)), Counter(normalized(right, digits))
     if a == b:
         return True, ""
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return False, f"only in first: {only_a}\nonly in second: {only_b}"
+    raw_a = _surplus(left, a - b, digits)
+    raw_b = _surplus(right, b - a, digits)
+    unmatched = list(raw_b)
+    for row in raw_a:
+        for i, other in enumerate(unmatched):
+            if len(row) == len(other) and all(_close(x, y, rel) for x, y in zip(row, other)):
+                del unmatched[i]
+                break
+        else:
+            return False, f"only in first: {list((a - b).elements())[:5]}\nonly in second: {list((b - a).elements())[:5]}"
+    if unmatched or sum((a - b).values()) != sum((b - a).values()):
+        return False, f"only in first: {list((a - b).elements())[:5]}\nonly in second: {list((b - a).elements())[:5]}"
+    return True, ""
