@@ -29,6 +29,7 @@ CASES = [
     (reports.receiver_risk_profile, reports.RECEIVER_RISK_PROFILE_SQL, False),
     (reports.wallet_risk_propagation, reports.WALLET_RISK_PROPAGATION_SQL, False),
     (reports.region_risk_trend, reports.REGION_RISK_TREND_SQL, False),
+    (reports.sender_burst_alerts, reports.SENDER_BURST_ALERTS_SQL, False),
     (checks.quarantine_summary_per_file, checks.QUARANTINE_SUMMARY_PER_FILE_SQL, False),
     (checks.file_arrival_delay, checks.FILE_ARRIVAL_DELAY_SQL, False),
     (checks.invalid_region_rows, checks.INVALID_REGION_ROWS_SQL, False),

@@ -85,3 +85,19 @@ def test_nan_and_null_ordering_in_latest_and_largest(spark):
     largest = [(r["rank"], r["amount"]) for r in reports.largest_sales(txn).collect()]
     assert largest[0][0] == 1 and math.isnan(largest[0][1])
     assert [a for _, a in largest[1:]] == [100.0, 50.0, 7.0, 3.0, -1.0, None, None]
+
+
+def test_sender_burst_alerts_flag_only_the_burst_hour(spark):
+    from txnscope.operators.analytics import sender_burst_alerts
+    from txnscope.schema import TXN_SCHEMA
+
+    def row(ts, sender):
+        return (ts, sender, "r", 1.0, "sale", "Asia", "1", 1, 1, "p", "g", 1.0, "x")
+
+    base = 1_700_000_000 - 1_700_000_000 % 3600
+    # Made-up activity: 8 transactions in one hour, then one in each of four later hours; a steady sender.
+    rows = [row(base + i, "bursty") for i in range(8)] + [row(base + 3600 * h, "bursty") for h in range(1, 5)]
+    rows += [row(base + 3600 * h + i, "steady") for h in range(5) for i in range(6)]
+    alerts = sender_burst_alerts(spark.createDataFrame(rows, TXN_SCHEMA)).collect()
+    assert [(a["sending_address"], a["txn_count"], a["active_hours"]) for a in alerts] == [("bursty", 8, 5)]
+    assert alerts[0]["usual_rate"] == 12 / 5

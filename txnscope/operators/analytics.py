@@ -204,3 +204,26 @@ def region_risk_trend(txn: DataFrame) -> DataFrame:
     return rows.groupBy("location_region", month.alias("month")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.avg(valid).alias("avg_risk_score")
     )
+
+
+def sender_burst_alerts(txn: DataFrame, min_count: int = 5, factor: float = 3.0) -> DataFrame:
+    """Hours in which a sending address transacts far above its usual hourly rate.
+
+    usual_rate is the sender's mean transactions per active UTC hour (hours
+    with at least one row; timestamps read as epoch seconds, calendar range
+    only).  An hour is flagged when it has at least ``min_count`` rows and at
+    least ``factor`` times the usual rate, for senders active in more than
+    one hour.  Counts per (sender, hour) are partial aggregates; the per-sender
+    statistics are one row per sender.
+    """
+    rows = txn.where(F.col("sending_address").isNotNull() & in_calendar_range(F.col("timestamp")))
+    hour = F.timestamp_seconds(F.floor(F.col("timestamp") / F.lit(3600)) * F.lit(3600))
+    hourly = rows.groupBy("sending_address", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("txn_count"))
+    usual = hourly.groupBy("sending_address").agg(
+        F.avg("txn_count").alias("usual_rate"), F.count(F.lit(1)).alias("active_hours")
+    )
+    joined = hourly.join(usual, "sending_address")
+    burst = (F.col("txn_count") >= min_count) & (F.col("txn_count") >= F.lit(factor) * F.col("usual_rate"))
+    return joined.where(burst & (F.col("active_hours") > 1)).select(
+        "sending_address", "hour_start", "txn_count", "usual_rate", "active_hours"
+    )

@@ -131,6 +131,11 @@ def region_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.region_risk_trend(Inputs(spark, data_dir).txn)
 
 
+def sender_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a sending address transacts at least 5 times and 3x its usual hourly rate."""
+    return analytics.sender_burst_alerts(Inputs(spark, data_dir).txn)
+
+
 def approx_distinct_receivers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (exact) and distinct receiving addresses (within 5%) per region."""
     return sketches.distinct_receivers_by_region(Inputs(spark, data_dir).txn)
@@ -302,3 +307,13 @@ REGION_RISK_TREND_SQL = """SELECT location_region,
        avg(CASE WHEN NOT isnan(risk_score) THEN risk_score END) AS avg_risk_score
 FROM txn WHERE timestamp BETWEEN 0 AND 253402300799
 GROUP BY 1, 2"""
+
+SENDER_BURST_ALERTS_SQL = """WITH hourly AS (
+  SELECT sending_address, make_timestamp(CAST(floor(timestamp / 3600) * 3600 AS BIGINT) * 1000000) AS hour_start,
+         count(*) AS txn_count
+  FROM txn WHERE sending_address IS NOT NULL AND timestamp BETWEEN 0 AND 253402300799
+  GROUP BY 1, 2),
+usual AS (SELECT sending_address, avg(txn_count) AS usual_rate, count(*) AS active_hours FROM hourly GROUP BY 1)
+SELECT h.sending_address, h.hour_start, h.txn_count, u.usual_rate, u.active_hours
+FROM hourly AS h JOIN usual AS u ON h.sending_address = u.sending_address
+WHERE h.txn_count >= 5 AND h.txn_count >= 3.0 * u.usual_rate AND u.active_hours > 1"""
