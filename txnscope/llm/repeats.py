@@ -14,7 +14,9 @@ Around the others the match is extended both ways:
 Overlapping windows then merge into maximal repeats.  Counts are aggregated
 before they are shuffled, and joins bring one row per anchor or window to the
 occurrences, so a passage that a third of all documents share costs no more than
-any other text; occurrences are never paired with each other.
+any other text; occurrences are never paired with each other.  The repeated anchors
+and windows are rebalanced before their joins: adaptive execution splits a hot key's
+occurrences over many tasks only where neither side comes straight from an aggregate.
 
 Sequences are compared by 64-bit hashes under equal 64-bit anchors.
 """
@@ -29,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.llm.hashing import blocks, mix, sequence_hashes, sliding_min, split_words
-from txnscope.llm.tables import documents, row_key
+from txnscope.llm.tables import documents, row_key, written
 
 MIN_WORDS = 35
 ANCHOR_WORDS = 12
 
-_STRETCHES = "anchor bigint, around bigint, id_key bigint, text_key int, first int, windows int"
+_STRETCHES = "anchor bigint, around int, id_key bigint, text_key int, first int, windows int"
 _WINDOWS = "window bigint, id_key bigint, text_key int, first int"
 
 
@@ -81,7 +83,7 @@ def _stretches(min_words: int, anchor_words: int):
             begins, ends = begins[pick], ends[pick]
             owner = pa.array(row[begins])
             yield pa.RecordBatch.from_arrays(
-                [_signed(anchor[begins]), _signed(around), block.column("id_key").take(owner),
+                [_signed(anchor[begins]), pa.array((around >> np.uint64(32)).astype(np.uint32).view(np.int32)), block.column("id_key").take(owner),
                  block.column("text_key").take(owner), pa.array(first[begins].astype(np.int32)),
                  pa.array((ends - begins).astype(np.int32))],
                 ["anchor", "around", "id_key", "text_key", "first", "windows"],
@@ -168,9 +170,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         .agg(F.count(F.lit(1)).alias("n"), (F.min("around") < F.max("around")).alias("differ"))
         .where("n > 1")
         .select("anchor", "differ")
+        .hint("rebalance")
     )
     span = (F.col("first").cast("bigint") * 64 + F.col("windows")).alias("span")
-    found = (
+    found = written(
         stretches.join(shared, "anchor")
         .select("id_key", "text_key", "differ", span)
         .groupBy("id_key", "text_key")
@@ -180,9 +183,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         )
     )
     key = ["id_key", "text_key"]
+    # Both joins with the texts read the same columns, so the texts are shuffled once.
     windows = keyed.join(found.select(*key, F.when(F.size("open") > 0, F.col("open")).alias("open")), key, "left")
-    windows = windows.select("text", *key, "open").mapInArrow(_unsettled_windows(min_words, anchor_words), _WINDOWS)
-    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    windows = windows.select("doc_id", "text", *key, "open").mapInArrow(_unsettled_windows(min_words, anchor_words), _WINDOWS)
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window").hint("rebalance")
     settled = (
         windows.join(repeated, "window")
         .groupBy(*key)
