@@ -78,27 +78,25 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return centres.join(leaves, "a", "left_semi").limit(1).count() == 0
 
 
-def connected_components(txn: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """address, component (smallest address of its component), component_size.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """node, component (smallest node of its component) of every node with a link.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014,
-    "Connected Components in MapReduce and Beyond") until every component is
-    a star around its smallest node (O(log^2 n) rounds); the star centres are
-    then the component labels.
+    ``edges`` holds links (a, b), a < b.  Alternates the large-star and small-star
+    steps of Kiveris et al. (2014, "Connected Components in MapReduce and Beyond")
+    until every component is a star around its smallest node (O(log^2 n) rounds);
+    the star centres are then the component labels.
     """
-    edges = _checkpoint(undirected_edges(txn))
-    rounds = 0
+    edges = _checkpoint(edges)
     while not _is_star_forest(edges):
-        if rounds == max_rounds:
-            raise RuntimeError("connected components did not converge")
         edges = _checkpoint(_small_star(_large_star(edges)))
-        rounds += 1
-    # In the final stars b's only link is to its component's smallest node a; centres label themselves.
-    labels = edges.groupBy("b").agg(F.min("a").alias("component")).withColumnRenamed("b", "address")
-    nodes = addresses(txn)
-    labelled = nodes.join(labels, "address", "left").select(
-        "address", F.least(F.coalesce("component", "address"), F.col("address")).alias("component")
-    )
+    leaves = edges.groupBy("b").agg(F.min("a").alias("component")).withColumnRenamed("b", "node")
+    return leaves.unionByName(edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
+
+
+def connected_components(txn: DataFrame) -> DataFrame:
+    """address, component (smallest address of its component), component_size."""
+    labels = component_labels(undirected_edges(txn)).withColumnRenamed("node", "address")
+    labelled = addresses(txn).join(labels, "address", "left").select("address", F.coalesce("component", "address").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("address", "component", "component_size")
 
