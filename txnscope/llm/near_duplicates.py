@@ -5,10 +5,13 @@
    of leading zeros and a few mantissa bits.
 2. Texts with equal sets form a class; one document stands for all its copies.
 3. Bands of registers are hashed into buckets.  In the first round every member of
-   a bucket is compared with the bucket's smallest document only, which joins large
-   groups of near copies without pairing their members.  In the second round,
-   members of one bucket that are still in different groups are compared with each
-   other, so no link that the bands propose stays unchecked.
+   a bucket is compared with the bucket's most typical document only, the one with
+   the most company over all its buckets.  In a large group of near copies that is
+   the text they derive from, which joins them without pairing them.  In the second
+   round, members of one bucket that are still in different groups are compared with each
+   other, so no link that the bands propose stays unchecked.  Odd sketches (one
+   parity bit per slot of shingles) rule most of these pairs out beforehand: two sets
+   differ in at least as many shingles as their sketches differ in bits.
 4. A compared pair is dropped if its estimated similarity, corrected for chance
    collisions of the short registers, is far below the threshold.  All others are
    confirmed on their full shingle sets.
@@ -26,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.llm.hashing import blocks, mix, sequence_hashes, split_words
-from txnscope.llm.tables import documents, written
+from txnscope.llm.tables import documents, stored, written
 from txnscope.operators.graph import component_labels
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
+SLOTS = 1024
 #: Estimates err by at most this much (five standard deviations at a similarity of 0.8).
 MARGIN = 0.16
 
@@ -77,6 +81,19 @@ def sketches(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return registers
 
 
+def odd_sketches(found: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """For each non-empty set, ``SLOTS`` parity bits of its hashes per slot, as 64-bit numbers."""
+    bounds = np.append(bounds[:-1][np.diff(bounds) > 0], bounds[-1])
+    out = []
+    for row in range(0, len(bounds) - 1, 1000):
+        part = bounds[row : row + 1001]
+        slot = (mix(found[part[0] : part[-1]]) >> np.uint64(54)).astype(np.int64)
+        slot += np.repeat(np.arange(len(part) - 1) * SLOTS, np.diff(part))
+        odd = (np.bincount(slot, minlength=(len(part) - 1) * SLOTS) & 1).astype(np.uint8)
+        out += list(np.packbits(odd.reshape(-1, SLOTS), axis=1).view(np.int64))
+    return out
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard estimates from rows of registers, less the share of registers that agree by chance."""
     zeros = np.arange(64)[:, None]
@@ -99,8 +116,8 @@ def _sketch_rows(words_each: int):
             digest = [np.add.reduceat(h, starts) if len(starts) else h[:0] for h in (found, mix(found))]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").take(pa.array(filled)), pa.array(size[filled]), *(pa.array(d.view(np.int64)) for d in digest),
-                 pa.array([r.tobytes() for r in registers], pa.binary())],
-                ["id", "size", "set_a", "set_b", "registers"],
+                 pa.array([r.tobytes() for r in registers], pa.binary()), pa.array(odd_sketches(found, bounds), pa.list_(pa.int64()))],
+                ["id", "size", "set_a", "set_b", "registers", "odd"],
             )
 
     return sketch
@@ -160,16 +177,19 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     Other columns are ignored.
     """
     named = docs.where("doc_id is not null").select("doc_id", "text")
-    sets = written(named.mapInArrow(_sketch_rows(words_each), "id bigint, size bigint, set_a bigint, set_b bigint, registers binary"))
+    sets = written(named.mapInArrow(_sketch_rows(words_each), "id bigint, size bigint, set_a bigint, set_b bigint, registers binary, odd array<bigint>"))
     equal = ["set_a", "set_b", "size"]
     classes = written(sets.groupBy(*equal).agg(F.min("id").alias("head")))
     heads = sets.join(classes.withColumnRenamed("head", "id"), [*equal, "id"], "left_semi").dropDuplicates(["id"])
-    heads = written(heads.select("id", "size", "registers"))
-    texts = named.withColumnRenamed("doc_id", "id")
+    heads = written(heads.select("id", "size", "registers", "odd"))
 
     banded = heads.mapInArrow(_bands, "bucket bigint, id bigint, size bigint")
-    crowded = banded.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = written(banded.join(crowded.select("bucket", "first").hint("rebalance"), "bucket"))
+    crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
+    members = written(banded.join(crowded.hint("rebalance"), "bucket"))
+    typical = members.groupBy("id").agg(F.sum("company").alias("company"))
+    centres = members.select("bucket", "id").join(typical, "id").groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("top"))
+    centres = centres.select("bucket", (-F.col("top.col2")).alias("centre")).hint("rebalance")
+    texts = stored(named.withColumnRenamed("doc_id", "id").join(typical.select("id"), "id", "left_semi"), "near-duplicates")
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that the full shingle sets confirm."""
@@ -181,20 +201,24 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
             pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
         return written(pairs.mapInArrow(_confirmed(words_each, percent), "a bigint, b bigint").distinct())
 
-    first_links = links(members.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    stars = members.join(centres, "bucket").where("centre <> id")
+    first_links = links(stars.select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct())
     groups = written(component_labels(first_links))
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("group"))
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-    open_members = written(placed.join(mixed.hint("rebalance"), "bucket"))
-    a, b = open_members.alias("a"), open_members.alias("b")
-    alike = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
-    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & alike)
+    unsettled = written(placed.join(mixed.hint("rebalance"), "bucket"))
+    unsettled = unsettled.join(heads.select("id", "odd"), "id")
+    a, b = unsettled.alias("a"), unsettled.alias("b")
+    differ = sum(F.bit_count(F.get("a.odd", F.lit(i)).bitwiseXOR(F.get("b.odd", F.lit(i)))) for i in range(SLOTS // 64))
+    both = F.col("a.size") + F.col("b.size")
+    possible = (both - differ) * 100 >= (both + differ) * percent
+    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & possible)
     second_links = links(across.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
     labels = component_labels(first_links.unionByName(second_links))
     classes = classes.join(labels.withColumnRenamed("node", "head"), "head", "left")
     classes = classes.select(*equal, F.coalesce("component", "head").alias("component"))
-    per_row = sets.drop("registers").join(classes.hint("rebalance"), equal)
+    per_row = sets.drop("registers", "odd").join(classes.hint("rebalance"), equal)
     # Rows that repeat a doc_id with other texts still get one component.
     linked = per_row.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
     blank = docs.where("doc_id is null or text is null or not text rlike '[^ \\t-\\r]'").select(
