@@ -87,3 +87,11 @@ def test_components_on_sample_tables(spark, sf001):
     got = {r["address"]: (r["component"], r["component_size"]) for r in graph.connected_components(txn).collect()}
     expected, _ = _brute(pairs)
     assert got == expected
+
+
+def test_hops_reach_the_end_of_a_long_chain(spark):
+    from txnscope.operators.graph import hops_from
+
+    chain = [(f"w{i:02}", f"w{i + 1:02}") for i in range(12)]
+    txn = spark.createDataFrame(chain, "sending_address string, receiving_address string")
+    assert {r["address"]: r["hops"] for r in hops_from(txn, "w00").collect()} == {f"w{i:02}": i for i in range(13)}

@@ -183,15 +183,25 @@ def test_stratified_sample_is_reproducible_and_balanced(spark, sf001):
     assert not Counter(map(tuple, first.collect())) - Counter(map(tuple, txn.collect()))
 
 
-def test_sketch_path_alone_is_within_five_percent_on_large_groups(spark, sf001):
+def test_sketch_is_within_five_percent(spark, sf001):
     from txnscope.operators.sketches import distinct_estimate
 
     txn = spark.read.parquet(f"{sf001}/txn.parquet")
     exact = {r[0]: r[1] for r in txn.groupBy("location_region").agg(F.count_distinct("receiving_address")).collect()}
-    est = distinct_estimate(txn, ["location_region"], "receiving_address", exact_below=0).collect()
+    est = distinct_estimate(txn, ["location_region"], "receiving_address").collect()
     for r in est:
-        if exact[r["location_region"]] >= 500:
-            assert abs(r["estimate"] - exact[r["location_region"]]) <= 0.05 * exact[r["location_region"]]
+        assert abs(r["estimate"] - exact[r["location_region"]]) <= 0.05 * exact[r["location_region"]]
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    def rows(size):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            return sorted(map(str, reports.stratified_region_sample(spark, sf001).collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert rows("128m") == rows("100k") != []
 
 
 def test_inference_on_made_up_columns(spark, tmp_path):

@@ -56,3 +56,14 @@ def test_csv_round_trip_keeps_odd_values(spark):
     back = import_csv(spark, folder, TXN_SCHEMA)
     assert _bag(back) == _bag(df)
     assert back.where(F.col("timestamp") == 1).count() == 1
+
+
+def test_csv_export_replaces_and_sample_has_no_index(spark, sf001, tmp_path):
+    from txnscope.plans.profiling import head_sample
+    from txnscope.schema import TXN_COLUMNS
+
+    for _run in range(2):
+        rows = head_sample(spark, sf001, str(tmp_path / "sample"))
+    exported = spark.read.option("header", True).csv(str(tmp_path / "sample"))
+    assert exported.columns == TXN_COLUMNS
+    assert exported.count() == rows.count()

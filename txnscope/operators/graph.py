@@ -10,6 +10,8 @@ and skew-split joins; no step gathers a node's neighbours into one row.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,7 +115,6 @@ def pagerank(
     txn: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 500,
     rounds_per_check: int = 5,
 ) -> DataFrame:
     """address, rank: the stationary vector of the damped random walk over money flows.
@@ -157,20 +158,16 @@ def pagerank(
         )
 
     y = _checkpoint(nodes.select("address", F.lit(1.0 / n).alias("y")))
-    rounds = 0
-    total = 1.0
-    while rounds < max_iterations:
+    change, total = float("inf"), 1.0
+    while change >= tolerance:
         current = y
         for _round in range(rounds_per_check):
             current = step(current.select("address", "y"))
         current = _checkpoint(current)
-        rounds += rounds_per_check
         stats = current.agg(
             F.sum(F.abs(F.col("y") - F.col("_previous"))).alias("change"), F.sum("y").alias("total")
         ).first()
-        y, total = current.select("address", "y"), stats["total"]
-        if stats["change"] < tolerance:
-            break
+        y, change, total = current.select("address", "y"), stats["change"], stats["total"]
     return y.select("address", (F.col("y") / F.lit(total)).alias("rank"))
 
 
@@ -183,7 +180,7 @@ def busiest_receiver(txn: DataFrame) -> str | None:
     return None if top is None else top["receiving_address"]
 
 
-def hops_from(txn: DataFrame, source: str | None, max_hops: int = 10_000) -> DataFrame:
+def hops_from(txn: DataFrame, source: str | None) -> DataFrame:
     """address, hops: breadth-first distance from ``source`` over undirected transaction links."""
     spark = txn.sparkSession
     if source is None:
@@ -191,7 +188,7 @@ def hops_from(txn: DataFrame, source: str | None, max_hops: int = 10_000) -> Dat
     both = _checkpoint(_both_ways(undirected_edges(txn)))
     visited = _checkpoint(spark.createDataFrame([(source, 0)], "address string, hops int"))
     frontier = visited
-    for depth in range(1, max_hops + 1):
+    for depth in count(1):
         reached = (
             frontier.select(F.col("address").alias("u"))
             .join(both, "u")

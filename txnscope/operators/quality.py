@@ -241,6 +241,7 @@ def reconcile_files_to_lines(lines: DataFrame, landing_files: DataFrame) -> Data
         F.sum(F.octet_length("line") + 1).alias("_bytes"),
         F.min("line_no").alias("_min"),
         F.max("line_no").alias("_max"),
+        F.count_distinct("line_no").alias("_numbers"),
     )
     files = landing_files.select(F.col("file_name").alias("_f"), "size_bytes")
     joined = per_file.join(files, per_file["file_name"] == files["_f"], "full_outer")
@@ -252,7 +253,7 @@ def reconcile_files_to_lines(lines: DataFrame, landing_files: DataFrame) -> Data
         .otherwise("ok")
     )
     numbering_ok = F.when(F.col("_n").isNull(), F.lit(True)).otherwise(
-        (F.col("_min") == 1) & (F.col("_max") == F.col("_n"))
+        (F.col("_min") == 1) & (F.col("_max") == F.col("_n")) & (F.col("_numbers") == F.col("_n"))
     )
     return joined.select(
         F.coalesce(F.col("file_name"), F.col("_f")).alias("file_name"),

@@ -9,39 +9,17 @@ from txnscope.functions.predicates import is_sale
 from txnscope.operators.analytics import in_calendar_range, utc_day
 
 
-def distinct_estimate(
-    df: DataFrame,
-    group_by: list,
-    value: str,
-    rsd: float = 0.005,
-    exact_below: int = 20_000,
-) -> DataFrame:
+def distinct_estimate(df: DataFrame, group_by: list, value: str) -> DataFrame:
     """Per group: ``row_count`` (exact) and ``estimate`` of distinct non-NULL ``value``.
 
-    Large groups use a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``, merged partially on every task, so their distinct values are
-    never shuffled).  A sketch is no good on tiny groups (two of six values
-    sharing a register is already a 17% miss), so groups whose estimate is
-    below ``exact_below`` are counted exactly from their (group, value)
-    pairs.  Every group is thus within 5%: exactly for small ones, and at
-    ten standard deviations for large ones.
+    One theta sketch per group, merged partially on every task, so distinct
+    values are never shuffled.  It is exact up to 65,536 distinct values and
+    has a relative standard deviation of 0.4% beyond.  Values get a prefix
+    because the sketch skips empty strings.
     """
-    sketch = df.groupBy(*group_by).agg(
-        F.count(F.lit(1)).alias("row_count"), F.approx_count_distinct(value, rsd).alias("_hll")
-    )
-    small = sketch.where(F.col("_hll") < exact_below).select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(group_by)])
-    keys = [F.col(c).eqNullSafe(F.col(f"_s{i}")) for i, c in enumerate(group_by)]
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*group_by)
-        .agg(F.count_distinct(value).alias("_exact"))
-        .select(*[F.col(c).alias(f"_e{i}") for i, c in enumerate(group_by)], "_exact")
-    )
-    back = [F.col(c).eqNullSafe(F.col(f"_e{i}")) for i, c in enumerate(group_by)]
-    joined = sketch.join(exact, back, "left")
-    return joined.select(
-        *group_by, "row_count", F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias("estimate")
-    )
+    marked = F.concat(F.lit("v"), F.col(value).cast("string"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(marked, 16))
+    return df.groupBy(*group_by).agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(sketch, F.lit(0)).cast("double").alias("estimate"))
 
 
 def distinct_receivers_by_region(txn: DataFrame) -> DataFrame:
@@ -95,9 +73,12 @@ def heavy_receivers(txn: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli sampling).
+    """Keep each row of a table read from files with probability ``fraction`` (Bernoulli sampling).
 
-    Every stratum (e.g. every region) is then sampled at the same rate, and
-    the same seed over the same input gives the same rows.
+    Every stratum (e.g. every region) is then sampled at the same rate.  The
+    choice hangs on the row's file and place there, so the same seed and files
+    give the same rows however Spark splits the files.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    columns = df.columns
+    return df.select("*", F.pmod(place, F.lit(2**40)).alias("_place")).where(F.col("_place") < int(fraction * 2**40)).select(columns)

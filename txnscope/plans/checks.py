@@ -206,7 +206,7 @@ FROM ({TYPED_ROWS_SQL}) AS t LEFT JOIN landing_files AS lf ON t.file_name = lf.f
 GROUP BY t.file_name"""
 
 RECONCILE_FILES_TO_LINES_SQL = """WITH per_file AS (
-  SELECT file_name, count(*) AS n, sum(strlen(line) + 1) AS b, min(line_no) AS lo, max(line_no) AS hi
+  SELECT file_name, count(*) AS n, sum(strlen(line) + 1) AS b, min(line_no) AS lo, max(line_no) AS hi, count(DISTINCT line_no) AS numbers
   FROM txn_lines GROUP BY file_name)
 SELECT coalesce(p.file_name, lf.file_name) AS file_name,
        coalesce(p.n, 0) AS line_count,
@@ -215,7 +215,7 @@ SELECT coalesce(p.file_name, lf.file_name) AS file_name,
        CASE WHEN lf.file_name IS NULL THEN 'missing_file'
             WHEN CAST(coalesce(p.b, 0) AS BIGINT) <> lf.size_bytes THEN 'size_mismatch'
             ELSE 'ok' END AS status,
-       CASE WHEN p.n IS NULL THEN true ELSE p.lo = 1 AND p.hi = p.n END AS line_numbers_ok
+       CASE WHEN p.n IS NULL THEN true ELSE p.lo = 1 AND p.hi = p.n AND p.numbers = p.n END AS line_numbers_ok
 FROM per_file AS p FULL OUTER JOIN landing_files AS lf ON p.file_name = lf.file_name"""
 
 HEADER_CHECK_SQL = f"""SELECT lf.file_name,

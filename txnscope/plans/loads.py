@@ -127,8 +127,8 @@ def ingest_skipping_resent_files(spark: SparkSession, data_dir: str, warehouse:
     inputs = Inputs(spark, data_dir)
     wh = warehouse or new_warehouse(spark)
     flags = quality.resent_files(inputs.landing_files)
-    kept_files = flags.where(~F.col("is_copy")).select("file_name")
-    kept = typed_rows(inputs.lines).join(kept_files, "file_name", "left_semi")
+    copies = flags.where("is_copy").select("file_name")
+    kept = typed_rows(inputs.lines).join(copies, "file_name", "left_anti")
     wh.declare(PROCESSED)
     wh.append(processed_columns(kept), PROCESSED)
     skipped = TableSpec(

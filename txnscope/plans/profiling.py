@@ -10,7 +10,7 @@ from txnscope.plans.inputs import Inputs
 from txnscope.schema import TXN_COLUMNS, TXN_FIELDS
 from txnscope.session import work_folder
 from txnscope.sources.landed import FILE_ORDER, TYPED_ROWS_SQL, typed_rows, with_file_order
-from txnscope.sources.tables import export_csv, import_csv
+from txnscope.sources.tables import export_csv
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +69,10 @@ def head_sample_rows(inputs: Inputs, n: int = 5000) -> DataFrame:
 
 
 def export_head_sample(inputs: Inputs, folder: str, n: int = 5000) -> DataFrame:
-    """Write the head sample as CSV files with a header (no index column) into a new folder and read it back."""
+    """Write the head sample's 13 columns as CSV with a header, replacing an earlier export; returns the numbered rows."""
     sample = head_sample_rows(inputs, n)
-    export_csv(sample.coalesce(1), folder)
-    return import_csv(inputs.spark, folder, sample.schema)
+    export_csv(sample.coalesce(1).sortWithinPartitions("row_number").select(TXN_COLUMNS), folder)
+    return sample
 
 
 def head_sample(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

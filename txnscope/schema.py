@@ -6,19 +6,19 @@ from pyspark.sql import types as T
 
 # The 13 transaction columns in their fixed order, with type and description.
 TXN_FIELDS: list[tuple[str, T.DataType, str]] = [
-    ("timestamp", T.LongType(), "When the transaction happened, as integer epoch seconds."),
-    ("sending_address", T.StringType(), "The address from which the transaction was sent."),
-    ("receiving_address", T.StringType(), "The address to which the transaction was sent."),
-    ("amount", T.DoubleType(), "The amount of money involved in the transaction."),
-    ("transaction_type", T.StringType(), "The type of transaction (e.g., purchase, transfer)."),
-    ("location_region", T.StringType(), "The geographical region where the transaction originated."),
-    ("ip_prefix", T.StringType(), "The IP address prefix associated with the transaction."),
-    ("login_frequency", T.IntegerType(), "The frequency of logins by the user associated with the transaction."),
-    ("session_duration", T.IntegerType(), "The duration of the user's session in seconds."),
-    ("purchase_pattern", T.StringType(), "A pattern or category describing the user's purchase behavior."),
-    ("age_group", T.StringType(), "The age group of the user involved in the transaction."),
-    ("risk_score", T.DoubleType(), "A score indicating the risk level of the transaction."),
-    ("anomaly", T.StringType(), "A flag or description indicating whether the transaction is considered anomalous."),
+    ("timestamp", T.LongType(), "Event time in whole seconds since 1970, UTC."),
+    ("sending_address", T.StringType(), "Wallet that pays."),
+    ("receiving_address", T.StringType(), "Wallet that is paid."),
+    ("amount", T.DoubleType(), "Value moved; may be NaN or negative in dirty rows."),
+    ("transaction_type", T.StringType(), "transfer, purchase, sale, phishing or scam."),
+    ("location_region", T.StringType(), "Continent of the user, one of five."),
+    ("ip_prefix", T.StringType(), "First two octets of the user's IP address, kept as text."),
+    ("login_frequency", T.IntegerType(), "How often the user logs in."),
+    ("session_duration", T.IntegerType(), "Session length, seconds."),
+    ("purchase_pattern", T.StringType(), "Buying habit: focused, high_value or random."),
+    ("age_group", T.StringType(), "Standing of the account: new, established or veteran."),
+    ("risk_score", T.DoubleType(), "Risk from 0 (none) to 100."),
+    ("anomaly", T.StringType(), "Label: low_risk, moderate_risk or high_risk."),
 ]
 
 TXN_COLUMNS: list[str] = [name for name, _, _ in TXN_FIELDS]
@@ -72,7 +72,7 @@ QUALITY_FIELDS: list[tuple[str, T.DataType, str]] = [
 ]
 REGION_RESULT_FIELDS: list[tuple[str, T.DataType, str]] = [
     ("location_region", T.StringType(), "Location region"),
-    ("avg_risk_score", T.DoubleType(), "Average risk score per location region"),
+    ("avg_risk_score", T.DoubleType(), "Mean of the region's risk scores"),
 ]
 SALES_RESULT_FIELDS: list[tuple[str, T.DataType, str]] = [
     ("receiving_address", T.StringType(), "Receiving address"),

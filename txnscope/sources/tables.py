@@ -171,12 +171,8 @@ CSV_IMPORT_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV files with one header line each.
-
-    The folder must not exist yet: an export replaces an earlier one by
-    being written to a new folder, so no earlier files are ever deleted.
-    """
-    df.write.mode("errorifexists").options(**CSV_EXPORT_OPTIONS).csv(path)
+    """Write ``df`` as a folder of CSV files with one header line each, replacing an earlier export there."""
+    df.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).csv(path)
 
 
 def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
