@@ -71,17 +71,17 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Rows with one doc_id follow each other by text; rows without a doc_id come after all others.
     A block's rows are sorted in one task; its last row gets the top row of the next block.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("doc_id") / BLOCK_IDS).alias("block"))
+    block = F.coalesce(F.floor(F.col("doc_id") / BLOCK_IDS), F.lit(-(2**62))).alias("block")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), block)
     inside = Window.partitionBy("block").orderBy(F.desc_nulls_last("doc_id"), "text")
-    ordered = docs.select("*", F.lead("text").over(inside).alias("after"), F.row_number().over(inside).alias("place"))
-    # One id per block: a five-hundredth of the rows or less.
-    tops = docs.groupBy("block").agg(F.max("doc_id").alias("top"))
-    blocks = Window.orderBy(F.desc_nulls_last("block"))
+    ordered = docs.select("*", F.lead("text").over(inside).alias("after"))
+    tops = docs.select("*", F.row_number().over(inside).alias("place")).where("place = 1")
+    # Only the blocks' numbers, a five-hundredth of the ids or less, are put in order in one task.
+    blocks = Window.orderBy(F.desc("block"))
     everything = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tops = tops.select(F.coalesce("block", F.lit(-(2**62))).alias("of"), F.coalesce(F.lead("top").over(blocks), F.first("top").over(everything)).alias("doc_id"))
-    entry = docs.join(tops, docs["doc_id"].eqNullSafe(tops["doc_id"])).groupBy("of").agg(F.min("text").alias("entry"))
-    ordered = ordered.withColumn("of", F.coalesce("block", F.lit(-(2**62))))
-    return ordered.join(entry, "of", "left").select("doc_id", "text", F.coalesce("after", "entry").alias("next_text"))
+    follows = docs.select("block").distinct().select("block", F.coalesce(F.lead("block").over(blocks), F.first("block").over(everything)).alias("next_block"))
+    entry = tops.select(F.col("block").alias("next_block"), F.col("text").alias("entry")).join(follows, "next_block").drop("next_block")
+    return ordered.join(entry, "block").select("doc_id", "text", F.coalesce("after", "entry").alias("next_text"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
