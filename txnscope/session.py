@@ -45,6 +45,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "txnsc
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", os.environ.get("TXNSCOPE_DRIVER_MEMORY", "8g"))
     )
