@@ -46,6 +46,7 @@ CASES = [
     (checks.header_check, checks.HEADER_CHECK_SQL, False),
     (checks.flag_resent_files, checks.FLAG_RESENT_FILES_SQL, False),
     (checks.quarantine_bad_lines, checks.QUARANTINE_BAD_LINES_SQL, False),
+    (reports.receiver_sale_velocity, reports.RECEIVER_SALE_VELOCITY_SQL, False),
     (loads.ingest_landed_files, loads.INGEST_LANDED_FILES_SQL, False),
     (loads.ingest_and_report, loads.INGEST_AND_REPORT_SQL, False),
     (loads.end_to_end_run, loads.END_TO_END_RUN_SQL, True),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnscope.operators import profile, quality, reports
 from txnscope.operators.ordering import asc
-from txnscope.sources.landed import csv_dialect_rows, data_lines, lines_of_files, processed_columns, typed_rows
+from txnscope.sources.landed import csv_dialect_rows, data_lines, processed_columns, read_landed_lines, typed_rows
 
 
 @pytest.fixture()
@@ -120,13 +120,27 @@ def test_quarantine_reasons(edge_lines):
     assert reasons == {7: "bad_number", 12: "field_count", 13: "field_count"}
 
 
-def test_whole_files_split_into_numbered_lines(spark):
-    files = spark.createDataFrame(
-        [("a.csv", "h\nx,1\r\n\ny\n"), ("b.csv", ""), ("c.csv", "h")], "file_name string, value string"
-    )
-    got = sorted(tuple(r) for r in lines_of_files(files).collect())
+def test_files_split_into_numbered_lines(spark, tmp_path):
+    for name, text in [("a.csv", b"h\nx,1\r\n\ny\n"), ("b.csv", b""), ("c.csv", b"h")]:
+        (tmp_path / name).write_bytes(text)
+    lines = read_landed_lines(spark, str(tmp_path)).withColumn("file_name", F.substring_index("file_name", "/", -1))
+    got = sorted(tuple(r) for r in lines.collect())
     assert got == [("a.csv", 1, "h"), ("a.csv", 2, "x,1\r"), ("a.csv", 3, ""), ("a.csv", 4, "y"), ("c.csv", 1, "h")]
-    assert typed_rows(lines_of_files(files)).where(F.col("file_name") == "a.csv").count() == 2
+    assert typed_rows(lines).where(F.col("file_name") == "a.csv").count() == 2
+
+
+def test_large_files_are_numbered_across_blocks(spark, tmp_path):
+    for name, n in [("a.csv", 5000), ("b.csv", 3), ("c.csv", 2000)]:
+        (tmp_path / name).write_text("".join(f"{i}{'x' * (i % 40)}\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_landed_lines(spark, str(tmp_path))
+        assert lines.select(F.spark_partition_id()).distinct().count() > 3
+        assert lines.count() == 7003
+        assert lines.where(F.regexp_extract("line", "^[0-9]+", 0).cast("bigint") != F.col("line_no")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_read_delimited_from_real_files(spark, tmp_path):

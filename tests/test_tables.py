@@ -7,12 +7,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from txnscope.plans import loads
+from txnscope.plans import loads, reports
 from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.schema import TXN_SCHEMA
 from txnscope.session import work_folder
 from txnscope.sources.landed import typed_rows
-from txnscope.sources.tables import PROCESSED, export_csv, import_csv
+from txnscope.sources.tables import PROCESSED, QUALITY, REGION_RESULTS, SALES_RESULTS, export_csv, import_csv
 
 
 def _bag(df):
@@ -28,7 +28,45 @@ def test_adjacent_backfill_windows_equal_one_load(spark, sf001):
     loads.backfill_window(inputs.lines, inputs.landing_files, wh, start, middle)
     loads.backfill_window(inputs.lines, inputs.landing_files, wh, middle, end)
     loads.backfill_window(inputs.lines, inputs.landing_files, wh, start, middle)
-    assert _bag(loads.backfilled_rows(wh)) == _bag(typed_rows(inputs.lines))
+    assert _bag(wh.read(PROCESSED)) == _bag(typed_rows(inputs.lines, keep_position=False))
+
+
+def test_windows_within_one_second_stay_apart(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    wh = new_warehouse(spark)
+    start, second = dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1)
+    whole = loads.backfill_window(inputs.lines, inputs.landing_files, wh, start, second).count()
+    later = second + dt.timedelta(microseconds=5)
+    assert loads.backfill_window(inputs.lines, inputs.landing_files, wh, second, later).count() == 0
+    assert wh.read(PROCESSED).count() == whole > 0
+
+
+def test_second_runs_return_their_own_rows(spark, sf001):
+    wh = new_warehouse(spark)
+    for job, stored in [(reports.top_latest_sales, SALES_RESULTS), (reports.region_risk_ranking, REGION_RESULTS), (reports.quality_report, QUALITY)]:
+        first, second = job(spark, sf001, wh).collect(), job(spark, sf001, wh).collect()
+        assert first == second
+        assert wh.read(stored).count() == 2 * len(first)
+    wh = new_warehouse(spark)
+    first, second = (loads.end_to_end_run(spark, sf001, wh, overwrite=True).collect() for _run in range(2))
+    assert first == second and len(first) == 3
+    assert len(loads.ingest_and_report(spark, sf001, wh).collect()) == 1
+
+
+def test_raw_folder_load_appends_or_replaces(spark, tmp_path):
+    # Made-up transactions for the test.
+    row = "1700000000,0xa,0xb,5.5,sale,Europe,10.1,1,2,focused,new,30.0,low_risk"
+    for name in ("a b.csv", "ü+%41.csv"):
+        (tmp_path / name).write_text(f"header\n{row}\n\n{row}\r\n", encoding="utf-8")
+    wh = new_warehouse(spark)
+    for overwrite, copies in [(False, 1), (False, 2), (True, 1), (True, 1)]:
+        rows = loads.rebuild_from_csv_folder(spark, str(tmp_path), wh, overwrite)
+        assert sorted(tuple(r) for r in rows.select("file_name", "line_no").collect()) == sorted(
+            (name, n) for name in ("a b.csv", "ü+%41.csv") for n in (2, 4) for _copy in range(copies)
+        )
+        assert wh.read(PROCESSED).where("amount = 5.5 and anomaly = 'low_risk'").count() == 4 * copies
+    assert [tuple(r) for r in wh.read(QUALITY).collect()] == [(4, 4, 1.0, 0)]
+    assert wh.read(SALES_RESULTS).count() == 1
 
 
 def test_replace_is_a_new_version_and_keeps_old_files(spark, sf001):

@@ -2,10 +2,13 @@
 
     python -m txnscope list
     python -m txnscope run <job> <data_dir> [--out FOLDER] [--format parquet|csv] [--show N]
+                                         [--warehouse FOLDER] [--overwrite]
 
 ``<job>`` is a function name from ``txnscope.plans`` (see ``list``).  The
 result is written to ``--out`` (a new folder) or shown.  Under spark-submit
 the cluster's session settings apply; otherwise a local session is started.
+Jobs that write tables keep them in the database ``txnscope`` under ``--warehouse``;
+``--overwrite`` replaces what the tables held.
 """
 
 from __future__ import annotations
@@ -17,18 +20,19 @@ import sys
 from pyspark.sql import SparkSession
 
 from txnscope.plans import checks, graphs, loads, models, profiling, reports, scans
+from txnscope.sources.tables import Warehouse
 
 MODULES = (reports, checks, loads, scans, profiling, graphs, models)
 
 
 def jobs() -> dict:
-    """Every job function of the form (spark, data_dir) -> DataFrame, by name."""
+    """Every job function of the form (spark, input folder) -> DataFrame, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+            if list(inspect.signature(fn).parameters)[:2] in (["spark", "data_dir"], ["spark", "csv_folder"]):
                 found[name] = fn
     return found
 
@@ -43,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="new folder for the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.add_argument("--warehouse", help="folder of the tables to write to; by default a new one for each run")
+    run.add_argument("--overwrite", action="store_true", help="replace the tables' rows instead of appending")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -52,12 +58,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    takes = inspect.signature(available[args.job]).parameters
+    for option in ("warehouse", "overwrite"):
+        if getattr(args, option) and option not in takes:
+            parser.error(f"{args.job} does not take --{option}")
     spark = SparkSession.getActiveSession()
     if spark is None:
         from txnscope.session import local_session
 
         spark = local_session()
-    result = available[args.job](spark, args.data_dir)
+    options = {"overwrite": True} if args.overwrite else {}
+    if args.warehouse:
+        options["warehouse"] = Warehouse(spark, args.warehouse, database="txnscope")
+    result = available[args.job](spark, args.data_dir, **options)
     if args.out and args.format == "csv":
         from txnscope.sources.tables import export_csv
 

@@ -14,6 +14,7 @@ from txnscope.functions.predicates import is_sale
 from txnscope.operators.reports import sales
 from txnscope.operators.sequences import previous_within, running_sum_within
 from txnscope.schema import TXN_COLUMNS
+from txnscope.session import stored
 
 # Largest epoch second that is still a calendar date in year 9999.
 MAX_EPOCH_SECOND = 253_402_300_799
@@ -98,8 +99,8 @@ def risk_score_histogram(txn: DataFrame, width: int = 10) -> DataFrame:
 def amount_outliers_by_type(txn: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows whose amount lies more than ``threshold`` population standard deviations from its type's mean.
 
-    The per-type statistics are one row per type; the adaptive planner
-    broadcasts them when small and shuffles otherwise.
+    The per-type statistics are stored first: Spark then sees how small they are
+    and broadcasts them instead of shuffling all rows by type.
     """
     valid = F.col("amount").isNotNull() & ~F.isnan("amount")
     stats = (
@@ -108,11 +109,29 @@ def amount_outliers_by_type(txn: DataFrame, threshold: float = 3.0) -> DataFrame
         .agg(F.avg("amount").alias("_mean"), F.stddev_pop("amount").alias("_std"))
         .withColumnRenamed("transaction_type", "_type")
     )
-    joined = txn.where(valid).join(stats, F.col("transaction_type").eqNullSafe(F.col("_type")), "inner")
+    joined = txn.where(valid).join(stored(stats, "amounts-by-type"), F.col("transaction_type").eqNullSafe(F.col("_type")), "inner")
     z = (F.col("amount") - F.col("_mean")) / F.col("_std")
     return joined.where((F.col("_std") > 0) & (F.abs(z) > threshold)).select(*TXN_COLUMNS, z.alias("z"))
 
 
+def receiver_sale_velocity(txn: DataFrame, days: int = 7) -> DataFrame:
+    """Sales per day of each receiver over ``days`` calendar days up to each day with a sale, and over the days before those.
+
+    Days without sales count as 0.  Rows are counted per receiver and day
+    before any window, so a busy receiver costs one row per day.
+    """
+    rows = sales(txn).where(F.col("receiving_address").isNotNull() & in_calendar_range(F.col("timestamp")))
+    daily = rows.groupBy("receiving_address", utc_day(F.col("timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    by_day = Window.partitionBy("receiving_address").orderBy(F.unix_date("day"))
+    recent, before = by_day.rangeBetween(1 - days, 0), by_day.rangeBetween(1 - 2 * days, -days)
+    return daily.select(
+        "receiving_address",
+        "day",
+        (F.sum("n").over(recent) / days).alias("sales_per_day"),
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) / days).alias("previous_sales_per_day"),
+    )
+
+
 def sale_gap_per_receiver(txn: DataFrame) -> DataFrame:
     """Seconds since the same receiver's previous sale (NULL for the first; equal timestamps give 0)."""
     s = sales(txn).where(F.col("timestamp").isNotNull() & F.col("receiving_address").isNotNull())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions.predicates import is_sale
 from txnscope.schema import TXN_COLUMNS
+from txnscope.session import stored
 
 LABELS = ["low_risk", "moderate_risk", "high_risk"]
 TEXT_FEATURES = ["transaction_type", "location_region", "ip_prefix", "purchase_pattern", "age_group"]
@@ -81,7 +82,9 @@ def labelled_rows(txn: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     index = F.lit(None).cast("double")
     for i, name in reversed(list(enumerate(labels))):
         index = F.when(F.col("anomaly") == F.lit(name), F.lit(float(i))).otherwise(index)
-    return with_features(txn.where(F.col("anomaly").isin(list(labels)))).withColumn("label", index)
+    return with_features(txn.where(F.col("anomaly").isin(list(labels)))).withColumn(
+        "label", index.alias("label", metadata={"ml_attr": {"type": "nominal", "name": "label", "vals": list(labels)}})
+    )
 
 
 def fit_label_model(train: DataFrame, thresholds: Sequence[float] | None = None, seed: int = 7) -> PipelineModel:
@@ -248,7 +251,7 @@ def transaction_outliers(txn: DataFrame, top_share: float = 0.01) -> DataFrame:
     the rarity in bits (-log2 of its share of all rows) of the row's
     (type, region, purchase pattern, age group) combination.  Both parts
     come from per-group aggregates joined back; those tables have one row per
-    group and adaptive execution broadcasts them when small.  A missing
+    group and are stored first, so that Spark broadcasts them while small.  A missing
     amount adds 0.  ``is_outlier`` marks scores at or above the
     (1 - ``top_share``) quantile, itself estimated with the percentile sketch.
     """
@@ -262,7 +265,7 @@ def transaction_outliers(txn: DataFrame, top_share: float = 0.01) -> DataFrame:
     )
     spread = (
         rows.where(valid)
-        .join(med, F.col("transaction_type").eqNullSafe(F.col("_t")))
+        .join(stored(med, "type-medians"), F.col("transaction_type").eqNullSafe(F.col("_t")))
         .groupBy("_t", "_med")
         .agg(F.percentile_approx(F.abs(F.col("_la") - F.col("_med")), 0.5, 10000).alias("_mad"))
     )
@@ -271,11 +274,11 @@ def transaction_outliers(txn: DataFrame, top_share: float = 0.01) -> DataFrame:
     freq = rows.groupBy(*[F.col(c).alias(f"_c_{c}") for c in combo]).agg(
         (-F.log2(F.count(F.lit(1)) / F.lit(total))).alias("_rarity")
     )
-    joined = rows.join(spread, F.col("transaction_type").eqNullSafe(F.col("_t")), "left")
+    joined = rows.join(stored(spread, "type-spreads"), F.col("transaction_type").eqNullSafe(F.col("_t")), "left")
     cond = F.lit(True)
     for c in combo:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_c_{c}"))
-    joined = joined.join(freq, cond, "left")
+    joined = joined.join(stored(freq, "combinations"), cond, "left")
     z = F.when(valid & (F.col("_mad") > 0), F.abs(F.col("_la") - F.col("_med")) / (F.lit(1.4826) * F.col("_mad")))
     scored = joined.select(*TXN_COLUMNS, (F.coalesce(z, F.lit(0.0)) + F.coalesce(F.col("_rarity"), F.lit(0.0))).alias("outlier_score"))
     cut = scored.agg(F.percentile_approx("outlier_score", 1.0 - top_share, 10000)).first()[0]

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from txnscope.operators import quality, reports
 from txnscope.operators.ordering import sort_orders
 from txnscope.plans.inputs import Inputs, new_warehouse
-from txnscope.sources.landed import TYPED_ROWS_SQL, data_lines, processed_columns, typed_rows
+from txnscope.sources.landed import TYPED_ROWS_SQL, data_lines, processed_columns, read_landed_lines, typed_rows
 from txnscope.sources.tables import (
+    LOADED,
+    LOADED_WINDOWS,
     PROCESSED,
     QUALITY,
     RAW,
+    RAW_TEXT,
     REGION_RESULTS,
     SALES_RESULTS,
     TableSpec,
@@ -28,7 +31,7 @@ from txnscope.sources.tables import (
     export_csv,
     import_csv,
 )
-from txnscope.schema import LOADED_SCHEMA, TXN_SCHEMA
+from txnscope.schema import TXN_SCHEMA
 from txnscope.session import work_folder
 
 
@@ -43,15 +46,15 @@ def declare_raw(warehouse: Warehouse, lines_location: str) -> str:
     return warehouse.declare(RAW, location=lines_location)
 
 
-def ingest_landed_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append every data row of the landed files, typed, to the processed table; return the table."""
+def ingest_landed_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, overwrite: bool = False) -> DataFrame:
+    """Load every data row of the landed files, typed, into the processed table; return the table."""
     wh = warehouse or new_warehouse(spark)
-    load_processed(Inputs(spark, data_dir).lines, wh)
+    load_processed(Inputs(spark, data_dir).lines, wh, overwrite)
     return wh.read(PROCESSED)
 
 
 def run_ingest_and_report(lines_location: str, lines: DataFrame, warehouse: Warehouse, overwrite: bool = False) -> DataFrame:
-    """Declare raw, processed and quality tables; load; then append the quality row.
+    """Declare raw, processed and quality tables; load; then append the quality row and return it.
 
     The report is computed only after the load's write has finished, from the
     raw table and the processed table as stored.
@@ -61,36 +64,55 @@ def run_ingest_and_report(lines_location: str, lines: DataFrame, warehouse: Ware
     load_processed(lines, warehouse, overwrite)
     raw = warehouse.spark.table(raw_name)
     report = quality.quality_report(data_lines(raw), warehouse.read(PROCESSED))
-    warehouse.append(report, QUALITY)
-    return warehouse.read(QUALITY)
+    return warehouse.record(report, QUALITY)
 
 
-def ingest_and_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The ingest run: load every landed file into an empty processed table, then report on it."""
+def ingest_and_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, overwrite: bool = False) -> DataFrame:
+    """The ingest run: load every landed file into the processed table, then report on the table."""
     inputs = Inputs(spark, data_dir)
     wh = warehouse or new_warehouse(spark)
-    return run_ingest_and_report(inputs.path("txn_lines"), inputs.lines, wh)
+    return run_ingest_and_report(inputs.path("txn_lines"), inputs.lines, wh, overwrite)
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def end_to_end_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, overwrite: bool = False) -> DataFrame:
     """Landed files to all outputs: load, quality report, region ranking and top latest sales.
 
-    Returns the top latest sales as stored, in ranking order.
+    Returns this run's top latest sales, in ranking order.
     """
     inputs = Inputs(spark, data_dir)
     wh = warehouse or new_warehouse(spark)
-    run_ingest_and_report(inputs.path("txn_lines"), inputs.lines, wh)
-    refresh_results(wh)
-    return wh.read(SALES_RESULTS).orderBy(*sort_orders(reports.BY_AMOUNT))
+    run_ingest_and_report(inputs.path("txn_lines"), inputs.lines, wh, overwrite)
+    return refresh_results(wh, overwrite)
 
 
-def refresh_results(warehouse: Warehouse, overwrite: bool = False, k: int = 3) -> None:
-    """Compute the region ranking and top latest sales over the stored processed table and write both."""
+def refresh_results(warehouse: Warehouse, overwrite: bool = False, k: int = 3) -> DataFrame:
+    """Write the region ranking and the top latest sales of the stored processed table; return the latter, in order."""
     warehouse.declare(REGION_RESULTS)
     warehouse.declare(SALES_RESULTS)
     processed = warehouse.read(PROCESSED)
     warehouse.write(reports.region_risk(processed), REGION_RESULTS, overwrite)
-    warehouse.write(reports.top_latest_sales(processed, k), SALES_RESULTS, overwrite)
+    return warehouse.record(reports.top_latest_sales(processed, k), SALES_RESULTS, overwrite).orderBy(*sort_orders(reports.BY_AMOUNT))
+
+
+def rebuild_from_csv_folder(spark: SparkSession, csv_folder: str, warehouse: Warehouse | None = None, overwrite: bool = False) -> DataFrame:
+    """Load a folder of raw CSV files, then write the quality report, region ranking and top latest sales.
+
+    Appends to all tables by default; with ``overwrite`` each of them is
+    replaced.  Returns the loaded table: the processed rows with their file's
+    name and line number.  The processed table is a view of it.
+    """
+    wh = warehouse or new_warehouse(spark)
+    wh.declare(RAW_TEXT, location=csv_folder, fmt="text")
+    for spec in (LOADED, QUALITY):
+        wh.declare(spec)
+    wh.declare_view(PROCESSED, LOADED)
+    # Spark gives paths in URL encoding, but leaves "+" as it is.
+    name = F.url_decode(F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B")))
+    lines = read_landed_lines(spark, csv_folder).withColumn("file_name", name)
+    wh.write(typed_rows(lines), LOADED, overwrite)
+    wh.write(quality.quality_report(data_lines(lines), wh.read(PROCESSED)), QUALITY, overwrite)
+    refresh_results(wh, overwrite)
+    return wh.read(LOADED)
 
 
 def append_twice(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -152,12 +174,6 @@ def files_in_window(landing_files: DataFrame, start: dt.datetime, end: dt.dateti
     return landing_files.where((F.col("arrived_at") >= low) & (F.col("arrived_at") < high))
 
 
-def window_table(start: dt.datetime, end: dt.datetime) -> TableSpec:
-    """The table holding the rows loaded for one arrival window."""
-    name = f"backfill_{start:%Y%m%dT%H%M%S}_{end:%Y%m%dT%H%M%S}"
-    return TableSpec(name, LOADED_SCHEMA, f"Landed files that arrived from {start.isoformat()} to {end.isoformat()}")
-
-
 def backfill_window(
     lines: DataFrame,
     landing_files: DataFrame,
@@ -165,35 +181,19 @@ def backfill_window(
     start: dt.datetime,
     end: dt.datetime,
 ) -> DataFrame:
-    """(Re)load the files that arrived in [start, end) into that window's own table.
+    """(Re)load the files that arrived in [start, end) into the processed table; return their rows.
 
-    Each window has one table; a rerun replaces it atomically (new version
-    folder, then the table is repointed), so reruns never append twice and
-    disjoint windows never touch each other.  ``backfilled_rows`` reads all
-    windows together.
+    Rows are stored by window, with their source; the processed table is a
+    view of all windows.  A rerun replaces its own window's rows atomically,
+    so reruns never append twice and other windows stay as they are.
     """
     selected = files_in_window(landing_files, start, end).select("file_name")
     rows = typed_rows(lines).join(selected, "file_name", "left_semi")
-    spec = window_table(start, end)
-    warehouse.declare(spec)
-    warehouse.replace(rows, spec)
-    return warehouse.read(spec)
-
-
-def backfilled_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows of every loaded window of ``warehouse``, each window once."""
-    spark = warehouse.spark
-    names = [
-        r["tableName"]
-        for r in spark.sql(f"SHOW TABLES IN `{warehouse.database}` LIKE 'backfill_*'").collect()
-    ]
-    frames = [spark.table(f"`{warehouse.database}`.`{n}`") for n in sorted(names)]
-    if not frames:
-        return spark.createDataFrame([], LOADED_SCHEMA)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    window = f"{_utc(start).astimezone(dt.timezone.utc).isoformat()}/{_utc(end).astimezone(dt.timezone.utc).isoformat()}"
+    warehouse.declare(LOADED_WINDOWS)
+    warehouse.declare_view(PROCESSED, LOADED_WINDOWS)
+    warehouse.replace_partition(rows, LOADED_WINDOWS, window)
+    return warehouse.read(LOADED_WINDOWS).where(F.col("arrival_window") == window).drop("arrival_window")
 
 
 def backfill_arrival_window(

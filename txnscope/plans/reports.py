@@ -15,16 +15,14 @@ def top_latest_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Append the top ``k`` latest sales to the sales results table and return them in order."""
     wh = warehouse or new_warehouse(spark)
     wh.declare(SALES_RESULTS)
-    wh.append(reports.top_latest_sales(Inputs(spark, data_dir).txn, k), SALES_RESULTS)
-    return wh.read(SALES_RESULTS).orderBy(*sort_orders(reports.BY_AMOUNT))
+    return wh.record(reports.top_latest_sales(Inputs(spark, data_dir).txn, k), SALES_RESULTS).orderBy(*sort_orders(reports.BY_AMOUNT))
 
 
 def region_risk_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the region ranking to the region results table and return it, highest mean first."""
     wh = warehouse or new_warehouse(spark)
     wh.declare(REGION_RESULTS)
-    wh.append(reports.region_risk(Inputs(spark, data_dir).txn), REGION_RESULTS)
-    return wh.read(REGION_RESULTS).orderBy(*sort_orders(reports.BY_RISK))
+    return wh.record(reports.region_risk(Inputs(spark, data_dir).txn), REGION_RESULTS).orderBy(*sort_orders(reports.BY_RISK))
 
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -32,8 +30,12 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     inputs = Inputs(spark, data_dir)
     wh = warehouse or new_warehouse(spark)
     wh.declare(QUALITY)
-    wh.append(quality.quality_report(data_lines(inputs.lines), inputs.txn), QUALITY)
-    return wh.read(QUALITY)
+    return wh.record(quality.quality_report(data_lines(inputs.lines), inputs.txn), QUALITY)
+
+
+def receiver_sale_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receiver's sales per day over the last seven days and the seven before, to spot jumps in demand."""
+    return analytics.receiver_sale_velocity(Inputs(spark, data_dir).txn)
 
 
 def latest_sale_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,3 +319,14 @@ usual AS (SELECT sending_address, avg(txn_count) AS usual_rate, count(*) AS acti
 SELECT h.sending_address, h.hour_start, h.txn_count, u.usual_rate, u.active_hours
 FROM hourly AS h JOIN usual AS u ON h.sending_address = u.sending_address
 WHERE h.txn_count >= 5 AND h.txn_count >= 3.0 * u.usual_rate AND u.active_hours > 1"""
+
+RECEIVER_SALE_VELOCITY_SQL = """WITH daily AS (
+  SELECT receiving_address, timestamp // 86400 AS day_no, count(*) AS sales FROM txn
+  WHERE transaction_type = 'sale' AND receiving_address IS NOT NULL AND timestamp BETWEEN 0 AND 253402300799
+  GROUP BY ALL)
+SELECT receiving_address, DATE '1970-01-01' + CAST(day_no AS INTEGER) AS day,
+       CAST(sum(sales) OVER (PARTITION BY receiving_address ORDER BY day_no
+                             RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE) / 7 AS sales_per_day,
+       CAST(coalesce(sum(sales) OVER (PARTITION BY receiving_address ORDER BY day_no
+                                      RANGE BETWEEN 13 PRECEDING AND 7 PRECEDING), 0) AS DOUBLE) / 7 AS previous_sales_per_day
+FROM daily"""

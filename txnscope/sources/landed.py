@@ -14,13 +14,14 @@ Rules shared by every reader:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscope.operators.ordering import asc
 from txnscope.functions.parse import NULL_MARKER, drop_final_cr, field_at, parse_as, split_fields
 from txnscope.schema import TXN_FIELDS, TXN_SCHEMA
+from txnscope.session import stored
 
 # Options of Spark's CSV parser for the quoted-CSV dialect: a doubled quote
 # inside a quoted field stands for one quote, \N and empty unquoted fields are NULL.
@@ -112,31 +113,25 @@ FILE_ORDER = [asc("arrived_at"), asc("file_name"), asc("line_no")]
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of landed text files into lines with file name and line number.
+    """Read a folder of landed text files into lines with file name (its full path) and line number.
 
-    Each file is read whole (``wholetext``) and split on ``\\n``, which keeps
-    exact line numbers, blank lines and carriage returns.  A file is the unit
-    of work, so one file must fit in a task's memory; the folder may hold any
-    number of files.  Zero-length files have no lines (Spark skips them).
+    Only newlines end a line; blank lines and carriage returns are kept.
+    Large files are read in blocks by many tasks.  Spark numbers the lines of a
+    task in reading order, so a first pass counts the lines of every block, and
+    a line's number is its place in its block after the lines of earlier blocks.
     """
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    return lines_of_files(files)
-
-
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Explode ``(file_name, value)`` whole-file rows into numbered lines.
-
-    The text after the final newline is a line only when it is not empty.
-    """
-    parts = F.split(F.col("value"), "\n", -1)
-    trimmed = F.when(
-        F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    ).otherwise(parts)
-    return files.select("file_name", F.posexplode(trimmed).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    # One short row per block.  Stored, so that Spark knows their size and broadcasts them while they are few.
+    return lines.join(stored(blocks, "line-counts"), ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
     )
 
 

@@ -22,11 +22,13 @@ from pyspark.sql import types as T
 
 from txnscope.schema import (
     LINES_SCHEMA,
+    LOADED_SCHEMA,
     QUALITY_SCHEMA,
     REGION_RESULT_SCHEMA,
     SALES_RESULT_SCHEMA,
     TXN_SCHEMA,
 )
+from txnscope.session import shared_root
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class TableSpec:
     schema: T.StructType
     comment: str
     properties: dict = field(default_factory=dict)
+    partition: str | None = None
 
 
 RAW = TableSpec(
@@ -43,12 +46,25 @@ RAW = TableSpec(
     "Landed transaction files, one row per text line; data rows follow each file's header line.",
     {"classification": "lines", "header.lines": "1"},
 )
+#: The raw table where the landed files themselves are registered: one row per text line.
+RAW_TEXT = TableSpec(
+    "fraud_credit",
+    T.StructType([T.StructField("line", T.StringType())]),
+    "Landed transaction files as they are; each file starts with a header line",
+)
 PROCESSED = TableSpec(
     "processed_fraud_credit",
     TXN_SCHEMA,
     "Typed transactions: one row per data row of the landed files, in the fixed 13-column layout.",
     {"classification": "parquet"},
 )
+LOADED = TableSpec("loaded_fraud_credit", LOADED_SCHEMA, "Typed transactions with the landed file and line each came from")
+LOADED_WINDOWS = TableSpec(
+    "loaded_fraud_credit_windows",
+    T.StructType([*LOADED_SCHEMA.fields, T.StructField("arrival_window", T.StringType())]),
+    "Typed transactions with their source, one partition per loaded window of arrival times",
+    partition="arrival_window",
+)
 QUALITY = TableSpec("data_quality_table", QUALITY_SCHEMA, "Data quality report, one row per load", {})
 REGION_RESULTS = TableSpec("results1", REGION_RESULT_SCHEMA, "Regions ranked by mean risk score", {})
 SALES_RESULTS = TableSpec("results2", SALES_RESULT_SCHEMA, "Largest amounts among each receiver's latest sale", {})
@@ -117,8 +133,9 @@ class Warehouse:
         props = ""
         if spec.properties:
             props = " TBLPROPERTIES (" + ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in spec.properties.items()) + ")"
+        parts = f"PARTITIONED BY (`{spec.partition}`) " if spec.partition else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({_ddl_columns(spec.schema)}) USING {fmt} "
+            f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({_ddl_columns(spec.schema)}) USING {fmt} {parts}"
             f"COMMENT {_quote(spec.comment)} LOCATION {_quote(where)}{props}"
         )
         return self.name(spec)
@@ -144,6 +161,33 @@ class Warehouse:
         else:
             self.append(df, spec)
 
+    def record(self, report: DataFrame, spec: TableSpec, overwrite: bool = False) -> DataFrame:
+        """Write a report to its table and return just these rows, not those of earlier runs.
+
+        The report is computed once and kept in the shared checkpoint folder.
+        """
+        shared_root(self.spark)
+        rows = conform(report, spec.schema).checkpoint()
+        self.write(rows, spec, overwrite)
+        return rows
+
+    def replace_partition(self, df: DataFrame, spec: TableSpec, value: str) -> None:
+        """Replace the rows of one partition atomically: write them to a new folder, then repoint the partition."""
+        version = f"{self.root}/{spec.name}/v-{uuid.uuid4().hex}"
+        stored = T.StructType([f for f in spec.schema.fields if f.name != spec.partition])
+        conform(df, stored).write.mode("errorifexists").parquet(version)
+        part = f"PARTITION (`{spec.partition}` = {_quote(value)})"
+        self.spark.sql(f"ALTER TABLE {self.name(spec)} ADD IF NOT EXISTS {part} LOCATION {_quote(version)}")
+        self.spark.sql(f"ALTER TABLE {self.name(spec)} {part} SET LOCATION {_quote(version)}")
+        self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+
+    def declare_view(self, view: TableSpec, source: TableSpec) -> None:
+        """Show the view's columns of a declared table under the view's name."""
+        columns = ", ".join(f"`{f.name}`" for f in view.schema.fields)
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.name(view)} COMMENT {_quote(view.comment)} AS SELECT {columns} FROM {self.name(source)}"
+        )
+
 
 # Settings that make a CSV export read back to the same rows: a header line,
 # quotes doubled inside quoted fields, blanks kept, and quoted line breaks

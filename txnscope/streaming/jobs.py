@@ -137,7 +137,7 @@ def file_arrivals(spark: SparkSession, records_folder: str, work: str, files_per
 
 def refresh_results(
     spark: SparkSession,
-    base: DataFrame,
+    txn_folder: str,
     records_folder: str,
     work: str,
     warehouse: Warehouse,
@@ -146,19 +146,19 @@ def refresh_results(
 ) -> DataFrame:
     """Keep both result tables equal to the reports over the whole processed table.
 
-    The processed table is ``base`` (written once to its own folder) plus the
-    rows the streaming load appends to its sink.  Two more queries stream
+    The processed table is what lies in ``txn_folder`` plus the rows the
+    streaming load appends to its sink.  Two more queries stream
     both folders and keep the region means and every receiver's latest sale
     as state; after each of their batches the result tables are replaced
-    (never appended).  No batch rescans earlier rows.
+    (never appended).  No batch rescans earlier rows, and a later call with
+    the same ``work`` folder takes up only new files.
     """
-    base.select(*[f.name for f in TXN_SCHEMA.fields]).write.mode("errorifexists").parquet(f"{work}/processed_base")
     records = read_records_stream(spark, records_folder, files_per_trigger)
     run_until_done(ingest.start_ingest(records, f"{work}/processed_stream", f"{work}/checkpoints/ingest"))
 
     def processed_stream() -> DataFrame:
         loaded = read_txn_stream(spark, f"{work}/processed_stream")
-        return read_txn_stream(spark, f"{work}/processed_base").unionByName(loaded)
+        return read_txn_stream(spark, txn_folder).unionByName(loaded)
 
     warehouse.declare(REGION_RESULTS)
     warehouse.declare(SALES_RESULTS)

@@ -78,11 +78,12 @@ def read_records_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return reader.parquet(folder)
 
 
-def records_from_lines(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
+def records_from_lines(lines: DataFrame, landing_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Batch records from an extracted lines table and its landing log.
 
     Each file's lines are gathered into its record (a file is bounded, so a
-    record is too); files without lines get an empty array.
+    record is too); files without lines get an empty array.  ``keep`` names
+    further columns of the log to carry along.
     """
     per_file = lines.groupBy("file_name").agg(
         F.array_sort(F.collect_list(F.struct(F.col("line_no").cast("bigint").alias("line_no"), "line"))).alias("lines")
@@ -95,6 +96,7 @@ def records_from_lines(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
         "size_bytes",
         "etag",
         F.coalesce(F.col("lines"), empty).alias("lines"),
+        *keep,
     )
 
 
