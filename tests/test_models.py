@@ -40,3 +40,12 @@ def test_outlier_scores_cover_every_row(spark, sf001):
     flagged = scored.where("is_outlier").count()
     assert 0 < flagged <= 0.03 * total
     assert scored.where(F.col("outlier_score").isNull()).count() == 0
+
+
+def test_a_label_without_rows_is_reported_with_zeros(spark, sf001, tmp_path):
+    txn = spark.read.parquet(f"{sf001}/txn.parquet").where("anomaly <> 'high_risk' and timestamp % 10 = 0")
+    txn.write.parquet(str(tmp_path / "txn.parquet"))
+    report = {r["label"]: r for r in models.anomaly_classifier(spark, str(tmp_path)).collect()}
+    assert set(report) == set(learn.LABELS)
+    assert tuple(report["high_risk"])[1:] == (0, 0.0, 0.0)
+    assert sum(r["support"] for r in report.values()) > 0

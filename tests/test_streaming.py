@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from txnscope.plans.inputs import new_warehouse
+from txnscope.operators.reports import top_latest_sales
+from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.session import work_folder
+from txnscope.sources.landed import typed_rows
 from txnscope.streaming import ingest, jobs
-from txnscope.streaming.records import RECORD_SCHEMA, read_landed_files, read_records_stream
+from txnscope.streaming.records import RECORD_SCHEMA, read_landed_files, read_records_stream, record_lines, records_from_lines
 
 HEADER = "timestamp,sending_address,receiving_address,amount,transaction_type,location_region,ip_prefix,login_frequency,session_duration,purchase_pattern,age_group,risk_score,anomaly"
 
@@ -156,3 +158,17 @@ def test_bounded_dedupe_drops_copies_within_the_horizon(spark):
     out = spark.read.parquet(f"{work}/out")
     assert out.where(F.col("receiving_address") == "A").count() == 1
     assert out.where(F.col("receiving_address") == "B").count() == 2
+
+
+def test_results_are_refreshed_after_every_load(spark, sf001, tmp_path):
+    inputs, warehouse = Inputs(spark, sf001), new_warehouse(spark)
+    txn, landing, work = (str(tmp_path / name) for name in ("txn", "landing", "work"))
+    inputs.txn.write.parquet(txn)
+    records = records_from_lines(inputs.lines, inputs.landing_files)
+    half = F.abs(F.hash("file_name")) % 2
+    for load in range(2):
+        records.where(half == load).write.mode("append").parquet(landing)
+        got = jobs.refresh_results(spark, txn, landing, work, warehouse).collect()
+        loaded = typed_rows(record_lines(records.where(half <= load)), keep_position=False)
+        expected = top_latest_sales(inputs.txn.unionByName(loaded), 3).collect()
+        assert [tuple(r) for r in got] == [tuple(r) for r in expected]
