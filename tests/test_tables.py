@@ -12,7 +12,7 @@ from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.schema import TXN_SCHEMA
 from txnscope.session import work_folder
 from txnscope.sources.landed import typed_rows
-from txnscope.sources.tables import PROCESSED, QUALITY, REGION_RESULTS, SALES_RESULTS, export_csv, import_csv
+from txnscope.sources.tables import PROCESSED, QUALITY, RAW_TEXT, REGION_RESULTS, SALES_RESULTS, export_csv, import_csv
 
 
 def _bag(df):
@@ -56,16 +56,18 @@ def test_second_runs_return_their_own_rows(spark, sf001):
 def test_raw_folder_load_appends_or_replaces(spark, tmp_path):
     # Made-up transactions for the test.
     row = "1700000000,0xa,0xb,5.5,sale,Europe,10.1,1,2,focused,new,30.0,low_risk"
-    for name in ("a b.csv", "ü+%41.csv"):
+    (tmp_path / "2024").mkdir()
+    for name in ("2024/a b.csv", "ü+%41.csv"):
         (tmp_path / name).write_text(f"header\n{row}\n\n{row}\r\n", encoding="utf-8")
     wh = new_warehouse(spark)
     for overwrite, copies in [(False, 1), (False, 2), (True, 1), (True, 1)]:
         rows = loads.rebuild_from_csv_folder(spark, str(tmp_path), wh, overwrite)
         assert sorted(tuple(r) for r in rows.select("file_name", "line_no").collect()) == sorted(
-            (name, n) for name in ("a b.csv", "ü+%41.csv") for n in (2, 4) for _copy in range(copies)
+            (name, n) for name in ("2024/a b.csv", "ü+%41.csv") for n in (2, 4) for _copy in range(copies)
         )
         assert wh.read(PROCESSED).where("amount = 5.5 and anomaly = 'low_risk'").count() == 4 * copies
     assert [tuple(r) for r in wh.read(QUALITY).collect()] == [(4, 4, 1.0, 0)]
+    assert wh.read(RAW_TEXT).count() == 8
     assert wh.read(SALES_RESULTS).count() == 1
 
 

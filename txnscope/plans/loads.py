@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnscope.operators import quality, reports
 from txnscope.operators.ordering import sort_orders
 from txnscope.plans.inputs import Inputs, new_warehouse
-from txnscope.sources.landed import TYPED_ROWS_SQL, data_lines, processed_columns, read_landed_lines, typed_rows
+from txnscope.sources.landed import TYPED_ROWS_SQL, data_lines, name_within, processed_columns, read_landed_lines, typed_rows
 from txnscope.sources.tables import (
     LOADED,
     LOADED_WINDOWS,
@@ -99,16 +99,14 @@ def rebuild_from_csv_folder(spark: SparkSession, csv_folder: str, warehouse: War
 
     Appends to all tables by default; with ``overwrite`` each of them is
     replaced.  Returns the loaded table: the processed rows with their file's
-    name and line number.  The processed table is a view of it.
+    path below the folder and line number.  The processed table is a view of it.
     """
     wh = warehouse or new_warehouse(spark)
     wh.declare(RAW_TEXT, location=csv_folder, fmt="text")
     for spec in (LOADED, QUALITY):
         wh.declare(spec)
     wh.declare_view(PROCESSED, LOADED)
-    # Spark gives paths in URL encoding, but leaves "+" as it is.
-    name = F.url_decode(F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B")))
-    lines = read_landed_lines(spark, csv_folder).withColumn("file_name", name)
+    lines = read_landed_lines(spark, csv_folder).withColumn("file_name", name_within(spark, csv_folder))
     wh.write(typed_rows(lines), LOADED, overwrite)
     wh.write(quality.quality_report(data_lines(lines), wh.read(PROCESSED)), QUALITY, overwrite)
     refresh_results(wh, overwrite)

@@ -115,12 +115,12 @@ FILE_ORDER = [asc("arrived_at"), asc("file_name"), asc("line_no")]
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of landed text files into lines with file name (its full path) and line number.
 
-    Only newlines end a line; blank lines and carriage returns are kept.
+    Folders below ``path`` are read as well.  Only newlines end a line; blank lines and carriage returns are kept.
     Large files are read in blocks by many tasks.  Spark numbers the lines of a
     task in reading order, so a first pass counts the lines of every block, and
     a line's number is its place in its block after the lines of earlier blocks.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -179,6 +179,15 @@ TYPED_ROWS_SQL = f"""SELECT file_name, line_no,
 FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM ({DATA_ROWS_SQL}) AS data_rows) AS split_rows"""
 
 
+def name_within(spark: SparkSession, folder: str) -> Column:
+    """The path below ``folder`` of a line's file, from the full path in ``file_name``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/")
+    # Spark gives paths in URL encoding, but leaves "+" as it is.
+    below_host = F.regexp_replace("file_name", "^[A-Za-z0-9+.-]+:(//[^/]*)?", "")
+    return F.substr(F.url_decode(F.replace(below_host, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
+
+
 def read_delimited(spark: SparkSession, path: str, dialect: str = "plain") -> DataFrame:
     """Typed data rows of the landed files in ``path``, with file name and line number.
 

@@ -38,6 +38,7 @@ class TableSpec:
     comment: str
     properties: dict = field(default_factory=dict)
     partition: str | None = None
+    options: dict = field(default_factory=dict)
 
 
 RAW = TableSpec(
@@ -51,6 +52,7 @@ RAW_TEXT = TableSpec(
     "fraud_credit",
     T.StructType([T.StructField("line", T.StringType())]),
     "Landed transaction files as they are; each file starts with a header line",
+    options={"recursiveFileLookup": "true", "lineSep": "\n"},
 )
 PROCESSED = TableSpec(
     "processed_fraud_credit",
@@ -133,9 +135,12 @@ class Warehouse:
         props = ""
         if spec.properties:
             props = " TBLPROPERTIES (" + ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in spec.properties.items()) + ")"
+        options = ""
+        if spec.options:
+            options = "OPTIONS (" + ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in spec.options.items()) + ") "
         parts = f"PARTITIONED BY (`{spec.partition}`) " if spec.partition else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({_ddl_columns(spec.schema)}) USING {fmt} {parts}"
+            f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({_ddl_columns(spec.schema)}) USING {fmt} {options}{parts}"
             f"COMMENT {_quote(spec.comment)} LOCATION {_quote(where)}{props}"
         )
         return self.name(spec)

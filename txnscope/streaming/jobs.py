@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators.ordering import sort_orders
 from txnscope.operators.reports import BY_AMOUNT, BY_RISK
-from txnscope.schema import TXN_SCHEMA
+from txnscope.schema import TXN_COLUMNS, TXN_SCHEMA
 from txnscope.sources.tables import REGION_RESULTS, SALES_RESULTS, TableSpec, Warehouse
 from txnscope.streaming import arrivals, ingest, reports
 from txnscope.streaming.checkpoints import resumable_checkpoint
@@ -24,7 +24,7 @@ def read_txn_stream(spark: SparkSession, folder: str, files_per_trigger: int | N
     reader = spark.readStream.schema(TXN_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*TXN_COLUMNS)
 
 
 def _snapshot_table(name: str, frame: DataFrame, comment: str) -> TableSpec:
