@@ -71,3 +71,9 @@ def test_results_do_not_depend_on_partitioning(txn):
     assert Counter(map(tuple, reports.latest_sale_per_receiver(shuffled).collect())) == Counter(
         map(tuple, reports.latest_sale_per_receiver(txn).collect())
     )
+
+
+def test_outliers_meet_their_statistics_without_a_shuffle(txn):
+    text = _plan(analytics.amount_outliers_by_type(txn))
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning" not in text
