@@ -47,6 +47,11 @@ CASES = [
     (checks.flag_resent_files, checks.FLAG_RESENT_FILES_SQL, False),
     (checks.quarantine_bad_lines, checks.QUARANTINE_BAD_LINES_SQL, False),
     (reports.receiver_sale_velocity, reports.RECEIVER_SALE_VELOCITY_SQL, False),
+    (reports.high_risk_attribute_combinations, reports.HIGH_RISK_ATTRIBUTE_COMBINATIONS_SQL, False),
+    (checks.repair_processed_values, checks.REPAIR_PROCESSED_VALUES_SQL, False),
+    (checks.trace_repeats_to_source, checks.TRACE_REPEATS_TO_SOURCE_SQL, False),
+    (graphs.illicit_fund_tracing, graphs.ILLICIT_FUND_TRACING_SQL, False),
+    (loads.results_history_by_load_month, loads.RESULTS_HISTORY_BY_LOAD_MONTH_SQL, False),
     (loads.ingest_landed_files, loads.INGEST_LANDED_FILES_SQL, False),
     (loads.ingest_and_report, loads.INGEST_AND_REPORT_SQL, False),
     (loads.end_to_end_run, loads.END_TO_END_RUN_SQL, True),

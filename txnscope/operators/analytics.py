@@ -246,3 +246,24 @@ def sender_burst_alerts(txn: DataFrame, min_count: int = 5, factor: float = 3.0)
     return joined.where(burst & (F.col("active_hours") > 1)).select(
         "sending_address", "hour_start", "txn_count", "usual_rate", "active_hours"
     )
+
+
+RISK_ATTRIBUTES = ("transaction_type", "location_region", "ip_prefix", "purchase_pattern", "age_group")
+
+
+def high_risk_combinations(txn: DataFrame) -> DataFrame:
+    """Rows, share of high-risk labels and lift over the overall share for every combination of one to five attribute values.
+
+    NULL marks an attribute that a combination leaves free.  Rows are counted per
+    full combination first, so only these counts are multiplied by the cube.
+    """
+    labelled = txn.where(F.col("anomaly").isin("low_risk", "moderate_risk", "high_risk"))
+    counts = labelled.groupBy(*RISK_ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("anomaly") == "high_risk").alias("high"))
+    overall = counts.agg((F.sum("high") / F.sum("n")).alias("share")).scalar()
+    free = [F.grouping(c).alias(f"_free_{c}") for c in RISK_ATTRIBUTES]
+    cube = counts.cube(*RISK_ATTRIBUTES).agg(F.sum("n").alias("row_count"), F.sum("high").alias("high"), *free)
+    for c in RISK_ATTRIBUTES:
+        cube = cube.where((F.col(f"_free_{c}") == 1) | F.col(c).isNotNull())
+    share = F.col("high") / F.col("row_count")
+    fixed = cube.where(sum(F.col(f"_free_{c}").cast("int") for c in RISK_ATTRIBUTES) < len(RISK_ATTRIBUTES))
+    return fixed.select(*RISK_ATTRIBUTES, "row_count", share.alias("high_risk_share"), F.try_divide(share, overall).alias("lift"))

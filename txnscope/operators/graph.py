@@ -10,6 +10,7 @@ and skew-split joins; no step gathers a node's neighbours into one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -201,3 +202,26 @@ def hops_from(txn: DataFrame, source: str | None) -> DataFrame:
             break
         visited = _checkpoint(visited.unionByName(frontier))
     return visited
+
+
+def tainted_wallets(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam")) -> DataFrame:
+    """address, first_tainted_at, direct: every wallet that illicit money may have reached, and when at the earliest.
+
+    An illicit row taints its receiver at its timestamp; a tainted wallet taints
+    the receivers of its strictly later rows.  Each round follows only wallets
+    whose earliest time has just become earlier, until there are none.
+    """
+    rows = txn.where("timestamp is not null and sending_address is not null and receiving_address is not null")
+    rows = rows.select("sending_address", F.col("receiving_address").alias("address"), "timestamp", F.coalesce(F.col("transaction_type").isin(*illicit_types), F.lit(False)).alias("illicit"))
+    # Illicit rows have tainted their receiver already, and no wallet taints itself earlier.
+    onward = _checkpoint(rows.where("not illicit and sending_address <> address").select("sending_address", "address", "timestamp").distinct())
+    seeds = rows.where("illicit").groupBy("address").agg(F.min("timestamp").alias("first_tainted_at"))
+    tainted = _checkpoint(seeds.select("address", "first_tainted_at", F.lit(True).alias("direct"), F.lit(True).alias("earlier")))
+    while tainted.where("earlier").limit(1).count():
+        changed = tainted.where("earlier").select(F.col("address").alias("sending_address"), "first_tainted_at")
+        reached = onward.join(changed, "sending_address").where("timestamp > first_tainted_at").select("address", "timestamp")
+        known = tainted.select("address", "first_tainted_at", "direct", F.col("first_tainted_at").alias("known_at"))
+        both = known.unionByName(reached.select("address", F.col("timestamp").alias("first_tainted_at"), F.lit(False).alias("direct")), allowMissingColumns=True)
+        both = both.groupBy("address").agg(F.min("first_tainted_at").alias("first_tainted_at"), F.max("direct").alias("direct"), F.min("known_at").alias("known_at"))
+        tainted = _checkpoint(both.select("address", "first_tainted_at", "direct", (F.col("known_at").isNull() | (F.col("first_tainted_at") < F.col("known_at"))).alias("earlier")))
+    return tainted.drop("earlier")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -328,3 +330,24 @@ def file_arrival_delay(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
     return joined.select(
         "file_name", "data_rows", "newest_ts", (F.col("_arrived") - F.col("newest_ts")).alias("delay_seconds")
     )
+
+
+def repeats_with_source(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Each landed data row that equals an earlier one, with the file and line of its first appearance and the cause.
+
+    Rows are equal if all 13 typed values are; earlier means by arrival, file name and
+    line.  First appearances are found with a partial aggregate and joined back, so a
+    row repeated very often is never gathered in one task.
+    """
+    arrivals = landing_files.select("file_name", "arrived_at", "etag")
+    rows = typed_rows(lines.join(arrivals, "file_name", "left"), carry=("arrived_at", "etag"))
+    place = F.struct(F.col("arrived_at").isNull().alias("unlisted"), "arrived_at", "file_name", "line_no", "etag")
+    first = rows.groupBy(*TXN_COLUMNS).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    first = first.select("first", *(F.col(c).alias(f"_{c}") for c in TXN_COLUMNS))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TXN_COLUMNS))
+    later = rows.join(first, same).where("file_name <> first.file_name or line_no <> first.line_no")
+    cause = F.when(F.col("file_name") == F.col("first.file_name"), "same_file").when(F.col("etag") == F.col("first.etag"), "resent_file")
+    return later.select(
+        "file_name", "line_no", F.col("first.file_name").alias("first_file_name"), F.col("first.line_no").alias("first_line_no"),
+        cause.otherwise("other_file").alias("cause"),
+    )

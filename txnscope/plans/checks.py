@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscope.operators import quality
+from txnscope.operators import quality, repairs
 from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.functions.parse import NULL_MARKER
 from txnscope.schema import EXPECTED_HEADER, NUMERIC_COLUMNS, TXN_COLUMNS, TXN_FIELDS
 from txnscope.sources.landed import DATA_ROWS_SQL, DATA_ROWS_WITH_STORED_SQL, TYPED_ROWS_SQL, _sql_parse, processed_columns, type_data_rows
-from txnscope.sources.tables import PROCESSED, QUARANTINE, Warehouse
+from txnscope.sources.tables import PROCESSED, QUARANTINE, REPAIRED, Warehouse
 
 
 def invalid_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,21 @@ def dedupe_processed(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return wh.read(PROCESSED)
 
 
+def repair_processed_values(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Repair categories, addresses and timestamps of txn, write the rows to a table of their own and return it."""
+    inputs = Inputs(spark, data_dir)
+    wh = warehouse or new_warehouse(spark)
+    wh.declare(REPAIRED)
+    wh.replace(repairs.repaired_values(inputs.txn, inputs.domain_values), REPAIRED)
+    return wh.read(REPAIRED)
+
+
+def trace_repeats_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file and line where each repeated landed row first appeared, and why it is repeated."""
+    inputs = Inputs(spark, data_dir)
+    return quality.repeats_with_source(inputs.lines, inputs.landing_files)
+
+
 def timestamp_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, min and max timestamp per class: seconds, milliseconds, null, other."""
     return quality.timestamp_unit_check(Inputs(spark, data_dir).txn)
@@ -244,3 +261,33 @@ FILE_ARRIVAL_DELAY_SQL = f"""SELECT t.file_name, count(*) AS data_rows,
          - max(CASE WHEN t.timestamp BETWEEN 946684800 AND 4102444800 THEN t.timestamp END) AS delay_seconds
 FROM ({TYPED_ROWS_SQL}) AS t LEFT JOIN landing_files AS lf ON t.file_name = lf.file_name
 GROUP BY t.file_name"""
+
+
+def _sql_stripped(expr: str) -> str:
+    return f"translate({expr}, '{ascii_uppercase} ' || chr(9) || chr(160) || chr(8203), '{ascii_lowercase}')"
+
+
+def _sql_repaired(column: str) -> str:
+    if column == "timestamp":
+        return "CASE WHEN timestamp BETWEEN 946684800000 AND 4102444800000 THEN timestamp // 1000 ELSE timestamp END"
+    if column in repairs.ADDRESSES:
+        return f"CASE WHEN regexp_full_match({_sql_stripped(column)}, '0x[0-9a-f]{{40}}') THEN {_sql_stripped(column)} ELSE {column} END"
+    if column not in repairs.CATEGORIES:
+        return column
+    allowed = f"FROM domain_values AS d WHERE d.column_name = '{column}' AND"
+    return f"""CASE WHEN EXISTS (SELECT 1 {allowed} d.allowed_value = txn.{column}) THEN {column}
+         ELSE coalesce((SELECT min(d.allowed_value) {allowed} {_sql_stripped("d.allowed_value")} = {_sql_stripped(f"txn.{column}")}), {column}) END"""
+
+
+REPAIR_PROCESSED_VALUES_SQL = f"""SELECT {", ".join(f"new_{c} AS {c}" for c in TXN_COLUMNS)},
+       {" + ".join(f"CAST(new_{c} IS DISTINCT FROM {c} AS INTEGER)" for c in TXN_COLUMNS)} AS repaired_columns
+FROM (SELECT *, {", ".join(f"{_sql_repaired(c)} AS new_{c}" for c in TXN_COLUMNS)} FROM txn) AS both_forms"""
+
+TRACE_REPEATS_TO_SOURCE_SQL = f"""WITH placed AS (
+  SELECT t.*, l.etag, first_value({{'file': t.file_name, 'line': t.line_no, 'etag': l.etag}}) OVER (
+           PARTITION BY {", ".join(f"t.{c}" for c in TXN_COLUMNS)}
+           ORDER BY l.arrived_at NULLS LAST, t.file_name, t.line_no) AS source
+  FROM ({TYPED_ROWS_SQL}) AS t LEFT JOIN landing_files AS l ON l.file_name = t.file_name)
+SELECT file_name, line_no, source.file AS first_file_name, source.line AS first_line_no,
+       CASE WHEN file_name = source.file THEN 'same_file' WHEN etag = source.etag THEN 'resent_file' ELSE 'other_file' END AS cause
+FROM placed WHERE file_name <> source.file OR line_no <> source.line"""

@@ -24,6 +24,11 @@ def hops_from_top_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.hops_from(txn, graph.busiest_receiver(txn))
 
 
+def illicit_fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet that money from phishing and scam transactions may have reached, and when at the earliest."""
+    return graph.tainted_wallets(Inputs(spark, data_dir).txn)
+
+
 # What the graph jobs return, in plain SQL (DuckDB dialect, keyed recursive
 # queries) over a view named txn.
 
@@ -53,3 +58,19 @@ reach(address, hops) USING KEY (address) AS (
   WHERE NOT EXISTS (SELECT 1 FROM recurring.reach AS seen WHERE seen.address = l.v)
   GROUP BY l.v)
 SELECT address, CAST(hops AS INTEGER) AS hops FROM reach"""
+
+ILLICIT_FUND_TRACING_SQL = """WITH RECURSIVE moves AS (
+  SELECT DISTINCT sending_address, receiving_address, timestamp FROM txn
+  WHERE sending_address IS NOT NULL AND receiving_address IS NOT NULL AND timestamp IS NOT NULL),
+seeds AS (SELECT receiving_address AS address, min(timestamp) AS since FROM txn
+          WHERE transaction_type IN ('phishing', 'scam') AND sending_address IS NOT NULL
+            AND receiving_address IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
+taint(address, since) USING KEY (address) AS (
+  SELECT address, since FROM seeds
+  UNION
+  SELECT m.receiving_address, min(m.timestamp) FROM taint AS t
+  JOIN moves AS m ON m.sending_address = t.address AND m.timestamp > t.since
+  GROUP BY m.receiving_address
+  HAVING min(m.timestamp) < coalesce((SELECT CAST(k.since AS HUGEINT) FROM recurring.taint AS k
+                                      WHERE k.address = m.receiving_address), 9223372036854775808))
+SELECT address, since AS first_tainted_at, address IN (SELECT address FROM seeds) AS direct FROM taint"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.operators import quality, reports
+from txnscope.operators import history, quality, reports
 from txnscope.operators.ordering import sort_orders
 from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.sources.landed import TYPED_ROWS_SQL, data_lines, name_within, processed_columns, read_landed_lines, typed_rows
@@ -22,9 +22,12 @@ from txnscope.sources.tables import (
     LOADED_WINDOWS,
     PROCESSED,
     QUALITY,
+    QUALITY_HISTORY,
     RAW,
     RAW_TEXT,
+    REGION_HISTORY,
     REGION_RESULTS,
+    SALES_HISTORY,
     SALES_RESULTS,
     TableSpec,
     Warehouse,
@@ -32,7 +35,7 @@ from txnscope.sources.tables import (
     import_csv,
 )
 from txnscope.schema import TXN_SCHEMA
-from txnscope.session import work_folder
+from txnscope.session import stored, work_folder
 
 
 def load_processed(lines: DataFrame, warehouse: Warehouse, overwrite: bool = False) -> None:
@@ -113,6 +116,28 @@ def rebuild_from_csv_folder(spark: SparkSession, csv_folder: str, warehouse: War
     return wh.read(LOADED)
 
 
+def results_history_by_load_month(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replay the loads month by month and keep each month's quality report, region ranking and top latest sales.
+
+    Each of the three history tables is replaced.  Returns the top latest sales by month.
+    """
+    inputs = Inputs(spark, data_dir)
+    wh = warehouse or new_warehouse(spark)
+    months = stored(history.load_months(inputs.landing_files), "load-months")
+    last = months.agg(F.max(history.MONTH)).first()[0]
+    arrivals = inputs.landing_files.select("file_name", history.arrival_month(F.col("arrived_at")).alias(history.MONTH))
+    rows = typed_rows(inputs.lines.join(arrivals, "file_name"), keep_position=False, carry=(history.MONTH,))
+    rows = stored(rows.select(history.MONTH, "transaction_type", "receiving_address", "amount", "timestamp", "location_region", "risk_score"), "load-history")
+    for spec, report in (
+        (QUALITY_HISTORY, history.quality_by_month(rows, months)),
+        (REGION_HISTORY, history.region_risk_by_month(rows, months, last)),
+        (SALES_HISTORY, history.top_latest_sales_by_month(rows, months, last)),
+    ):
+        wh.declare(spec)
+        wh.replace(report, spec)
+    return wh.read(SALES_HISTORY)
+
+
 def append_twice(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the same typed load twice: every row ends up exactly twice."""
     lines = Inputs(spark, data_dir).lines
@@ -248,3 +273,29 @@ BACKFILL_ARRIVAL_WINDOW_SQL = f"""SELECT * FROM ({TYPED_ROWS_SQL}) AS typed
 WHERE file_name IN (SELECT file_name FROM landing_files
                     WHERE arrived_at >= TIMESTAMPTZ '2000-01-01 00:00:00+00'
                       AND arrived_at < TIMESTAMPTZ '2100-01-01 00:00:00+00')"""
+
+_RUNS_SQL = """runs AS (SELECT DISTINCT CAST(date_trunc('month', arrived_at) AS DATE) AS run_month FROM landing_files)"""
+_COVERED_SQL = f"""covered AS (
+  SELECT runs.run_month, typed.* FROM runs
+  JOIN landing_files AS l ON CAST(date_trunc('month', l.arrived_at) AS DATE) <= runs.run_month
+  JOIN ({TYPED_ROWS_SQL}) AS typed ON typed.file_name = l.file_name)"""
+
+RESULTS_HISTORY_BY_LOAD_MONTH_SQL = f"""WITH {_RUNS_SQL}, {_COVERED_SQL},
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY run_month, receiving_address
+                               ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+  FROM covered WHERE transaction_type = 'sale'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_month
+                               ORDER BY amount DESC NULLS LAST, receiving_address ASC NULLS LAST) AS rank
+  FROM latest WHERE rn = 1)
+SELECT run_month, CAST(rank AS INTEGER) AS rank, receiving_address, amount, timestamp FROM ranked WHERE rank <= 3"""
+
+REGION_RISK_BY_LOAD_MONTH_SQL = f"""WITH {_RUNS_SQL}, {_COVERED_SQL}
+SELECT run_month, location_region, avg(risk_score) AS avg_risk_score FROM covered GROUP BY ALL"""
+
+QUALITY_BY_LOAD_MONTH_SQL = f"""WITH {_RUNS_SQL}, {_COVERED_SQL}
+SELECT run_month, count(file_name) AS source_table_row_count, count(file_name) AS destination_table_row,
+       CASE WHEN count(file_name) > 0 THEN 1.0::DOUBLE END AS integrity,
+       count(*) FILTER (WHERE location_region NOT IN ('Europe', 'South America', 'Asia', 'Africa', 'North America')) AS rows_with_errors
+FROM runs LEFT JOIN covered USING (run_month) GROUP BY run_month"""

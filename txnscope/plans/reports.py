@@ -38,6 +38,11 @@ def receiver_sale_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.receiver_sale_velocity(Inputs(spark, data_dir).txn)
 
 
+def high_risk_attribute_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often than average each combination of attribute values is labelled high risk."""
+    return analytics.high_risk_combinations(Inputs(spark, data_dir).txn)
+
+
 def latest_sale_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receiving address's most recent sale (greatest timestamp, then amount; NULLs lowest)."""
     return reports.latest_sale_per_receiver(Inputs(spark, data_dir).txn)
@@ -330,3 +335,12 @@ SELECT receiving_address, DATE '1970-01-01' + CAST(day_no AS INTEGER) AS day,
        CAST(coalesce(sum(sales) OVER (PARTITION BY receiving_address ORDER BY day_no
                                       RANGE BETWEEN 13 PRECEDING AND 7 PRECEDING), 0) AS DOUBLE) / 7 AS previous_sales_per_day
 FROM daily"""
+
+_RISK_ATTRIBUTES = ", ".join(analytics.RISK_ATTRIBUTES)
+HIGH_RISK_ATTRIBUTE_COMBINATIONS_SQL = f"""WITH labelled AS (
+  SELECT *, CAST(anomaly = 'high_risk' AS INTEGER) AS high FROM txn WHERE anomaly IN ('low_risk', 'moderate_risk', 'high_risk'))
+SELECT {_RISK_ATTRIBUTES}, count(*) AS row_count, avg(high) AS high_risk_share,
+       avg(high) / nullif((SELECT avg(high) FROM labelled), 0) AS lift
+FROM labelled GROUP BY CUBE ({_RISK_ATTRIBUTES})
+HAVING GROUPING({_RISK_ATTRIBUTES}) < 31
+   AND {" AND ".join(f"(GROUPING({c}) = 1 OR {c} IS NOT NULL)" for c in analytics.RISK_ATTRIBUTES)}"""

@@ -70,6 +70,19 @@ LOADED_WINDOWS = TableSpec(
 QUALITY = TableSpec("data_quality_table", QUALITY_SCHEMA, "Data quality report, one row per load", {})
 REGION_RESULTS = TableSpec("results1", REGION_RESULT_SCHEMA, "Regions ranked by mean risk score", {})
 SALES_RESULTS = TableSpec("results2", SALES_RESULT_SCHEMA, "Largest amounts among each receiver's latest sale", {})
+_RUN_MONTH = T.StructField("run_month", T.DateType(), True, {"comment": "First day of the month up to which files had arrived."})
+QUALITY_HISTORY = TableSpec("data_quality_history", T.StructType([_RUN_MONTH, *QUALITY_SCHEMA.fields]), "Quality report after each monthly load")
+REGION_HISTORY = TableSpec("results1_history", T.StructType([_RUN_MONTH, *REGION_RESULT_SCHEMA.fields]), "Mean risk score per region after each monthly load")
+SALES_HISTORY = TableSpec(
+    "results2_history",
+    T.StructType([_RUN_MONTH, T.StructField("rank", T.IntegerType()), *SALES_RESULT_SCHEMA.fields]),
+    "Largest amounts among the receivers' latest sales after each monthly load",
+)
+REPAIRED = TableSpec(
+    "repaired_fraud_credit",
+    T.StructType([*TXN_SCHEMA.fields, T.StructField("repaired_columns", T.IntegerType())]),
+    "Processed transactions with miswritten values repaired, and how many values of each row that changed",
+)
 QUARANTINE = TableSpec(
     "quarantined_lines",
     T.StructType(
