@@ -165,8 +165,12 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     five for the counts, the others for calibration.
     """
     usable = labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
+    # Only the share of hashes that holds about twice the wanted texts is ranked, so a common language does not fill a task.
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    share = (F.xxhash64("doc_id").cast("double") + 2.0**63) / 2.0**64
+    low = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(share * F.col("texts") <= 2 * texts_per_language)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= texts_per_language)
+    chosen = low.select("doc_id", "lang", place.alias("place")).where(F.col("place") <= texts_per_language)
     sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"])
     counts = (
         sample.where("place % 5 > 0")
