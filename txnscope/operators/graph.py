@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.operators.ordering import asc, desc, first_in_order
-from txnscope.session import shared_root
+from txnscope.session import shared_root, work_folder
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -182,26 +182,28 @@ def busiest_receiver(txn: DataFrame) -> str | None:
 
 
 def hops_from(txn: DataFrame, source: str | None) -> DataFrame:
-    """address, hops: breadth-first distance from ``source`` over undirected transaction links."""
+    """address, hops: breadth-first distance from ``source`` over undirected transaction links.
+
+    Links go both ways, so a wallet next to a level lies in it, in the level before
+    or in the new one.  Each level is written once and compared with only those two.
+    """
     spark = txn.sparkSession
     if source is None:
         return spark.createDataFrame([], "address string, hops int")
     both = _checkpoint(_both_ways(undirected_edges(txn)))
-    visited = _checkpoint(spark.createDataFrame([(source, 0)], "address string, hops int"))
-    frontier = visited
-    for depth in count(1):
-        reached = (
-            frontier.select(F.col("address").alias("u"))
-            .join(both, "u")
-            .select(F.col("v").alias("address"))
-            .distinct()
-            .join(visited.select("address"), "address", "left_anti")
-        )
-        frontier = _checkpoint(reached.select("address", F.lit(depth).cast("int").alias("hops")))
-        if frontier.limit(1).count() == 0:
+    folder = work_folder(spark, "hops")
+
+    def level(wallets: DataFrame, hops: int) -> DataFrame:
+        wallets.write.parquet(f"{folder}/hops={hops}")
+        return spark.read.schema("address string").parquet(f"{folder}/hops={hops}")
+
+    previous = current = level(spark.createDataFrame([(source,)], "address string"), 0)
+    for hops in count(1):
+        near = current.select(F.col("address").alias("u")).join(both, "u").select(F.col("v").alias("address")).distinct()
+        previous, current = current, level(near.join(current.unionByName(previous), "address", "left_anti"), hops)
+        if current.isEmpty():
             break
-        visited = _checkpoint(visited.unionByName(frontier))
-    return visited
+    return spark.read.schema("address string, hops int").parquet(folder)
 
 
 def tainted_wallets(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam")) -> DataFrame:
