@@ -8,6 +8,7 @@ from txnscope.operators.reports import top_latest_sales
 from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.session import work_folder
 from txnscope.sources.landed import typed_rows
+from txnscope.sources.tables import PROCESSED
 from txnscope.streaming import ingest, jobs
 from txnscope.streaming.records import RECORD_SCHEMA, read_landed_files, read_records_stream, record_lines, records_from_lines
 
@@ -63,8 +64,9 @@ def test_maintained_reports_over_batches(spark):
     wh = new_warehouse(spark)
     counts = jobs.maintain_quality_counts(spark, f"{work}/landing", work, wh, 1).collect()[0]
     assert tuple(counts) == (6, 2, 4)
-    distinct = jobs.dedupe_landed_stream(spark, f"{work}/landing", work, 1)
-    assert distinct.count() == 4
+    for _run in range(2):  # the second run finds no new files
+        assert jobs.dedupe_landed_stream(spark, f"{work}/landing", work, wh, 1).count() == 4
+    assert wh.read(PROCESSED).count() == 4
     arrivals = {r["hour_start"].hour: (r["files"], r["repeat_files"]) for r in jobs.file_arrivals(spark, f"{work}/landing", work, 1).collect()}
     assert arrivals == {0: (1, 0), 1: (1, 0), 2: (1, 1), 3: (1, 0)}
 

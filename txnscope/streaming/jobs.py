@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscope.operators.ordering import sort_orders
 from txnscope.operators.reports import BY_AMOUNT, BY_RISK
 from txnscope.schema import TXN_COLUMNS, TXN_SCHEMA
-from txnscope.sources.tables import REGION_RESULTS, SALES_RESULTS, TableSpec, Warehouse
+from txnscope.sources.tables import PROCESSED, REGION_RESULTS, SALES_RESULTS, TableSpec, Warehouse
 from txnscope.streaming import arrivals, ingest, reports
 from txnscope.streaming.checkpoints import resumable_checkpoint
 from txnscope.streaming.ingest import run_until_done
@@ -81,8 +81,11 @@ def maintain_quality_counts(spark: SparkSession, records_folder: str, work: str,
     return warehouse.read(spec)
 
 
-def dedupe_landed_stream(spark: SparkSession, records_folder: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Append each distinct typed row once to the stream's processed folder; return that folder's rows."""
+def dedupe_landed_stream(spark: SparkSession, records_folder: str, work: str, warehouse: Warehouse, files_per_trigger: int | None = None) -> DataFrame:
+    """Append each distinct typed row once to the processed table, which lies where the stream writes; return the table.
+
+    The warehouse must not have a processed table elsewhere.
+    """
     rows = reports.distinct_rows_stream(read_records_stream(spark, records_folder, files_per_trigger))
     query = (
         rows.writeStream.format("parquet")
@@ -92,7 +95,9 @@ def dedupe_landed_stream(spark: SparkSession, records_folder: str, work: str, fi
         .start(f"{work}/distinct")
     )
     run_until_done(query)
-    return spark.read.schema(TXN_SCHEMA).parquet(f"{work}/distinct")
+    warehouse.declare(PROCESSED, location=f"{work}/distinct")
+    spark.catalog.refreshTable(warehouse.name(PROCESSED))
+    return warehouse.read(PROCESSED)
 
 
 def maintain_hourly_volume(spark: SparkSession, records_folder: str, work: str, warehouse: Warehouse, files_per_trigger: int | None = None) -> DataFrame:
