@@ -71,6 +71,17 @@ def test_personal_data_spans_and_masks(spark):
     assert [r.text for r in personal_data.mask_personal_data(people).collect()] == ["é [EMAIL], [PHONE], [CARD], 10.0.0.300", None, "clean"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Account numbers from public format examples, in made-up sentences.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947", "FR1420041010050500013M02606", "MT84MALT011000012345MTLCAST001S"]
+    after = ["", " Bitte", " BIC ABCDEF2L", " 2024", ", Bank", " DE89 3704 0044 0532 0130 00"]
+    rows = [(i, f"SE12 {n}{a}", 0) for i, (n, a) in enumerate((n, a) for n in numbers for a in after)]
+    rows.append((99, "DE88 3704 0044 0532 0130 00 Bitte", 0))
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint"))
+    expected = {i: f"SE12 [IBAN]{after[i % len(after)]}".replace(numbers[0], "[IBAN]") for i in range(len(rows) - 1)}
+    assert {r.doc_id: r.text for r in masked.collect()} == {**expected, 99: rows[-1][1]}
+
+
 def test_benchmark_passages(spark, docs):
     item = " ".join(f"word{i}" for i in range(30))
     texts = docs.select("doc_id", "text").union(spark.createDataFrame([(20, f"Before it. {item.upper()}! And after.")], "doc_id bigint, text string"))

@@ -7,8 +7,10 @@ numbers.  Words such as "phone" or "card" shortly before a span raise its score.
 A pattern's matches and the text between them alternate, so positions follow from
 their lengths.  Spans count code points, end exclusive.  No shuffle is needed.
 
-The patterns never scan a run of characters twice: they start at the beginning of a
-run or where the last match ended, and do not give characters back.
+The patterns for addresses, cards and phones never scan a run of characters twice: they
+start at the beginning of a run or where the last match ended, and do not give characters
+back.  An account number has its country's fixed length, so its match ends where the number
+ends, whatever word follows.
 """
 
 from __future__ import annotations
@@ -21,12 +23,31 @@ from txnscope.llm.tables import documents
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban")
+#: Countries by the length of their account numbers (IBAN), where all but the country code are digits, and where letters occur too.
+DIGITS_ONLY = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL SD", 19: "SI", 20: "AT BA EE LT MN XK", 21: "HR", 22: "CR DE ME RS VA", 23: "AE IL TL",
+    24: "CZ ES SE SK TN", 25: "AO CV LY MZ PT ST", 26: "IS", 27: "BI DJ MR", 28: "HU PL", 29: "EG",
+}
+WITH_LETTERS = {
+    18: "FK NL", 19: "MK", 20: "KZ LU", 21: "CH LI LV", 22: "BG BH GB GE IE", 23: "GI IQ OM SO", 24: "AD MD PK RO SA VG", 25: "GW",
+    26: "DZ IR TR", 27: "CF CG CM FR GA GQ GR IT KM MC MG SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN LB MA ML NE NI SN SV TG",
+    29: "BR PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_numbers() -> str:
+    """A pattern with one alternative per length, as single spaces may stand between any two characters."""
+    kinds = [(*item, "[0-9]") for item in DIGITS_ONLY.items()] + [(*item, "[A-Z0-9]") for item in WITH_LETTERS.items()]
+    numbers = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?{character}){{{length - 4}}}" for length, countries, character in kinds)
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{numbers})(?![A-Za-z0-9])"
+
+
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": _account_numbers(),
 }
 #: How sure a valid span is by itself, and the words that make it surer.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9}
