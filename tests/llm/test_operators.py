@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
+import base64
 import hashlib
 import os
 from collections import Counter
@@ -62,6 +63,27 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.is_private_key(bytes.fromhex("3009020100020105020107")) and not secrets.is_private_key(bytes.fromhex("3009020100020105020207"))
 
 
+def test_secrets_in_other_wrappings():
+    # Made-up keys: containers of the right shape without any real key in them.
+    plain = bytes.fromhex("3009020100020105020107")
+    encrypted = bytes.fromhex("301530 0d 06092a864886f70d01050d 3000 0404 01020304".replace(" ", ""))
+    openssh = b"openssh-key-v1\0" + b"\0\0\0\4none" * 3
+
+    def armour(data: bytes, label: str = "RSA PRIVATE KEY", header: str = "") -> str:
+        return f"-----BEGIN {label}-----\n{header}{base64.b64encode(data).decode()}\n-----END {label}-----"
+
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    forms = [
+        openssh.hex(), base64.b64encode(armour(plain).encode()).decode(), armour(plain).encode().hex(), armour(bytes(range(32)), header=header),
+        armour(encrypted, "ENCRYPTED PRIVATE KEY"), armour(plain).replace("\n", "\\n"),
+    ]
+    for form in forms:
+        assert ("key", 2, 2 + len(form)) in secrets.find_spans(f"x {form} y"), form
+    # A digest with its algorithm has the same two elements, but is no key.
+    assert not secrets.is_private_key(bytes.fromhex("3031300d060960864801650304020105000420" + "ab" * 32))
+    assert secrets.find_spans(armour(bytes(range(31)), header=header)) == []
+
+
 def test_personal_data_spans_and_masks(spark):
     # Made-up contact data.
     rows = [(1, "é a@b.com, +1 (555) 555-1234, 4111 1111 1111 1111, 10.0.0.300", 1), (2, None, 2), (3, "clean", 5)]

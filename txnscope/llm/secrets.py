@@ -7,7 +7,9 @@ secrets are reported only when decoding proves them:
   names an algorithm;
 - ``key``: base64 or hex text, bare or within key armour, that decodes to a
   private key container: nested ASN.1 elements whose lengths fill their parents
-  exactly, or an OpenSSH key with a chain of length-prefixed fields.
+  exactly, or an OpenSSH key with a chain of length-prefixed fields.  The text may
+  also decode to such armour.  Armour whose header lines name a cipher holds
+  whole cipher blocks instead.
 
 Spans count code points, end exclusive.  One pass over the texts, no shuffle.
 """
@@ -35,11 +37,18 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _JWT = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Label, header lines and body; line breaks may be spelled as in JSON strings.
+_ARMOUR = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----(?:\s|\\[nr])*+"
+    r"((?:[A-Za-z0-9-]++:(?:(?!\\n|-----)[^\n])*+(?:\n|\\n))*+)"
+    r"((?:[A-Za-z0-9+/=\s]|\\[nr])++)-----END \1-----"
+)
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
 _ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 _OPENSSH = b"openssh-key-v1\0"
-_SEQUENCE, _INTEGER = 0x30, 0x02
+_SEQUENCE, _INTEGER, _OCTETS, _OBJECT = 0x30, 0x02, 0x04, 0x06
+#: Object identifiers of password-based encryption (PKCS #5 and #12) start so.
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -67,7 +76,8 @@ def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key container, judged by nested lengths.
 
     ASN.1 private keys are one sequence that starts with a small version number,
-    followed by further elements (numbers, an algorithm sequence or octets).
+    followed by further elements (numbers, an algorithm sequence or octets).  Encrypted
+    ones have two elements: a password-based algorithm and octets.
     """
     if data.startswith(_OPENSSH):
         at, fields = len(_OPENSSH), 0
@@ -80,6 +90,9 @@ def is_private_key(data: bytes) -> bool:
     if outer is None or len(outer) != 1:
         return False
     inner = _elements(outer[0][1])
+    if inner is not None and [tag for tag, _ in inner] == [_SEQUENCE, _OCTETS]:
+        algorithm = _elements(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == _OBJECT and algorithm[0][1].startswith(_PASSWORD_BASED) and len(inner[1][1]) > 0
     if inner is None or len(inner) < 3 or inner[0][0] != _INTEGER or inner[0][1] not in (b"\0", b"\1"):
         return False
     return all(_elements(body) is not None for tag, body in inner if tag == _SEQUENCE)
@@ -93,6 +106,22 @@ def _decoded(text: str, alphabet: bytes | None = None) -> bytes:
         return b""
 
 
+def _armoured_keys(text: str) -> list[tuple[int, int]]:
+    """The spans of armour that holds a private key."""
+    found = []
+    for m in _ARMOUR.finditer(text) if "-----BEGIN" in text else ():
+        data = _decoded(re.sub(r"\\[nr]", "", m[3]))
+        encrypted = "ENCRYPTED" in m[2] and "DEK-Info:" in m[2]
+        if (len(data) > 0 and len(data) % 8 == 0) if encrypted else is_private_key(data):
+            found.append(m.span())
+    return found
+
+
+def _holds_private_key(data: bytes) -> bool:
+    """Whether decoded bytes are a private key container or text with an armoured one."""
+    return is_private_key(data) or bool(_armoured_keys(data.decode("latin-1")))
+
+
 def _is_signed_token(text: str) -> bool:
     try:
         header = json.loads(_decoded(text.split(".")[0], b"-_"))
@@ -111,11 +140,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "eyJ" in text:
         found += [("jwt", *m.span()) for m in _JWT.finditer(text) if _is_signed_token(m[0])]
-    armoured = [m for m in _ARMOUR.finditer(text) if is_private_key(_decoded(m[2]))] if "-----BEGIN" in text else []
-    keys = [m.span() for m in armoured]
-    keys += [m.span() for m in _BASE64.finditer(text) if is_private_key(_decoded(m[0]))]
-    keys += [m.span() for m in _ANY_HEX.finditer(text) if m[0][:2] == "30" and is_private_key(bytes.fromhex(m[0]))]
-    inside = [m.span() for m in armoured]
+    inside = _armoured_keys(text)
+    keys = [*inside]
+    keys += [m.span() for m in _BASE64.finditer(text) if _holds_private_key(_decoded(m[0]))]
+    keys += [m.span() for m in _ANY_HEX.finditer(text) if _holds_private_key(bytes.fromhex(m[0]))]
     found += [("key", a, b) for a, b in sorted(set(keys)) if not any(c < a and b < d for c, d in inside)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
