@@ -112,6 +112,19 @@ def test_benchmark_passages(spark, docs):
     assert [(r.doc_id, r.item_id, r.first_word, r.similarity) for r in found] == [(20, 1, 2, 1.0)]
 
 
+def test_benchmark_items_that_repeat_or_are_short(spark):
+    words = [f"word{i}" for i in range(59)]
+    short, small = [f"short{i}" for i in range(13)], "What is the tallest tree?"
+    items = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words)), (3, " ".join(short)), (4, small), (5, "")]
+    texts = [
+        (20, " ".join(["so", *words[:30], "changed", *words[31:]])), (21, " ".join(["other", *short[1:], "end"])),
+        (22, f"He asked: {small.lower()} Nobody knew."), (23, "What is the tallest old tree?"), (24, "tree"),
+    ]
+    found = contamination.benchmark_passages(spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    expected = [(20, 1, 1, 50 / 60), (20, 2, 1, 50 / 60), (21, 3, 0, 8 / 10), (22, 4, 2, 1.0)]
+    assert sorted((r.doc_id, r.item_id, r.first_word, round(r.similarity, 9)) for r in found.collect()) == [(*e[:3], round(e[3], 9)) for e in expected]
+
+
 def test_edited_texts_use_the_next_document(docs):
     ordered = sorted(((i, t or "") for i, t, _ in ROWS), key=lambda r: (-r[0], r[1]))
     expected = []
