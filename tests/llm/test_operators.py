@@ -143,3 +143,13 @@ def test_languages_learn_and_reject(spark):
     found = {r.doc_id: r for r in languages.classify_texts(texts, models).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
     assert [found[i].rejected for i in (1, 2, 3, 4, 5)] == [False, False, True, True, True]
+
+
+def test_wrong_labels_do_not_switch_rejection_off(spark):
+    rows = [(i, f"the cat and the dog number {'abc'[i % 3]} went to the house", "en") for i in range(200)]
+    rows += [(i, f"der Hund und die Katze {'abc'[i % 3]} gingen nach dem Haus", "de") for i in range(200, 400)]
+    # Made-up strings of letters from scripts that no other text has, deliberately mislabelled.
+    rows += [(400 + k, "".join(chr(start + j % 20) for j in range(60)), "en") for k, start in enumerate(range(0x1200, 0x1200 + 12 * 20, 20))]
+    models = languages.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    texts = spark.createDataFrame([(1, "the house and the dog"), (2, "щука жила в пруду и каждый день плавала к берегу")], "doc_id bigint, text string")
+    assert {r.doc_id: r.rejected for r in languages.classify_texts(texts, models).collect()} == {1: False, 2: True}

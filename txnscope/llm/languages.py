@@ -4,8 +4,8 @@ For each language, an interpolated Kneser-Ney model of order 4 is learned from
 labelled texts.  Its n-grams are packed into 64-bit keys and kept in sorted
 arrays.  A text gets the language whose model has the lowest cross-entropy per
 character.  It is rejected if that entropy lies farther above the language's usual
-one than in any calibration text, by a margin, as it does for text in none of the
-learned languages.
+one than in nearly all of its calibration texts, by a margin, as it does for text in
+none of the learned languages.  A few wrong labels do not move that limit.
 
 Models see runs of letters only, in lower case, with one space between words.
 The fit uses at most ``TEXTS_PER_LANGUAGE`` texts of each language, so the models
@@ -30,9 +30,11 @@ from txnscope.llm.tables import documents
 ORDER = 4
 TEXTS_PER_LANGUAGE = 600
 UNKNOWN = "und"
-#: A text is rejected beyond this multiple of the largest excess seen among calibration texts,
-#: which counts as 2 bits per character at least.
-SLACK, LEAST_EXCESS = 1.5, 2.0
+#: A text is rejected beyond this multiple of the excess that this share of the language's calibration
+#: texts stays within, which counts as 2 bits per character at least.
+SLACK, WITHIN, LEAST_EXCESS = 1.5, 0.9, 2.0
+#: Shorter texts vary too much to calibrate with, unless a language has no others.
+LEAST_CHARACTERS = 20
 _CHARACTER = np.uint64(16)
 
 
@@ -118,7 +120,19 @@ class LanguageModels:
     grams: np.ndarray
     costs: np.ndarray
     usual: np.ndarray
-    excess: float = LEAST_EXCESS
+    excess: np.ndarray
+
+    def calibrate(self, own: np.ndarray, entropy: np.ndarray, size: np.ndarray) -> None:
+        """Set each language's usual entropy and excess from texts in language ``own``; one without texts gets the widest limits."""
+        measured = np.unique(own)
+        for i in measured:
+            use = (own == i) & (size >= LEAST_CHARACTERS)
+            values = entropy[use if use.any() else own == i]
+            self.usual[i] = np.median(values)
+            self.excess[i] = max(LEAST_EXCESS, np.quantile(values - self.usual[i], WITHIN, method="lower"))
+        if len(measured):
+            others = np.setdiff1d(np.arange(len(self.names)), measured)
+            self.usual[others], self.excess[others] = self.usual[measured].max(), self.excess[measured].max()
 
     def _costs(self, grams: np.ndarray) -> np.ndarray:
         return np.stack([-np.log2(m.probabilities(grams)) for m in self.models], axis=1).astype(np.float32)
@@ -145,7 +159,7 @@ class LanguageModels:
         best = entropy.argmin(axis=1)
         every = np.arange(len(best))
         odds = np.exp2((entropy[every, best][:, None] - entropy) * np.minimum(size, 50)[:, None])
-        far = entropy[every, best] - self.usual[best] > SLACK * self.excess
+        far = entropy[every, best] - self.usual[best] > SLACK * self.excess[best]
         names = [self.names[i] if n else UNKNOWN for i, n in zip(best, size, strict=True)]
         return names, np.where(size > 0, 1 / odds.sum(axis=1), 0.0), far | (size == 0)
 
@@ -184,7 +198,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     names = sorted(set(language))
     gram = gram.view(np.uint64)
     models = [KneserNey(gram[language == name], n[language == name]) for name in names]
-    found = LanguageModels(names, models, np.unique(gram), np.empty((0, len(names)), np.float32), np.zeros(len(names)))
+    found = LanguageModels(names, models, np.unique(gram), np.empty((0, len(names)), np.float32), np.zeros(len(names)), np.full(len(names), LEAST_EXCESS))
     if not names:
         return found
     found.costs = found._costs(found.grams)
@@ -198,10 +212,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
             yield pa.RecordBatch.from_arrays([pa.array(own[use]), pa.array(entropy[use, own[use]]), pa.array(size[use])], ["own", "entropy", "size"])
 
     measured = sample.where("place % 5 = 0").select("text", "lang").mapInArrow(measure, "own bigint, entropy double, size bigint").toArrow()
-    own, entropy, size = (measured.column(c).to_numpy() for c in ("own", "entropy", "size"))
-    for i in set(own):
-        found.usual[i] = np.average(entropy[own == i], weights=size[own == i])
-    found.excess = max(LEAST_EXCESS, (entropy - found.usual[own]).max(initial=0))
+    found.calibrate(*(measured.column(c).to_numpy() for c in ("own", "entropy", "size")))
     return found
 
 
