@@ -40,6 +40,20 @@ def test_near_duplicates(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {3: 3, 7: 3, 9: 3, 10: 10, 11: 11, 12: 12}
 
 
+def test_one_row_of_each_group_is_left_when_ids_repeat(spark):
+    def text(letter: str, changed: int = -1) -> str:
+        return " ".join("new" if i == changed else f"{letter}{i}" for i in range(100))
+
+    rows = [(1, text("a")), (1, text("a")), (2, text("a", 50)), (5, text("b")), (5, text("c")), (6, text("c", 50)), (7, text("b", 50)), (2, text("d")), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text or "") for r in left) == [(1, text("a")), (2, text("d")), (5, text("b")), (5, text("c")), (8, "")]
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in groups) == [
+        (1, 1, False), (1, 1, True), (2, 1, False), (2, 2, True), (5, 5, True), (5, 5, True), (6, 5, False), (7, 5, False), (8, 8, True)
+    ]
+
+
 def test_tokens_and_packing_match_the_library(docs):
     from tokenizers import Tokenizer
 

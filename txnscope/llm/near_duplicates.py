@@ -115,9 +115,9 @@ def _sketch_rows(words_each: int):
             starts = bounds[:-1][filled]
             digest = [np.add.reduceat(h, starts) if len(starts) else h[:0] for h in (found, mix(found))]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").take(pa.array(filled)), pa.array(size[filled]), *(pa.array(d.view(np.int64)) for d in digest),
+                [*(block.column(c).take(pa.array(filled)) for c in ("doc_id", "text_key")), pa.array(size[filled]), *(pa.array(d.view(np.int64)) for d in digest),
                  pa.array([r.tobytes() for r in registers], pa.binary()), pa.array(odd_sketches(found, bounds), pa.list_(pa.int64()))],
-                ["id", "size", "set_a", "set_b", "registers", "odd"],
+                ["doc_id", "text_key", "size", "set_a", "set_b", "registers", "odd"],
             )
 
     return sketch
@@ -167,21 +167,25 @@ def _confirmed(words_each: int, percent: int):
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept of every row of docs (doc_id bigint, text string).
+    """doc_id, text_key, n_shingles, component_id and kept of every row of docs (doc_id bigint, text string).
 
-    Documents are linked when their distinct ``words_each``-word shingles have a Jaccard
+    Texts are linked when their distinct ``words_each``-word shingles have a Jaccard
     similarity of at least ``percent`` per cent.  component_id is the smallest doc_id that
-    links lead to, itself included; kept marks the document that bears it.  Texts without
-    words (NULL, empty, blank) have no shingles and no links.  Rows that repeat a doc_id
-    share a component; rows without one are not linked, have no component_id and are kept.
+    links lead to, itself included; kept marks exactly one row of each group, which bears it.
+    Texts without words (NULL, empty, blank) have no shingles and no links.  Rows that repeat a
+    doc_id with another text are grouped by their text alone, and text_key, the text's hash,
+    tells them apart; rows without a doc_id are not linked, have no component_id and are kept.
     Other columns are ignored.
     """
-    named = docs.where("doc_id is not null").select("doc_id", "text")
-    sets = written(named.mapInArrow(_sketch_rows(words_each), "id bigint, size bigint, set_a bigint, set_b bigint, registers binary, odd array<bigint>"))
+    text_key = F.xxhash64("text").alias("text_key")
+    named = docs.where("doc_id is not null").select("doc_id", text_key, "text")
+    sets = named.mapInArrow(_sketch_rows(words_each), "doc_id bigint, text_key bigint, size bigint, set_a bigint, set_b bigint, registers binary, odd array<bigint>")
+    # Rows are numbered as they are written, so that rows with equal ids stay apart.
+    sets = written(sets.withColumn("id", F.monotonically_increasing_id()))
     equal = ["set_a", "set_b", "size"]
-    classes = written(sets.groupBy(*equal).agg(F.min("id").alias("head")))
-    heads = sets.join(classes.withColumnRenamed("head", "id"), [*equal, "id"], "left_semi").dropDuplicates(["id"])
-    heads = written(heads.select("id", "size", "registers", "odd"))
+    classes = written(sets.groupBy(*equal).agg(F.min(F.struct("doc_id", "text_key", "id")).alias("head")))
+    heads = sets.join(classes.select("head.id"), "id", "left_semi")
+    heads = written(heads.select("id", "doc_id", "text_key", "size", "registers", "odd"))
 
     banded = heads.mapInArrow(_bands, "bucket bigint, id bigint, size bigint")
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
@@ -189,7 +193,11 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     typical = members.groupBy("id").agg(F.sum("company").alias("company"))
     centres = members.select("bucket", "id").join(typical, "id").groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("top"))
     centres = centres.select("bucket", (-F.col("top.col2")).alias("centre")).hint("rebalance")
-    texts = stored(named.withColumnRenamed("doc_id", "id").join(typical.select("id"), "id", "left_semi"), "near-duplicates")
+    wanted = heads.select("id", "doc_id", "text_key").join(typical.select("id"), "id", "left_semi")
+    texts = named.join(wanted, ["doc_id", "text_key"]).select("id", "text")
+    if not sets.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["id"])
+    texts = stored(texts, "near-duplicates")
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that the full shingle sets confirm."""
@@ -215,18 +223,29 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & possible)
     second_links = links(across.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
-    labels = component_labels(first_links.unionByName(second_links))
-    classes = classes.join(labels.withColumnRenamed("node", "head"), "head", "left")
-    classes = classes.select(*equal, F.coalesce("component", "head").alias("component"))
+    labels = written(component_labels(first_links.unionByName(second_links)).withColumnRenamed("node", "id"))
+    keepers = labels.join(classes.select("head.id", "head"), "id").groupBy("component").agg(F.min("head").alias("keeper"))
+    labels = labels.join(keepers.hint("rebalance"), "component").select("id", "keeper")
+    classes = classes.select(*equal, "head", "head.id").join(labels, "id", "left").select(*equal, F.coalesce("keeper", "head").alias("keeper"))
     per_row = sets.drop("registers", "odd").join(classes.hint("rebalance"), equal)
-    # Rows that repeat a doc_id with other texts still get one component.
-    linked = per_row.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+    linked = per_row.select("doc_id", "text_key", F.col("size").alias("n_shingles"), F.col("keeper.doc_id").alias("component_id"), (F.col("id") == F.col("keeper.id")).alias("kept"))
     blank = docs.where("doc_id is null or text is null or not text rlike '[^ \\t-\\r]'").select(
-        "doc_id", F.lit(0).cast("bigint").alias("n_shingles"), F.col("doc_id").alias("component_id")
+        "doc_id", text_key, F.lit(0).cast("bigint").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(True).alias("kept")
     )
-    return linked.unionByName(blank).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return linked.unionByName(blank)
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """docs, all columns unchanged, with one row of each group of near duplicates (shingles of five words, similarity 0.8)."""
+    key = ["doc_id", "text_key"]
+    groups = near_duplicate_groups(docs).where("doc_id is not null").groupBy(*key)
+    copies = written(groups.agg(F.min("kept").alias("all_kept"), F.max("kept").alias("one_kept")).where("not all_kept"))
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    # Of a kept row that repeats, one copy comes back.
+    repeated = keyed.join(copies.where("one_kept"), key, "left_semi").dropDuplicates(key)
+    return keyed.join(copies, key, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of each document, by shingles of four words, and which one to keep."""
-    return near_duplicate_groups(documents(spark, sf_dir), words_each=4)
+    return near_duplicate_groups(documents(spark, sf_dir), words_each=4).drop("text_key")
