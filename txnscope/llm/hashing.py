@@ -77,11 +77,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """All words of a block of texts."""
+def split_words(texts: pa.Array, gap: np.ndarray = _IS_SPACE) -> Words:
+    """All words of a block of texts; ``gap`` marks the bytes that part words."""
     data, bounds = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~gap[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cut = bounds[:-1][bounds[:-1] < len(data)]  # a word never runs from one text into the next
