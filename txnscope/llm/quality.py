@@ -32,7 +32,7 @@ from txnscope.llm.tables import documents, read_table, stored
 BUCKET_BITS = 18
 WORDS = 3
 #: The fit takes about so many labelled texts, and fewer if they hold more n-grams than this in total.
-FIT_TEXTS, FIT_NGRAMS = 10_000, 20_000_000
+FIT_TEXTS, FIT_NGRAMS = 5_000, 10_000_000
 #: Bound on a text's multiplier, passes over the texts, and one in so many texts kept for calibration.
 COST, PASSES, CALIBRATE = 1.0, 12, 5
 GOOD_FROM = 0.3

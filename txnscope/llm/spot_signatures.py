@@ -26,6 +26,8 @@ CHAIN = 3
 FEW_CHAINS = 4
 #: Anchors: at most so many words, each at least this share of all words.
 ANCHORS, COMMON = 100, 0.001
+#: The sketch counts so many words at a time.
+TRACKED = 10_000
 #: Neighbours in id order are found within blocks of about so many documents.
 BLOCK_DOCUMENTS = 512
 #: The id range is cut into so many parts with equally many documents, and each part evenly into blocks.
@@ -34,9 +36,13 @@ ID_PARTS = 64
 
 def common_words(docs: DataFrame) -> list[str]:
     """The most common words of three letters or more, in alphabetical order."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"))
-    found = words.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {ANCHORS}, {200 * ANCHORS})").alias("top")).first()
-    return sorted(w["item"] for w in found.top or [] if len(w["item"]) > 2 and w["count"] >= COMMON * found.n)
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"), (F.spark_partition_id() % 64).alias("part"))
+    # The tasks' sketches are merged in groups first, so that no task gets all of them.
+    parts = words.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
+    # Grouped by a constant, because the sketches of no rows at all cannot be combined.
+    found = parts.groupBy(F.lit("all")).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    found = found.select("n", F.expr(f"approx_top_k_estimate(sketch, {ANCHORS})").alias("top")).first()
+    return sorted(w["item"] for w in found.top if len(w["item"]) > 2 and w["count"] >= COMMON * found.n) if found else []
 
 
 def with_signatures(df: DataFrame, anchors: list[str], *texts: str) -> DataFrame:
