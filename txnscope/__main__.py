@@ -2,13 +2,14 @@
 
     python -m txnscope list
     python -m txnscope run <job> <data_dir> [--out FOLDER] [--format parquet|csv] [--show N]
-                                         [--warehouse FOLDER] [--overwrite]
+                                         [--warehouse FOLDER] [--overwrite] [--keep-watching]
 
 ``<job>`` is a function name from ``txnscope.plans`` (see ``list``).  The
 result is written to ``--out`` (a new folder) or shown.  Under spark-submit
 the cluster's session settings apply; otherwise a local session is started.
 Jobs that write tables keep them in the database ``txnscope`` under ``--warehouse``;
-``--overwrite`` replaces what the tables held.
+``--overwrite`` replaces what the tables held.  ``--keep-watching`` makes ``watch_csv_folder``
+go on looking for new files.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from txnscope.plans import checks, graphs, loads, models, profiling, reports, scans
+from txnscope.plans import checks, graphs, loads, models, profiling, reports, scans, watching
 from txnscope.sources.tables import Warehouse
 
-MODULES = (reports, checks, loads, scans, profiling, graphs, models)
+MODULES = (reports, checks, loads, watching, scans, profiling, graphs, models)
 
 
 def jobs() -> dict:
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--warehouse", help="folder of the tables to write to; by default a new one for each run")
     run.add_argument("--overwrite", action="store_true", help="replace the tables' rows instead of appending")
+    run.add_argument("--keep-watching", action="store_true", help="go on looking for new files until stopped")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -59,15 +61,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     takes = inspect.signature(available[args.job]).parameters
-    for option in ("warehouse", "overwrite"):
+    for option in ("warehouse", "overwrite", "keep_watching"):
         if getattr(args, option) and option not in takes:
-            parser.error(f"{args.job} does not take --{option}")
+            parser.error(f"{args.job} does not take --{option.replace('_', '-')}")
     spark = SparkSession.getActiveSession()
     if spark is None:
         from txnscope.session import local_session
 
         spark = local_session()
-    options = {"overwrite": True} if args.overwrite else {}
+    options = {option: True for option in ("overwrite", "keep_watching") if getattr(args, option)}
     if args.warehouse:
         options["warehouse"] = Warehouse(spark, args.warehouse, database="txnscope")
     result = available[args.job](spark, args.data_dir, **options)

@@ -112,27 +112,46 @@ def with_file_order(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
 FILE_ORDER = [asc("arrived_at"), asc("file_name"), asc("line_no")]
 
 
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+
+def fix_splits(spark: SparkSession) -> None:
+    """Make Spark cut files into the same blocks however many executors there are at the moment.
+
+    Lines are numbered in two passes, which must see the same blocks even if executors come or go.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+
+
+def text_blocks(text: DataFrame) -> DataFrame:
+    """The lines of Spark's text source (batch or stream) with their file and the block they lie in."""
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def numbered_lines(blocks: DataFrame) -> DataFrame:
+    """file_name, line_no and line of the lines that ``text_blocks`` gives.
+
+    Spark numbers the lines of a task in reading order, so a first pass counts the lines of
+    every block, and a line's number is its place in its block after the lines of earlier blocks.
+    """
+    lines = blocks.withColumn("place", F.monotonically_increasing_id())
+    counts = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    # One short row per block.  Stored, so that Spark knows their size and broadcasts them while they are few.
+    return lines.join(stored(counts, "line-counts"), ["file_name", "block"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of landed text files into lines with file name (its full path) and line number.
 
     Folders below ``path`` are read as well.  Only newlines end a line; blank lines and carriage returns are kept.
-    Large files are read in blocks by many tasks.  Spark numbers the lines of a
-    task in reading order, so a first pass counts the lines of every block, and
-    a line's number is its place in its block after the lines of earlier blocks.
+    Large files are read in blocks by many tasks.
     """
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    # One short row per block.  Stored, so that Spark knows their size and broadcasts them while they are few.
-    return lines.join(stored(blocks, "line-counts"), ["file_name", "block"]).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
-    )
+    fix_splits(spark)
+    return numbered_lines(text_blocks(spark.read.options(**TEXT_OPTIONS).text(path)))
 
 
 # ---------------------------------------------------------------------------

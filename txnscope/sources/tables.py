@@ -67,6 +67,18 @@ LOADED_WINDOWS = TableSpec(
     "Typed transactions with their source, one partition per loaded window of arrival times",
     partition="arrival_window",
 )
+LOADED_ON_ARRIVAL = TableSpec(
+    "loaded_fraud_credit_arrivals",
+    T.StructType([*LOADED_SCHEMA.fields, T.StructField("load", T.StringType())]),
+    "Typed transactions with their source, one partition per load of newly landed files",
+    partition="load",
+)
+QUALITY_ON_ARRIVAL = TableSpec(
+    "data_quality_arrivals",
+    T.StructType([*QUALITY_SCHEMA.fields, T.StructField("load", T.StringType())]),
+    "Data quality report after each load of newly landed files",
+    partition="load",
+)
 QUALITY = TableSpec("data_quality_table", QUALITY_SCHEMA, "Data quality report, one row per load", {})
 REGION_RESULTS = TableSpec("results1", REGION_RESULT_SCHEMA, "Regions ranked by mean risk score", {})
 SALES_RESULTS = TableSpec("results2", SALES_RESULT_SCHEMA, "Largest amounts among each receiver's latest sale", {})
@@ -199,6 +211,14 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(spec)} {part} SET LOCATION {_quote(version)}")
         self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
 
+    def attach_partitions(self, spec: TableSpec, folders: dict[str, str]) -> None:
+        """Register folders of rows, written elsewhere, as partitions; known ones stay as they are."""
+        known = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name(spec)}").collect()}
+        new = [f"PARTITION (`{spec.partition}` = {_quote(value)}) LOCATION {_quote(folder)}" for value, folder in folders.items() if value not in known]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name(spec)} ADD IF NOT EXISTS {' '.join(new)}")
+            self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+
     def declare_view(self, view: TableSpec, source: TableSpec) -> None:
         """Show the view's columns of a declared table under the view's name."""
         columns = ", ".join(f"`{f.name}`" for f in view.schema.fields)
