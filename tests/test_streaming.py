@@ -2,15 +2,18 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from txnscope.operators.reports import top_latest_sales
+from txnscope.operators.reports import region_risk, top_latest_sales
 from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.session import work_folder
 from txnscope.sources.landed import typed_rows
-from txnscope.sources.tables import PROCESSED
+from txnscope.schema import TXN_SCHEMA
+from txnscope.sources.ledger import LoadLedger
+from txnscope.sources.tables import PROCESSED, REGION_RESULTS
 from txnscope.streaming import ingest, jobs
-from txnscope.streaming.records import RECORD_SCHEMA, read_landed_files, read_records_stream, record_lines, records_from_lines
+from txnscope.streaming.lines import LANDED_LINES, LANDING_LOG, read_lines_stream
 
 HEADER = "timestamp,sending_address,receiving_address,amount,transaction_type,location_region,ip_prefix,login_frequency,session_duration,purchase_pattern,age_group,risk_score,anomaly"
 
@@ -23,35 +26,30 @@ FILES = {
 }
 
 
-def _records(spark):
-    rows = []
-    for i, (name, lines) in enumerate(FILES.items()):
-        body = "".join(line + "\n" for line in lines)
+def _land(spark, folder, files, first_hour=0):
+    """Deliver files, an hour apart, as new Parquet files under folder/lines and folder/log."""
+    for hour, (name, lines) in enumerate(files.items(), first_hour):
+        arrived = dt.datetime(2024, 1, 1, hour)
         etag = "same" if name in ("f1.csv", "f3.csv") else name
-        rows.append(
-            (name, dt.datetime(2024, 1, 1, i), len(body.encode()), etag, [(n + 1, text) for n, text in enumerate(lines)])
-        )
-    return spark.createDataFrame(rows, RECORD_SCHEMA)
-
-
-def _stage(spark, records, folder, names):
-    """Write the named records as one Parquet file each, so the stream sees them as new files."""
-    for name in names:
-        records.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(folder)
+        log = [(name, arrived, len("".join(f"{line}\n" for line in lines).encode()), etag)]
+        rows = [(name, n, line, arrived) for n, line in enumerate(lines, 1)]
+        for table, data, schema in (("lines", rows, LANDED_LINES), ("log", log, LANDING_LOG)):
+            spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}")
 
 
 def test_ingest_loads_each_file_once_across_restarts(spark):
     work = work_folder(spark, "stream-test")
-    records = _records(spark)
-    _stage(spark, records, f"{work}/landing", ["f1.csv", "f2.csv"])
     sink, checkpoint = f"{work}/processed", f"{work}/checkpoints"
-    ingest.run_until_done(ingest.start_ingest(read_records_stream(spark, f"{work}/landing", 1), sink, checkpoint))
-    assert ingest.loaded_rows(spark, sink).count() == 4
-    ingest.run_until_done(ingest.start_ingest(read_records_stream(spark, f"{work}/landing", 1), sink, checkpoint))
-    assert ingest.loaded_rows(spark, sink).count() == 4
-    _stage(spark, records, f"{work}/landing", ["f3.csv", "f4.csv"])
-    ingest.run_until_done(ingest.start_ingest(read_records_stream(spark, f"{work}/landing", 1), sink, checkpoint))
-    ledger = {r["file_name"]: r["rows_loaded"] for r in ingest.per_file_ledger(spark, sink, records).collect()}
+
+    def load():
+        ingest.run_until_done(ingest.start_ingest(read_lines_stream(spark, f"{work}/lines", 1), sink, checkpoint))
+        return ingest.loaded_rows(spark, sink).count()
+
+    _land(spark, work, {name: FILES[name] for name in ("f1.csv", "f2.csv")})
+    assert [load(), load()] == [4, 4]
+    _land(spark, work, {name: FILES[name] for name in ("f3.csv", "f4.csv")}, 2)
+    load()
+    ledger = {r["file_name"]: r["rows_loaded"] for r in ingest.per_file_ledger(spark, sink, spark.read.parquet(f"{work}/log")).collect()}
     assert ledger == {"f1.csv": 2, "f2.csv": 2, "f3.csv": 2, "f4.csv": 0}
     regions = sorted("<null>" if r["location_region"] is None else r["location_region"] for r in ingest.processed_rows(spark, sink).collect())
     assert regions == ["", "Asia", "Asia", "Europe", "Europe", "europe"]
@@ -59,15 +57,14 @@ def test_ingest_loads_each_file_once_across_restarts(spark):
 
 def test_maintained_reports_over_batches(spark):
     work = work_folder(spark, "stream-test")
-    records = _records(spark)
-    _stage(spark, records, f"{work}/landing", list(FILES))
+    _land(spark, work, FILES)
     wh = new_warehouse(spark)
-    counts = jobs.maintain_quality_counts(spark, f"{work}/landing", work, wh, 1).collect()[0]
+    counts = jobs.maintain_quality_counts(spark, f"{work}/lines", f"{work}/log", work, wh, 1).collect()[0]
     assert tuple(counts) == (6, 2, 4)
     for _run in range(2):  # the second run finds no new files
-        assert jobs.dedupe_landed_stream(spark, f"{work}/landing", work, wh, 1).count() == 4
+        assert jobs.dedupe_landed_stream(spark, f"{work}/lines", work, wh, 1).count() == 4
     assert wh.read(PROCESSED).count() == 4
-    arrivals = {r["hour_start"].hour: (r["files"], r["repeat_files"]) for r in jobs.file_arrivals(spark, f"{work}/landing", work, 1).collect()}
+    arrivals = {r["hour_start"].hour: (r["files"], r["repeat_files"]) for r in jobs.file_arrivals(spark, f"{work}/log", work, 1).collect()}
     assert arrivals == {0: (1, 0), 1: (1, 0), 2: (1, 1), 3: (1, 0)}
 
 
@@ -80,76 +77,49 @@ def test_latest_sale_state_ignores_late_older_rows(spark):
     ]
     for rows in batches:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/txn")
-    latest = {r["receiving_address"]: (r["amount"], r["timestamp"]) for r in jobs.maintain_latest_sales(spark, f"{work}/txn", work, new_warehouse(spark), 1).collect()}
+    latest = {r["receiving_address"]: (r["amount"], r["timestamp"]) for r in jobs.maintain_latest_sales(spark, f"{work}/txn", work, 1).collect()}
     assert latest == {"A": (1.0, 500), "B": (3.0, 200)}
 
 
-def test_real_files_become_records(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(HEADER + "\n1,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x\r\n\n")
-    (tmp_path / "b.csv").write_text("")
-    records = {r["file_name"].rsplit("/", 1)[-1]: r for r in read_landed_files(spark, str(tmp_path)).collect()}
-    # Spark gives zero-length files no input split, so b.csv yields no record.
-    assert set(records) == {"a.csv"}
-    assert [tuple(x) for x in records["a.csv"]["lines"]] == [(1, HEADER), (2, "1,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x\r"), (3, "")]
-    assert records["a.csv"]["size_bytes"] == len((HEADER + "\n1,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x\r\n\n").encode())
+def test_a_batch_writes_only_the_receivers_that_it_touches(spark):
+    work = work_folder(spark, "stream-test")
+    for receivers in ("ABCDEF", "A", "BX"):
+        rows = spark.createDataFrame([(r, 5) for r in receivers], "receiving_address string, timestamp bigint")
+        rows = rows.withColumns({f.name: F.lit("sale" if f.name == "transaction_type" else None).cast(f.dataType) for f in TXN_SCHEMA if f.name not in rows.columns})
+        rows.select(*TXN_SCHEMA.names).coalesce(1).write.mode("append").parquet(f"{work}/txn")
+        assert jobs.maintain_latest_sales(spark, f"{work}/txn", work).count() == (7 if receivers == "BX" else 6)
+    written = [spark.read.parquet(f"{load.folder}/latest_sales").count() for load in LoadLedger(spark, f"{work}/latest").loads()]
+    assert written == [6, 1, 2]
+
+
+def _line(timestamp, receiver="A"):
+    return f"{timestamp},s,{receiver},1.0,sale,Asia,1,1,1,p,g,1.0,x"
 
 
 def test_watermark_closes_hours_and_drops_later_rows(spark):
     work = work_folder(spark, "stream-test")
     base = 1_700_000_000 - 1_700_000_000 % 3600
-
-    def record(name, hour, seconds):
-        lines = [HEADER] + [f"{base + s},s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x" for s in seconds]
-        return (name, dt.datetime(2024, 1, 1, hour), 1, name, [(n + 1, text) for n, text in enumerate(lines)])
-
     # Made-up deliveries: hour 0 rows, rows three days later (hour 0 closes), then a late row for hour 0.
-    batches = [
-        record("a.csv", 0, [10, 20]),
-        record("b.csv", 1, [3 * 86400 + 5]),
-        record("c.csv", 2, [3 * 86400 + 100]),
-        record("d.csv", 3, [30, 3 * 86400 + 3700]),
-    ]
-    for row in batches:
-        spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
-    closed = {
-        int(r["hour_start"].timestamp()) if r["hour_start"].tzinfo else r["hour_start"]: r["txn_count"]
-        for r in jobs.hourly_volume_watermarked(spark, f"{work}/landing", work, 1, "1 day").collect()
-    }
-    counts = sorted(closed.values())
+    batches = {"a.csv": [10, 20], "b.csv": [3 * 86400 + 5], "c.csv": [3 * 86400 + 100], "d.csv": [30, 3 * 86400 + 3700]}
+    files = {name: [HEADER, *(_line(base + s) for s in seconds)] for name, seconds in batches.items()}
+    files["c.csv"] += [_line(""), _line(4_102_444_800_000)]
+    _land(spark, work, files)
+    closed = jobs.hourly_volume_watermarked(spark, f"{work}/lines", work, 1, "1 day").collect()
     # Hour 0 is emitted once with its two on-time rows; the late row, arriving after
     # hour 0 was emitted, is dropped; the hours three days on stay open.
-    assert counts == [2]
-
-
-def test_stream_from_real_files_loads_new_files_only(spark, tmp_path):
-    from txnscope.streaming.records import read_landed_files_stream
-
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    (landing / "a.csv").write_text(HEADER + "\n1,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x\n2,s,B,2.0,sale,Asia,1,1,1,p,g,1.0,x\n")
-    work = work_folder(spark, "stream-test")
-    sink, checkpoint = f"{work}/processed", f"{work}/checkpoints"
-    ingest.run_until_done(ingest.start_ingest(read_landed_files_stream(spark, str(landing)), sink, checkpoint))
-    assert ingest.loaded_rows(spark, sink).count() == 2
-    (landing / "b.csv").write_text(HEADER + "\r\n3,s,C,3.0,sale,Asia,1,1,1,p,g,1.0,x\r\n")
-    ingest.run_until_done(ingest.start_ingest(read_landed_files_stream(spark, str(landing)), sink, checkpoint))
-    rows = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["anomaly"]) for r in ingest.loaded_rows(spark, sink).collect())
-    assert rows == [("a.csv", 2, "x"), ("a.csv", 3, "x"), ("b.csv", 2, "x")]
+    assert [r["txn_count"] for r in closed] == [2]
+    outside = spark.read.parquet(f"{work}/without_hour").collect()
+    assert sorted((r.line_no, r.timestamp) for r in outside) == [(3, None), (4, 4_102_444_800_000)]
 
 
 def test_bounded_dedupe_drops_copies_within_the_horizon(spark):
     from txnscope.streaming.reports import distinct_rows_stream
 
     work = work_folder(spark, "stream-test")
-    line = "1700000000,s,A,1.0,sale,Asia,1,1,1,p,g,1.0,x"
     # Made-up deliveries: the same row twice, then once more in a later file, plus a row without a timestamp twice.
-    rows = [
-        ("a.csv", dt.datetime(2024, 1, 1, 0), 1, "a", [(1, HEADER), (2, line), (3, line), (4, ",s,B,1.0,sale,Asia,1,1,1,p,g,1.0,x")]),
-        ("b.csv", dt.datetime(2024, 1, 1, 1), 1, "b", [(1, HEADER), (2, line), (3, ",s,B,1.0,sale,Asia,1,1,1,p,g,1.0,x")]),
-    ]
-    for row in rows:
-        spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
-    stream = distinct_rows_stream(read_records_stream(spark, f"{work}/landing", 1), within="1 day")
+    files = {"a.csv": [HEADER, _line(1700000000), _line(1700000000), _line("", "B")], "b.csv": [HEADER, _line(1700000000), _line("", "B")]}
+    _land(spark, work, files)
+    stream = distinct_rows_stream(read_lines_stream(spark, f"{work}/lines", 1), within="1 day")
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{work}/ck")
@@ -166,11 +136,13 @@ def test_results_are_refreshed_after_every_load(spark, sf001, tmp_path):
     inputs, warehouse = Inputs(spark, sf001), new_warehouse(spark)
     txn, landing, work = (str(tmp_path / name) for name in ("txn", "landing", "work"))
     inputs.txn.write.parquet(txn)
-    records = records_from_lines(inputs.lines, inputs.landing_files)
+    lines = inputs.lines.withColumn("line_no", F.col("line_no").cast("bigint")).withColumn("arrived_at", F.lit(None).cast("timestamp"))
     half = F.abs(F.hash("file_name")) % 2
     for load in range(2):
-        records.where(half == load).write.mode("append").parquet(landing)
+        lines.where(half == load).select(*LANDED_LINES.names).write.mode("append").parquet(landing)
         got = jobs.refresh_results(spark, txn, landing, work, warehouse).collect()
-        loaded = typed_rows(record_lines(records.where(half <= load)), keep_position=False)
-        expected = top_latest_sales(inputs.txn.unionByName(loaded), 3).collect()
-        assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+        processed = inputs.txn.unionByName(typed_rows(lines.where(half <= load), keep_position=False))
+        assert [tuple(r) for r in got] == [tuple(r) for r in top_latest_sales(processed, 3).collect()]
+        regions = {r.location_region: r.avg_risk_score for r in warehouse.read(REGION_RESULTS).collect()}
+        expected = {r.location_region: r.avg_risk_score for r in region_risk(processed).collect()}
+        assert regions == pytest.approx(expected, nan_ok=True)

@@ -1,10 +1,4 @@
 """Structured Streaming loads and continuously maintained reports.
 
-Landed files reach a stream as *landed records*, one row per file:
-``file_name``, ``arrived_at``, ``size_bytes``, ``etag`` and ``lines`` (an
-array of ``line_no``/``line`` structs).  A file is the unit of arrival.
-``records.read_landed_files_stream`` builds records from a folder of real
-files (Spark skips zero-length files there); ``records.records_from_lines``
-builds them from an extracted lines table and its landing log, empty files
-included, and ``records.read_records_stream`` reads records stored as Parquet.
+Landed files reach a stream as rows, one per line (``lines``), beside the landing log.
 """

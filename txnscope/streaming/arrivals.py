@@ -57,9 +57,9 @@ def _flag_repeats(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     )
 
 
-def flagged_files_stream(records: DataFrame) -> DataFrame:
+def flagged_files_stream(log: DataFrame) -> DataFrame:
     """One row per arriving file with ``is_repeat``: its etag belongs to a file that arrived earlier."""
-    files = records.select(
+    files = log.select(
         "file_name", F.unix_micros("arrived_at").alias("arrived_us"), "size_bytes", "etag"
     )
     return files.groupBy("etag").applyInPandasWithState(
@@ -67,12 +67,12 @@ def flagged_files_stream(records: DataFrame) -> DataFrame:
     )
 
 
-def start_flagging(records: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_flagging(log: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = (
-        flagged_files_stream(records)
+        flagged_files_stream(log)
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", resumable_checkpoint(records.sparkSession, checkpoint))
+        .option("checkpointLocation", resumable_checkpoint(log.sparkSession, checkpoint))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(sink)

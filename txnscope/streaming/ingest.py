@@ -22,22 +22,15 @@ from txnscope.streaming.checkpoints import resumable_checkpoint
 
 from txnscope.schema import LOADED_SCHEMA, TXN_COLUMNS
 from txnscope.sources.landed import typed_rows
-from txnscope.streaming.records import record_lines
 
 
-
-def loaded_rows_stream(records: DataFrame) -> DataFrame:
-    """Typed data rows of streamed records, with the file and line each row came from."""
-    return typed_rows(record_lines(records))
-
-
-def start_ingest(records: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start appending typed rows of ``records`` to the Parquet sink folder ``sink``."""
+def start_ingest(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start appending the typed data rows of streamed lines, with their file and line number, to the Parquet folder ``sink``."""
     writer = (
-        loaded_rows_stream(records)
+        typed_rows(lines)
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", resumable_checkpoint(records.sparkSession, checkpoint))
+        .option("checkpointLocation", resumable_checkpoint(lines.sparkSession, checkpoint))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(sink)

@@ -16,15 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnscope.streaming.checkpoints import resumable_checkpoint
 
-from txnscope.functions.parse import drop_final_cr, field_at, split_fields
+from txnscope.functions.parse import field_at, split_fields
 from txnscope.functions.predicates import SECONDS_MAX, SECONDS_MIN
 from txnscope.operators.analytics import MAX_EPOCH_SECOND
-from txnscope.operators.ordering import first_in_order, sort_orders
 from txnscope.operators.quality import region_error
-from txnscope.operators.reports import BY_AMOUNT, LATEST, sales
 from txnscope.schema import TXN_COLUMNS
-from txnscope.sources.landed import typed_rows
-from txnscope.streaming.records import record_lines
+from txnscope.sources.landed import data_lines, typed_rows
 
 
 def start_snapshots(
@@ -48,54 +45,19 @@ def region_risk_state(txn: DataFrame) -> DataFrame:
     return txn.groupBy("location_region").agg(F.avg("risk_score").alias("avg_risk_score"))
 
 
-def latest_sale_state(txn: DataFrame) -> DataFrame:
-    """Each receiver's latest sale over all rows received so far, whatever their arrival order.
-
-    The state per receiver is one ``min`` over an ordering struct, so a late
-    row with an older timestamp never replaces a newer sale.
-    """
-    picked = first_in_order(
-        sales(txn).select("receiving_address", "amount", "timestamp"),
-        ["receiving_address"],
-        LATEST,
-        ["amount", "timestamp"],
-    )
-    return picked.select("receiving_address", "amount", "timestamp")
-
-
-def top_of_snapshot(latest: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` largest latest sales of a snapshot, in ranking order."""
-    return latest.orderBy(*sort_orders(BY_AMOUNT)).limit(k)
-
-
-def _data_row_lines(lines: Column) -> Column:
-    return F.filter(lines, lambda l: (l["line_no"] != 1) & (drop_final_cr(l["line"]) != F.lit("")))
-
-
-def quality_counts_state(records: DataFrame) -> DataFrame:
-    """One row over all files received: data_rows, rows_with_errors, files_seen.
-
-    Counts are taken per record from its array of lines (no explode), then
-    summed; a record exists for every file, so empty files count as seen.
-    """
-    data = _data_row_lines(F.col("lines"))
-    region_at = TXN_COLUMNS.index("location_region")
-
-    def has_bad_region(line: Column) -> Column:
-        return region_error(field_at(split_fields(drop_final_cr(line["line"])), region_at))
-
-    per_file = records.select(
-        F.size(data).alias("_rows"),
-        F.size(F.filter(data, has_bad_region)).alias("_errors"),
-    )
-    return per_file.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("data_rows"),
-        F.coalesce(F.sum("_errors"), F.lit(0)).cast("bigint").alias("rows_with_errors"),
-        F.count(F.lit(1)).cast("bigint").alias("files_seen"),
+def quality_counts_state(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """One row over all files received: data_rows, rows_with_errors, files_seen (files without lines too)."""
+    region = field_at(split_fields(F.col("line")), TXN_COLUMNS.index("location_region"))
+    rows = data_lines(lines).select(F.lit(1).alias("_row"), region_error(region).cast("int").alias("_error"), F.lit(0).alias("_file"))
+    files = log.select(F.lit(0).alias("_row"), F.lit(0).alias("_error"), F.lit(1).alias("_file"))
+    return rows.unionByName(files).agg(
+        F.coalesce(F.sum("_row"), F.lit(0)).cast("bigint").alias("data_rows"),
+        F.coalesce(F.sum("_error"), F.lit(0)).cast("bigint").alias("rows_with_errors"),
+        F.coalesce(F.sum("_file"), F.lit(0)).cast("bigint").alias("files_seen"),
     )
 
 
-def distinct_rows_stream(records: DataFrame, within: str | None = None) -> DataFrame:
+def distinct_rows_stream(lines: DataFrame, within: str | None = None) -> DataFrame:
     """Typed rows passed on the first time their 13 values occur (NULL equals NULL, NaN equals NaN).
 
     By default the seen-row state keeps every distinct row, which is what
@@ -106,7 +68,7 @@ def distinct_rows_stream(records: DataFrame, within: str | None = None) -> DataF
     first copy, and rows without a plausible epoch-second timestamp are passed
     on as they come.
     """
-    rows = typed_rows(record_lines(records), keep_position=False)
+    rows = typed_rows(lines, keep_position=False)
     if within is None:
         return rows.dropDuplicates(TXN_COLUMNS)
     plausible = F.col("timestamp").between(SECONDS_MIN, SECONDS_MAX)
@@ -119,16 +81,16 @@ def hour_start(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(F.floor(epoch_seconds / F.lit(3600)) * F.lit(3600))
 
 
-def hourly_volume_state(records: DataFrame) -> DataFrame:
+def hourly_volume_state(lines: DataFrame) -> DataFrame:
     """Rows and amount per event-time hour, updated whenever rows of that hour arrive (no lateness cut)."""
-    rows = typed_rows(record_lines(records), keep_position=False)
+    rows = typed_rows(lines, keep_position=False)
     rows = rows.where(F.col("timestamp").between(0, MAX_EPOCH_SECOND))
     return rows.groupBy(hour_start(F.col("timestamp")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount")
     )
 
 
-def hourly_volume_watermarked(records: DataFrame, lateness: str = "2 days") -> DataFrame:
+def hourly_volume_watermarked(lines: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Rows and amount per event-time hour with bounded state (``append`` mode).
 
     An hour is emitted once the watermark (largest event time seen in earlier
@@ -138,7 +100,7 @@ def hourly_volume_watermarked(records: DataFrame, lateness: str = "2 days") -> D
     plausible epoch seconds (years 2000 to 2100) take part, so a stray
     far-future or millisecond value cannot close every window at once.
     """
-    rows = typed_rows(record_lines(records), keep_position=False)
+    rows = typed_rows(lines, keep_position=False)
     rows = rows.where(F.col("timestamp").between(SECONDS_MIN, SECONDS_MAX))
     rows = rows.select(F.timestamp_seconds("timestamp").alias("event_time"), "amount")
     windows = (
@@ -149,9 +111,14 @@ def hourly_volume_watermarked(records: DataFrame, lateness: str = "2 days") -> D
     return windows.select(F.col("window.start").alias("hour_start"), "txn_count", "total_amount")
 
 
-def late_rows_by_arrival_day_state(records: DataFrame, allowance_seconds: int = 86_400) -> DataFrame:
+def rows_without_hour(lines: DataFrame) -> DataFrame:
+    """Typed rows that ``hourly_volume_watermarked`` leaves out, with their file and line number."""
+    return typed_rows(lines).where(~F.coalesce(F.col("timestamp").between(SECONDS_MIN, SECONDS_MAX), F.lit(False)))
+
+
+def late_rows_by_arrival_day_state(lines: DataFrame, allowance_seconds: int = 86_400) -> DataFrame:
     """Per UTC arrival day: data rows and rows older than ``allowance_seconds`` when their file arrived."""
-    rows = typed_rows(record_lines(records, keep=("arrived_at",)), keep_position=False, carry=("arrived_at",))
+    rows = typed_rows(lines, keep_position=False, carry=("arrived_at",))
     arrived = F.unix_seconds("arrived_at")
     late = F.col("timestamp").isNotNull() & (F.try_subtract(arrived, F.col("timestamp")) > allowance_seconds)
     day = F.date_from_unix_date(F.floor(arrived / F.lit(86400)).cast("int"))
