@@ -77,3 +77,16 @@ def test_outliers_meet_their_statistics_without_a_shuffle(txn):
     text = _plan(analytics.amount_outliers_by_type(txn))
     assert "BroadcastHashJoin" in text
     assert "Exchange hashpartitioning" not in text
+
+
+@pytest.mark.parametrize("job", [reports.sale_recency_rank, analytics.sale_gap_per_receiver, analytics.running_amount_per_receiver])
+def test_sequences_shuffle_the_rows_once(spark, txn, job):
+    """With large tables, one exchange has whole rows; three more have one row per receiver and hour."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan(job(txn))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in text and "rangepartitioning" not in text and "Scan ExistingRDD" not in text
+    assert text.count("Exchange hashpartitioning(_group") == 4

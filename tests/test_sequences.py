@@ -16,7 +16,8 @@ def _rows(n=3000, seed=7):
     rows = []
     for i in range(n):
         key = "hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", "c", None, ""])
-        ts = rnd.choice([None, rnd.randint(0, 50)]) if rnd.random() < 0.05 else rnd.randint(0, 50)
+        second = rnd.randint(-3, 12) * 1800 + rnd.randint(0, 2)  # several hours, with ties
+        ts = rnd.choice([None, second]) if rnd.random() < 0.05 else second
         amount = rnd.choice([None, float("nan"), rnd.randint(0, 9) * 0.5])
         rows.append((key, ts, amount, i))
     return rows
@@ -29,7 +30,7 @@ def _frame(spark):
 def test_number_within_matches_row_number(spark):
     df = _frame(spark)
     order = [desc("ts"), desc("amount"), asc("id")]
-    got = number_within(df, ["k"], order, "rn", slices=7)
+    got = number_within(df, ["k"], order, "rn")
     w = Window.partitionBy("k").orderBy(F.col("ts").desc_nulls_last(), F.col("amount").desc_nulls_last(), "id")
     expected = df.withColumn("rn", F.row_number().over(w))
     assert sorted(tuple(r) for r in got.select("id", "rn").collect()) == sorted(
@@ -39,14 +40,14 @@ def test_number_within_matches_row_number(spark):
 
 def test_previous_and_running_sum_match_windows(spark):
     df = _frame(spark).where(F.col("ts").isNotNull())
-    prev = previous_within(df, ["k"], "ts", "ts", "prev", slices=5)
+    prev = previous_within(df, ["k"], "ts", "prev")
     w = Window.partitionBy("k").orderBy("ts")
     exp_prev = df.withColumn("prev", F.lag("ts").over(w))
     assert Counter((r["k"], r["ts"], r["prev"]) for r in prev.collect()) == Counter(
         (r["k"], r["ts"], r["prev"]) for r in exp_prev.collect()
     )
     clean = df.where(~F.isnan("amount") | F.col("amount").isNull())
-    run = running_sum_within(clean, ["k"], "ts", "amount", "total", slices=5)
+    run = running_sum_within(clean, ["k"], "ts", "amount", "total")
     w_range = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     exp_run = clean.withColumn("total", F.sum("amount").over(w_range))
     got = {r["id"]: r["total"] for r in run.collect()}

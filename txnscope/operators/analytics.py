@@ -136,7 +136,7 @@ def sale_gap_per_receiver(txn: DataFrame) -> DataFrame:
     """Seconds since the same receiver's previous sale (NULL for the first; equal timestamps give 0)."""
     s = sales(txn).where(F.col("timestamp").isNotNull() & F.col("receiving_address").isNotNull())
     s = s.select("receiving_address", "timestamp")
-    prev = previous_within(s, ["receiving_address"], "timestamp", "timestamp", "_prev")
+    prev = previous_within(s, ["receiving_address"], "timestamp", "_prev")
     return prev.select(
         "receiving_address", "timestamp", F.try_subtract(F.col("timestamp"), F.col("_prev")).alias("gap_seconds")
     )

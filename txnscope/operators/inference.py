@@ -53,7 +53,8 @@ def infer_types(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
             F.count_if(present).alias(f"n{i}"),
             F.count_if(present & parse_int(v).isNull()).alias(f"not_int{i}"),
             F.count_if(present & parse_long(v).isNull()).alias(f"not_long{i}"),
-            F.count_if(present & parse_double(v).isNull()).alias(f"not_double{i}"),
+            # "Infinity" is a number in a double column, but not a sign that a column holds numbers.
+            F.count_if(present & (parse_double(v).isNull() | F.contains(F.lower(v), F.lit("inf")))).alias(f"not_double{i}"),
         ]
     wide = rows.agg(*aggs)
 

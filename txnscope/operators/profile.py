@@ -6,13 +6,14 @@ so the data is scanned once however many columns it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnscope.functions.predicates import is_missing
 from txnscope.operators.ordering import Key, first_in_order, sort_orders
 from txnscope.operators.sequences import ordinal
-from txnscope.schema import TXN_COLUMNS, type_name
+from txnscope.schema import type_name
 
 
 def _stack(wide: DataFrame, rows: list) -> DataFrame:
@@ -20,15 +21,14 @@ def _stack(wide: DataFrame, rows: list) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def column_summary(df: DataFrame) -> DataFrame:
-    """Per column: position, name, type name, present and missing counts, and the row count.
+def _counts(df: DataFrame) -> list[Column]:
+    """The row count and each column's missing values, as aggregates."""
+    missing = [F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f"_m{i}") for i, f in enumerate(df.schema.fields)]
+    return [F.count(F.lit(1)).alias("_rows"), *missing]
 
-    Present means neither NULL nor NaN; missing is the rest.
-    """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(is_missing(F.col(f.name), f.dataType)).alias(f"_m{i}") for i, f in enumerate(fields)]
-    wide = df.agg(*aggs)
+
+def _summary(counts: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """One row per column from the single row of counts."""
     rows = [
         F.struct(
             F.lit(i + 1).cast("int").alias("position"),
@@ -40,7 +40,23 @@ def column_summary(df: DataFrame) -> DataFrame:
         )
         for i, f in enumerate(fields)
     ]
-    return _stack(wide, rows)
+    return _stack(counts, rows)
+
+
+def column_summary(df: DataFrame) -> DataFrame:
+    """Per column: position, name, type name, present and missing counts, and the row count.
+
+    Present means neither NULL nor NaN; missing is the rest.
+    """
+    return _summary(df.agg(*_counts(df)), df.schema.fields)
+
+
+def write_and_summarise(df: DataFrame, folder: str, columns: list[str]) -> DataFrame:
+    """Write df as Parquet and return the summary of ``columns``, counted while the rows were written."""
+    chosen, counted = df.select(columns), Observation()
+    df.observe(counted, *_counts(chosen)).write.parquet(folder)
+    counts = df.sparkSession.createDataFrame([Row(**counted.get)])
+    return _summary(counts, chosen.schema.fields)
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -80,7 +96,3 @@ def distinct_first_seen(df: DataFrame, column: str, order: list[Key], name: str
     ranked = ordinal(firsts, order, name)
     return ranked.select(F.col(name), column).orderBy(name)
 
-
-def eda_profile(typed: DataFrame) -> DataFrame:
-    """Column summary of typed landed rows (the 13 transaction columns)."""
-    return column_summary(typed.select(*TXN_COLUMNS))

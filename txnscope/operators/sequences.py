@@ -3,34 +3,27 @@
 Row numbers, previous values and running sums within a group normally need
 a window partitioned by the group, which puts every row of a group in one
 task.  When one receiver holds a tenth or a third of all rows that task is
-the whole job.  These operators instead:
-
-1. range-partition the rows by (group, order) into a fixed number of
-   partitions, so a hot group is cut into consecutive slices that run in
-   parallel;
-2. compute the window result inside each (slice, group);
-3. aggregate each (slice, group) to one row, and prefix-combine those rows
-   over the earlier slices of the same group (a small table: a group can
-   continue from an earlier slice only as the first group of a slice, so it
-   has at most one row per slice);
-4. broadcast that carry table (its size is bounded by the slice count) and
-   add the carried value to the local result.
-
-The sliced rows are written once with ``checkpoint()`` to the session's
-shared checkpoint folder.  Both the local step and the carry step then read
-the same slices: a range partitioner samples its input afresh each time it
-runs, so two plan branches that each ran it could cut at different bounds.
-The checkpoint also cuts the lineage, so a lost executor re-reads the slice
-instead of re-running the sort.  Rows equal on (group, order) always land in
-one slice, so peers of a RANGE frame are never split.
+the whole job.  These operators cut each group into hours instead:
+
+1. every row belongs to a bucket, the hour of its time, and buckets sort as rows do;
+2. the window result is computed inside each (group, bucket);
+3. one aggregated row per (group, bucket) gives the value carried over from the
+   group's earlier buckets;
+4. rows and carried values meet in a join on (group, bucket), the same keys as in
+   step 2, so the rows are shuffled once.
+
+``ordinal`` numbers a whole frame, which has no groups to cut: it range-partitions
+the rows and writes them once with ``checkpoint()``, because a range partitioner samples its
+input afresh each time it runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnscope.operators.ordering import Key, sort_orders
 from txnscope.session import shared_root
@@ -55,125 +48,65 @@ def spread(df: DataFrame, group_by: Sequence[str], order: Sequence[Key], slices:
     return tagged.checkpoint(eager=True)
 
 
-def _with_carry(
-    spread_df: DataFrame,
-    local: DataFrame,
-    group_by: Sequence[str],
-    slice_aggs: Sequence[Column],
-    carries: dict[str, Callable[[object], Column]],
-) -> DataFrame:
-    """Join each row of ``local`` with values carried from earlier slices of its group."""
-    per_slice = spread_df.groupBy(_SLICE, *group_by).agg(*slice_aggs)
-    earlier = Window.partitionBy(*group_by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    first = F.row_number().over(Window.partitionBy(*group_by).orderBy(_SLICE))
-    carry = (
-        per_slice.select(
-            _SLICE,
-            *group_by,
-            first.alias("_pos"),
-            *[make(earlier).alias(name) for name, make in carries.items()],
-        )
-        .where(F.col("_pos") > 1)
-        .select(
-            F.col(_SLICE).alias("_c_slice"),
-            *[F.col(g).alias(f"_c_{g}") for g in group_by],
-            *carries.keys(),
-        )
-    )
-    cond = F.col(_SLICE) == F.col("_c_slice")
-    for g in group_by:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
-    # At most one carry row per slice: a proven bound, so broadcasting is safe.
-    joined = local.join(F.broadcast(carry), cond, "left")
-    return joined.drop("_c_slice", *[f"_c_{g}" for g in group_by])
-
-
-def number_within(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order: Sequence[Key],
-    name: str = "rn",
-    slices: int | None = None,
-) -> DataFrame:
-    """``row_number()`` within each group by ``order``; groups compare exactly, NULL as one."""
-    s = spread(df, group_by, order, slices)
-    w = Window.partitionBy(_SLICE, *group_by).orderBy(*sort_orders(order))
-    local = s.withColumn("_local", F.row_number().over(w))
-    out = _with_carry(
-        s,
-        local,
-        group_by,
-        [F.count(F.lit(1)).alias("_n")],
-        {"_carry_n": lambda w_: F.sum("_n").over(w_)},
-    )
-    return out.withColumn(name, (F.col("_local") + F.coalesce(F.col("_carry_n"), F.lit(0))).cast("int")).drop(
-        "_local", "_carry_n", _SLICE
-    )
+_KEYS = "_group", "_hour", "_rest"
+_LAST = 2**62
 
 
-def previous_within(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_by: str,
-    value: str,
-    name: str,
-    slices: int | None = None,
-) -> DataFrame:
-    """The previous row's ``value`` within each group, ordered ascending by ``order_by``.
+def _with_buckets(df: DataFrame, group_by: Sequence[str], order: Sequence[Key]) -> DataFrame:
+    """Add the keys of each row's group and bucket, none of them NULL; a group's buckets sort in ``order``.
 
-    ``order_by`` must be non-decreasing with ``value``'s carry (used with
-    ``value == order_by``, e.g. the previous timestamp).
+    The first sort key must be a time in seconds.  Rows without one come last; if the second
+    key is a double, they are parted by its whole part.
     """
-    s = spread(df, group_by, [Key(order_by)], slices)
-    w = Window.partitionBy(_SLICE, *group_by).orderBy(F.col(order_by).asc_nulls_last())
-    local = s.withColumn("_local", F.lag(value).over(w))
-    out = _with_carry(
-        s,
-        local,
-        group_by,
-        [F.max(value).alias("_last")],
-        {"_carry_last": lambda w_: F.max("_last").over(w_)},
-    )
-    return out.withColumn(name, F.coalesce(F.col("_local"), F.col("_carry_last"))).drop(
-        "_local", "_carry_last", _SLICE
-    )
+    first = F.col(order[0].name)
+    hour = F.expr(f"`{order[0].name}` div 3600")
+    rest = F.lit(0)
+    if len(order) > 1 and isinstance(df.schema[order[1].name].dataType, T.DoubleType):
+        # NaN counts as the greatest number.
+        whole = F.greatest(F.least(F.col(order[1].name), F.lit(4e18)), F.lit(-4e18)).cast("bigint")
+        rest = F.when(first.isNull(), F.when(F.col(order[1].name).isNull(), _LAST).otherwise(-whole if order[1].descending else whole)).otherwise(0)
+    group = F.concat(*(F.coalesce(F.concat(F.length(g), F.lit(":"), F.col(g)), F.lit("none")) for g in group_by))
+    return df.withColumns({"_group": group, "_hour": F.coalesce(-hour if order[0].descending else hour, F.lit(_LAST)), "_rest": rest.cast("bigint")})
+
+
+def _carried(bucketed: DataFrame, amounts: Sequence[Column], carries: Sequence[Column]) -> DataFrame:
+    """Per group and bucket, aggregates over the group's earlier buckets; ``carries`` use the names in ``amounts``.
+
+    A group has at most one row per hour here, however many rows it had.
+    """
+    earlier = Window.partitionBy("_group").orderBy("_hour", "_rest").rowsBetween(Window.unboundedPreceding, -1)
+    return bucketed.groupBy(*_KEYS).agg(*amounts).select(*_KEYS, *(c.over(earlier).alias(f"_carry{i}") for i, c in enumerate(carries)))
+
+
+def number_within(df: DataFrame, group_by: Sequence[str], order: Sequence[Key], name: str = "rn") -> DataFrame:
+    """``row_number()`` within each group by ``order``, whose first key is a time in seconds; NULL is a group."""
+    rows = _with_buckets(df, group_by, order)
+    carried = _carried(rows, [F.count(F.lit(1)).alias("_n")], [F.sum("_n")])
+    local = F.row_number().over(Window.partitionBy(*_KEYS).orderBy(*sort_orders(order)))
+    joined = rows.withColumn("_local", local).join(carried, list(_KEYS))
+    return joined.select(*df.columns, (F.col("_local") + F.coalesce("_carry0", F.lit(0))).cast("int").alias(name))
+
 
+def previous_within(df: DataFrame, group_by: Sequence[str], time: str, name: str) -> DataFrame:
+    """The previous row's ``time`` (in seconds) within each group, in ascending order."""
+    rows = _with_buckets(df, group_by, [Key(time)])
+    carried = _carried(rows, [F.max(time).alias("_last")], [F.max("_last")])
+    local = F.lag(time).over(Window.partitionBy(*_KEYS).orderBy(F.col(time).asc_nulls_last()))
+    return rows.withColumn("_local", local).join(carried, list(_KEYS)).select(*df.columns, F.coalesce("_local", "_carry0").alias(name))
 
-def running_sum_within(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_by: str,
-    value: str,
-    name: str,
-    slices: int | None = None,
-) -> DataFrame:
-    """Sum of ``value`` over rows of the group with ``order_by`` at most the row's.
 
-    Rows with equal ``order_by`` share one result (a RANGE frame).  NULL values
+def running_sum_within(df: DataFrame, group_by: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over the rows of the group whose ``time`` (in seconds) is at most the row's.
+
+    Rows with equal times share one result (a RANGE frame).  NULL values
     are skipped; the result is NULL while no value has been seen; NaN spreads.
     """
-    s = spread(df, group_by, [Key(order_by)], slices)
-    w = (
-        Window.partitionBy(_SLICE, *group_by)
-        .orderBy(F.col(order_by).asc_nulls_last())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = s.withColumn("_local", F.sum(value).over(w))
-    out = _with_carry(
-        s,
-        local,
-        group_by,
-        [F.sum(value).alias("_s"), F.count(value).alias("_nn")],
-        {
-            "_carry_s": lambda w_: F.sum("_s").over(w_),
-            "_carry_nn": lambda w_: F.sum("_nn").over(w_),
-        },
-    )
-    seen_before = F.coalesce(F.col("_carry_nn"), F.lit(0)) > 0
-    total = F.when(F.col("_local").isNull() & ~seen_before, F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col("_local"), F.lit(0.0)) + F.when(seen_before, F.col("_carry_s")).otherwise(F.lit(0.0))
-    )
-    return out.withColumn(name, total).drop("_local", "_carry_s", "_carry_nn", _SLICE)
+    rows = _with_buckets(df, group_by, [Key(time)])
+    carried = _carried(rows, [F.sum(value).alias("_sum")], [F.sum("_sum")])
+    so_far = Window.partitionBy(*_KEYS).orderBy(F.col(time).asc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.withColumn("_local", F.sum(value).over(so_far)).join(carried, list(_KEYS))
+    both = F.coalesce(F.col("_local") + F.col("_carry0"), "_local", "_carry0")
+    return joined.select(*df.columns, both.alias(name))
 
 
 def ordinal(df: DataFrame, order: Sequence[Key], name: str, slices: int | None = None) -> DataFrame:

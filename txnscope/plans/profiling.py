@@ -62,15 +62,9 @@ def first_seen_in_file_order(typed: DataFrame, landing_files: DataFrame, column:
     return profile.distinct_first_seen(firsts.join(arrivals, "file_name", "left"), column, FILE_ORDER)
 
 
-def head_sample_rows(inputs: Inputs, n: int = 5000) -> DataFrame:
-    """The first ``n`` landed data rows in file order, numbered from 1."""
-    sample = head_in_file_order(typed_rows(inputs.lines), inputs.landing_files, n)
-    return sample.select("row_number", *TXN_COLUMNS)
-
-
-def export_head_sample(inputs: Inputs, folder: str, n: int = 5000) -> DataFrame:
-    """Write the head sample's 13 columns as CSV with a header, replacing an earlier export; returns the numbered rows."""
-    sample = head_sample_rows(inputs, n)
+def export_head_sample(typed: DataFrame, landing_files: DataFrame, folder: str, n: int = 5000) -> DataFrame:
+    """Write the first ``n`` rows in file order as CSV with a header, replacing an earlier export; returns the numbered rows."""
+    sample = head_in_file_order(typed, landing_files, n).select("row_number", *TXN_COLUMNS)
     export_csv(sample.coalesce(1).sortWithinPartitions("row_number").select(TXN_COLUMNS), folder)
     return sample
 
@@ -78,7 +72,7 @@ def export_head_sample(inputs: Inputs, folder: str, n: int = 5000) -> DataFrame:
 def head_sample(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the first 5,000 landed data rows in file order as CSV; returns the exported rows."""
     inputs = Inputs(spark, data_dir)
-    return export_head_sample(inputs, folder or work_folder(spark, "head-sample"))
+    return export_head_sample(typed_rows(inputs.lines), inputs.landing_files, folder or work_folder(spark, "head-sample"))
 
 
 def distinct_regions_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +82,18 @@ def distinct_regions_first_seen(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def eda_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Profile the typed landed rows per column; also export the head sample and the region list."""
+    """Profile the typed landed rows per column; also export the head sample and the region list.
+
+    The landed lines are parsed once, into a table of typed rows that is kept beside the exports.
+    """
     inputs = Inputs(spark, data_dir)
     out = folder or work_folder(spark, "eda")
-    export_head_sample(inputs, f"{out}/head_sample")
-    regions = first_seen_in_file_order(typed_rows(inputs.lines), inputs.landing_files, "location_region")
-    regions.write.parquet(f"{out}/regions_first_seen")
-    return profile.eda_profile(typed_rows(inputs.lines))
+    typed = typed_rows(inputs.lines)
+    summary = profile.write_and_summarise(typed, f"{out}/rows", TXN_COLUMNS)
+    rows = spark.read.schema(typed.schema).parquet(f"{out}/rows")
+    export_head_sample(rows, inputs.landing_files, f"{out}/head_sample")
+    first_seen_in_file_order(rows, inputs.landing_files, "location_region").write.parquet(f"{out}/regions_first_seen")
+    return summary
 
 
 # ---------------------------------------------------------------------------
