@@ -2,7 +2,7 @@
 
 import pytest
 
-from txnscope.plans import checks, graphs, loads, profiling, reports, scans
+from txnscope.plans import checks, graphs, loads, lookups, profiling, reports, scans, trusted
 from txnscope.testing import duckdb_rows, normalized, same_bag
 
 CASES = [
@@ -69,6 +69,8 @@ CASES = [
     (profiling.head_sample, profiling.HEAD_SAMPLE_SQL, False),
     (profiling.distinct_regions_first_seen, profiling.DISTINCT_REGIONS_FIRST_SEEN_SQL, True),
     (profiling.eda_profile, profiling.EDA_PROFILE_SQL, False),
+    (trusted.load_trusted_files, trusted.LOAD_TRUSTED_FILES_SQL, False),
+    (lookups.wallet_statement, lookups.WALLET_STATEMENT_SQL, False),
     (graphs.wallet_connected_components, graphs.WALLET_CONNECTED_COMPONENTS_SQL, False),
     (graphs.hops_from_top_receiver, graphs.HOPS_FROM_TOP_RECEIVER_SQL, False),
 ]

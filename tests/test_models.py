@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from txnscope.operators import learn
 from txnscope.plans import models
+from txnscope.sources.landed import typed_rows
 
 
 def test_risk_score_model_beats_the_mean(spark, sf001):
@@ -24,6 +25,21 @@ def test_anomaly_model_reports_each_label(spark, sf001):
         assert 0.0 <= r["precision"] <= 1.0 and 0.0 <= r["recall"] <= 1.0
 
 
+def test_landed_rows_are_rated_by_a_model_of_processed_ones(spark, sf001):
+    rated = models.score_landed_rows(spark, sf001)
+    rows = typed_rows(spark.read.parquet(f"{sf001}/txn_lines.parquet")).join(rated, ["file_name", "line_no"], "left").collect()
+    assert all(r.predicted_label in learn.LABELS and 0 <= r.high_risk_probability <= 1 for r in rows)
+    labelled = [r for r in rows if r.anomaly in learn.LABELS]
+    recalls = [sum(r.predicted_label == label for r in own) / len(own) for label in learn.LABELS if (own := [r for r in labelled if r.anomaly == label])]
+    assert sum(recalls) / 3 >= 0.45
+    high, others = ([r.high_risk_probability for r in labelled if (r.anomaly == "high_risk") is is_high] for is_high in (True, False))
+    assert sum(high) / len(high) > sum(others) / len(others)
+    alike = {}
+    for r in rows:
+        features = str([r[c] for c in ("amount", *learn.COUNT_FEATURES, *learn.TEXT_FEATURES)])
+        assert alike.setdefault(features, r.high_risk_probability) == r.high_risk_probability
+
+
 def test_every_receiver_gets_one_cluster(spark, sf001):
     clusters = models.wallet_behaviour_clusters(spark, sf001)
     txn = spark.read.parquet(f"{sf001}/txn.parquet")

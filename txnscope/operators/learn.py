@@ -163,6 +163,14 @@ def label_report(model: PipelineModel, test: DataFrame, labels: Sequence[str] =
     return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def rated_rows(model: PipelineModel, txn: DataFrame, keep: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
+    """``keep``, predicted_label and high_risk_probability for every transaction, whatever its values."""
+    rated = model.transform(with_features(txn))
+    name = F.get(F.array(*map(F.lit, labels)), F.col("prediction").cast("int"))
+    chance = vector_to_array("probability")[labels.index("high_risk")]
+    return rated.select(*keep, name.alias("predicted_label"), chance.alias("high_risk_probability"))
+
+
 # --- risk score ------------------------------------------------------------
 
 

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.operators import learn
 from txnscope.plans.inputs import Inputs
 from txnscope.session import work_folder
+from txnscope.sources.landed import typed_rows
 
 SPLIT_SEED = 2024
 
 
+def fit_tuned_label_model(train: DataFrame) -> PipelineModel:
+    """The anomaly model, with class thresholds chosen on a part of the training rows."""
+    fit_part, tune_part = learn.split(train, SPLIT_SEED + 1)
+    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values()) or 1
+    priors = [counts.get(float(i), 0) / total for i in range(len(learn.LABELS))]
+    return learn.fit_label_model(train, learn.choose_thresholds(learn.fit_label_model(fit_part), tune_part, priors))
+
+
 def anomaly_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict the anomaly label; save the model, score every labelled row, report held-out quality per label."""
     out = folder or work_folder(spark, "anomaly-model")
     rows = learn.labelled_rows(Inputs(spark, data_dir).txn).cache()
     train, test = learn.split(rows, SPLIT_SEED)
-    fit_part, tune_part = learn.split(train, SPLIT_SEED + 1)
-    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values()) or 1
-    priors = [counts.get(float(i), 0) / total for i in range(len(learn.LABELS))]
-    thresholds = learn.choose_thresholds(learn.fit_label_model(fit_part), tune_part, priors)
-    model = learn.fit_label_model(train, thresholds)
+    model = fit_tuned_label_model(train)
     model.write().save(f"{out}/model")
     scored = model.transform(rows).select(*learn.TXN_COLUMNS, F.col("prediction").cast("int").alias("predicted_label"))
     scored.write.parquet(f"{out}/scored")
@@ -32,6 +38,20 @@ def anomaly_classifier(spark: SparkSession, data_dir: str, folder: str | None =
     return spark.read.parquet(f"{out}/report")
 
 
+def score_landed_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Learn the anomaly label from processed transactions, save the model, and rate every landed row with it.
+
+    Rows with equal features get equal ratings, re-sent copies included.
+    """
+    inputs = Inputs(spark, data_dir)
+    out = folder or work_folder(spark, "landed-scores")
+    known = learn.labelled_rows(inputs.txn).cache()
+    model = fit_tuned_label_model(known)
+    known.unpersist()
+    model.write().save(f"{out}/model")
+    return learn.rated_rows(model, typed_rows(inputs.lines), ["file_name", "line_no"])
+
+
 def risk_score_regressor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict risk_score; save the model and report held-out RMSE against the training mean."""
     out = folder or work_folder(spark, "risk-model")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnscope.plans.inputs import new_warehouse
 from txnscope.sources.landed import TEXT_OPTIONS, TYPED_ROWS_SQL, data_lines, fix_splits, name_within, numbered_lines, text_blocks, type_data_rows
 from txnscope.sources.ledger import LoadLedger
-from txnscope.sources.tables import LOADED_ON_ARRIVAL, PROCESSED, QUALITY, QUALITY_ON_ARRIVAL, REGION_RESULTS, SALES_RESULTS, Warehouse
+from txnscope.sources.tables import ADDRESS_FILTERS, LOADED_ON_ARRIVAL, PROCESSED, QUALITY, QUALITY_ON_ARRIVAL, REGION_RESULTS, SALES_RESULTS, Warehouse
 from txnscope.schema import LOADED_SCHEMA
 from txnscope.streaming import results
 from txnscope.streaming.checkpoints import resumable_checkpoint
@@ -25,7 +25,7 @@ def load_lines(ledger: LoadLedger, number: int, lines: DataFrame) -> None:
     spark, folder = ledger.spark, ledger.start(number)
     counted = Observation()
     rows = type_data_rows(data_lines(lines).observe(counted, F.count(F.lit(1)).alias("rows")))
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.options(**ADDRESS_FILTERS).parquet(f"{folder}/rows")
     loaded, merged = spark.read.schema(LOADED_SCHEMA).parquet(f"{folder}/rows"), ledger.merges_now()
     results.write_parts(ledger, folder, loaded, merged)
     counts = counted.get["rows"], *results.row_counts(loaded)

@@ -50,6 +50,11 @@ class LoadLedger:
         """Where each load's rows of a table lie."""
         return {f"{load.number:09d}": f"{load.folder}/{table}" for load in self.loads()}
 
+    def rows(self, table: str, schema: str) -> DataFrame:
+        """The rows of a table over all committed loads."""
+        paths = list(self.folders(table).values())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def parts(self, table: str, schema: str) -> DataFrame:
         """The parts of a mergeable table that still count: those from the last merged one on."""
         loads = self.loads()

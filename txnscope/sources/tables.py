@@ -54,11 +54,14 @@ RAW_TEXT = TableSpec(
     "Landed transaction files as they are; each file starts with a header line",
     options={"recursiveFileLookup": "true", "lineSep": "\n"},
 )
+#: Lets scans skip row groups without a wanted wallet.
+ADDRESS_FILTERS = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ("sending_address", "receiving_address")}
 PROCESSED = TableSpec(
     "processed_fraud_credit",
     TXN_SCHEMA,
     "Typed transactions: one row per data row of the landed files, in the fixed 13-column layout.",
     {"classification": "parquet"},
+    options=ADDRESS_FILTERS,
 )
 LOADED = TableSpec("loaded_fraud_credit", LOADED_SCHEMA, "Typed transactions with the landed file and line each came from")
 LOADED_WINDOWS = TableSpec(
@@ -180,7 +183,7 @@ class Warehouse:
     def replace(self, df: DataFrame, spec: TableSpec) -> str:
         """Replace the table's rows atomically: write a new version folder, then repoint the table."""
         version = f"{self.root}/{spec.name}/v-{uuid.uuid4().hex}"
-        conform(df, spec.schema).write.mode("errorifexists").parquet(version)
+        conform(df, spec.schema).write.mode("errorifexists").options(**spec.options).parquet(version)
         self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION {_quote(version)}")
         self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
         return version
