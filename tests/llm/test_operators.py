@@ -139,6 +139,52 @@ def test_benchmark_items_that_repeat_or_are_short(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word, round(r.similarity, 9)) for r in found.collect()) == [(*e[:3], round(e[3], 9)) for e in expected]
 
 
+def test_common_wording_is_no_leak(spark):
+    texts = [(i, f"The answer number {i} is not here.") for i in range(50)] + [(90, "So what is the tallest tree? Nobody knew the answer.")]
+    items = spark.createDataFrame([(1, "The"), (2, "What is the tallest tree?")], "item_id bigint, text string")
+    found = contamination.benchmark_passages(spark.createDataFrame(texts, "doc_id bigint, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.common) for r in found) == sorted([(i, 1, True) for i, _ in texts] + [(90, 2, False)])
+
+
+def test_long_texts_with_many_matches_take_linear_time(spark):
+    import time
+
+    # Made-up logs: addresses, token headers and special tokens, tens of thousands of each.
+    addresses = [f"10.{i % 256}.{i // 256}.7" for i in range(40_000)]
+    logs = spark.createDataFrame([(1, " ".join(addresses), 0)], "doc_id bigint, text string, n_chars bigint")
+    start = time.time()
+    spans = personal_data.with_personal_data(logs).select("personal_data").first()[0]
+    at = 0
+    for span, address in zip(spans, addresses, strict=True):
+        assert (span.kind, span.start, span.end) == ("ip", at, at + len(address))
+        at += len(address) + 1
+    assert personal_data.mask_personal_data(logs).first().text == " ".join(["[IP]"] * len(addresses))
+    assert secrets.find_spans("eyJ" * 300_000) == []
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    special = next(iter(Tokenizer.from_file(path).get_added_tokens_decoder().values())).content
+    texts = spark.createDataFrame([(1, f"a{special}" * 60_000)], "doc_id bigint, text string")
+    assert token_counts.count_tokens(texts, path).first().n_tokens == 120_000
+    assert time.time() - start < 60
+
+
+def test_character_classes_follow_the_library():
+    from txnscope.llm.tokens import tokenizer
+
+    known = tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    every = [c for c in range(0x80, 0x40000) if not 0xD800 <= c < 0xE000 and not chr(c).isspace()]
+    text = "".join(f" a{chr(c)}a" for c in every)
+    starts = {span[0] for _, span in known.library.pre_tokenizer.pre_tokenize_str(text)}
+    letters = [4 * i + 2 not in starts for i in range(len(every))]
+    assert [c for c, letter in zip(every, letters, strict=True) if letter != (known.classes[c] in (0, 6, 7, 8, 9))] == []
+
+
+def test_near_duplicates_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "x"), (2, "a b c d e f", "y")], "doc_id bigint, text string, text_key string")
+    assert [tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect()] == [(1, "a b c d e f", "x")]
+
+
 def test_edited_texts_use_the_next_document(docs):
     ordered = sorted(((i, t or "") for i, t, _ in ROWS), key=lambda r: (-r[0], r[1]))
     expected = []

@@ -11,6 +11,8 @@
    items counts less; a shingle that the item lacks has the item's mean weight.
 4. Items of under 9 words are found by the hash of a window of their own length.  A
    changed word would leave them under the threshold, so only whole copies count.
+   If many documents have the wording ("The", "in the end"), it is ordinary language
+   and no sign of a leak: such passages are reported as common.
 
 Everything runs as Spark SQL expressions.  Equal items are searched for once.  Only the
 items' fingerprints are sent to all tasks, and only while there are few of them.
@@ -28,6 +30,8 @@ ITEM_STEP = 6
 RADIUS = 3
 SHINGLE = 5
 THRESHOLD = 0.8
+#: A short item's wording is common in more documents than this, and more than this share of all.
+COMMON_DOCUMENTS, COMMON_SHARE = 5, 0.001
 #: Up to so many index rows (about 50 bytes each) are broadcast; a larger index is shuffled.
 BROADCAST_ROWS = 200_000
 
@@ -92,16 +96,19 @@ def _short_passages(texts: DataFrame, items: DataFrame) -> DataFrame | None:
 
     found = texts.select("doc_id", F.concat(*map(runs, sorted(counts))).alias("runs")).select("doc_id", F.explode_outer("runs").alias("r"))
     found = found.select("doc_id", "r.*").join(short, ["item", "length"])
-    return found.groupBy("doc_id", "item").agg(F.min("at").alias("first_word")).withColumn("similarity", F.lit(1.0))
+    found = written(found.groupBy("doc_id", "item").agg(F.min("at").alias("first_word")))
+    most = max(COMMON_DOCUMENTS, COMMON_SHARE * texts.count())
+    spread = found.groupBy("item").agg((F.count(F.lit(1)) > most).alias("common"))
+    return found.join(spread, "item").select("doc_id", "item", "first_word", F.lit(1.0).alias("similarity"), "common")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id, first_word and similarity of each benchmark item that a document holds.
+    """doc_id, item_id, first_word, similarity and common of each benchmark item that a document holds.
 
     docs (doc_id bigint, text string), benchmark (item_id bigint, text string); other columns are
     ignored.  A pair is reported once, at its most similar place, if the similarity is at least
-    ``THRESHOLD``.  NULL and empty texts hold nothing; an item of one word is in every document
-    with that word; repeated rows give one result.
+    ``THRESHOLD``.  common marks short items whose wording is ordinary language.  NULL and empty
+    texts hold nothing; repeated rows give one result.
     """
     named = benchmark.where("item_id is not null").select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("words")).where(F.size("words") > 0)
     named = written(named.select("item_id", F.xxhash64("words").alias("item"), "words").distinct())
@@ -118,12 +125,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = F.aggregate("weights", F.lit(0.0), lambda total, s: total + F.when(F.array_contains("found", s["shingle"]), s["weight"]).otherwise(0.0))
     own = F.aggregate("weights", F.lit(0.0), lambda total, s: total + s["weight"])
     strange = F.size(F.array_except("found", F.transform("weights", lambda s: s["shingle"]))) / F.size("weights")
-    scored = hits.select("doc_id", "item", "first_word", (shared / (own * (1 + strange))).alias("similarity")).where(F.col("similarity") >= THRESHOLD)
+    scored = hits.select("doc_id", "item", "first_word", (shared / (own * (1 + strange))).alias("similarity"), F.lit(False).alias("common")).where(F.col("similarity") >= THRESHOLD)
     short = _short_passages(texts, distinct)
     if short is not None:
         scored = scored.unionByName(short)
-    best = scored.join(named.select("item_id", "item"), "item").groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first_word"))).alias("best"))
-    return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.similarity")
+    best = scored.join(named.select("item_id", "item"), "item").groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first_word"))).alias("best"), F.min("common").alias("common"))
+    return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.similarity", "common")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -240,12 +240,14 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     key = ["doc_id", "text_key"]
     groups = near_duplicate_groups(docs).where("doc_id is not null").groupBy(*key)
     copies = written(groups.agg(F.min("kept").alias("all_kept"), F.max("kept").alias("one_kept")).where("not all_kept"))
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    # The columns of docs stay in a struct, since one may have the name of a key.
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     # Of a kept row that repeats, one copy comes back.
     repeated = keyed.join(copies.where("one_kept"), key, "left_semi").dropDuplicates(key)
-    return keyed.join(copies, key, "left_anti").unionByName(repeated).select(docs.columns)
+    return keyed.join(copies, key, "left_anti").unionByName(repeated).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of each document, by shingles of four words, and which one to keep."""
-    return near_duplicate_groups(documents(spark, sf_dir), words_each=4).drop("text_key")
+    groups = near_duplicate_groups(documents(spark, sf_dir), words_each=4).drop("text_key")
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -23,6 +23,7 @@ from txnscope.llm.tables import documents
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban")
+MASKED_IN_TURN = ("email", "iban", "phone", "card", "ip")
 #: Countries by the length of their account numbers (IBAN), where all but the country code are digits, and where letters occur too.
 DIGITS_ONLY = {
     15: "NO", 16: "BE", 18: "DK FI FO GL SD", 19: "SI", 20: "AT BA EE LT MN XK", 21: "HR", 22: "CR DE ME RS VA", 23: "AE IL TL",
@@ -53,6 +54,8 @@ PATTERNS = {
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9}
 CONTEXT = {"email": "mail|contact", "ip": r"\bip\b|address|host", "card": "card|visa|credit", "phone": "phone|tel|call|mobile", "iban": "iban|account|bank"}
 CONTEXT_CHARACTERS, CONTEXT_SCORE = 40, 0.1
+#: Matches are placed in groups of so many, because an array that grows by one is copied each time.
+GROUP = 100
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -91,27 +94,44 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: str, found: Column, between: Column) -> Column:
-    """The valid matches of one kind as (start, rank, kind, end, score)."""
+def _placed(found: str, between: str) -> Column:
+    """The matches in groups: the length of each group's text, and its spans counted from the group's start."""
     empty = F.array().cast("array<struct<start: int, end: int, found: string, before: string>>")
-    state = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["between"])
-        end = start + F.length(pair["found"])
-        before = F.lower(F.right(pair["between"], F.lit(CONTEXT_CHARACTERS)))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), before.alias("before"))
+    def place(state: Column, i: Column) -> Column:
+        text, match = F.get(between, i), F.get(found, i)
+        start = state["at"] + F.length(text)
+        end = start + F.length(match)
+        before = F.lower(F.right(text, F.lit(CONTEXT_CHARACTERS)))
+        span = F.struct(start.alias("start"), end.alias("end"), match.alias("found"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.transform(found, lambda f, i: F.struct(F.get(between, i).alias("between"), f.alias("found")))
-    placed = F.filter(F.aggregate(pairs, state, place)["spans"], lambda s: _is_valid(kind, s["found"]))
-    return F.transform(
-        placed,
-        lambda s: F.struct(
-            s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"),
-            (F.lit(SCORES[kind]) + F.when(s["before"].rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)).alias("score"),
-        ),
+    firsts = F.sequence(F.lit(0), F.size(found) - 1, F.lit(GROUP))
+    placed = F.transform(
+        firsts,
+        lambda first: F.aggregate(F.sequence(first, F.least(first + GROUP, F.size(found)) - 1), F.struct(F.lit(0).alias("at"), empty.alias("spans")), place),
     )
+    return F.when(F.size(found) > 0, placed)
+
+
+def _starts(groups: str) -> Column:
+    """Where each group starts in the text."""
+    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(groups, state, lambda s, g: F.struct((s["at"] + g["at"]).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts")))["starts"]
+
+
+def _spans(kind: str) -> Column:
+    """The valid matches of one kind as (start, rank, kind, end, score)."""
+
+    def span(s: Column, shift: Column) -> Column:
+        score = F.lit(SCORES[kind]) + F.when(s["before"].rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
+        return F.struct((s["start"] + shift).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), (s["end"] + shift).alias("end"), score.alias("score"))
+
+    def group(g: Column, i: Column) -> Column:
+        return F.transform(F.filter(g["spans"], lambda s: _is_valid(kind, s["found"])), lambda s: span(s, F.get(f"{kind}_starts", i)))
+
+    nothing = F.array().cast("array<struct<start: int, rank: int, kind: string, end: int, score: double>>")
+    return F.coalesce(F.flatten(F.transform(f"{kind}_groups", group)), nothing)
 
 
 def with_personal_data(docs: DataFrame, text: str = "text", into: str = "personal_data") -> DataFrame:
@@ -124,28 +144,35 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     row = docs.select(F.struct("*").alias("row"), body.alias("body"))
     row = row.select("*", *(F.regexp_extract_all("body", F.lit(p), F.lit(0)).alias(kind) for kind, p in PATTERNS.items()))
     row = row.select("*", *(F.when(F.size(kind) > 0, F.split("body", p, -1)).otherwise(none).alias(f"{kind}_between") for kind, p in PATTERNS.items()))
-    spans = F.concat(*(_spans(kind, F.col(kind), F.col(f"{kind}_between")) for kind in KINDS))
-    some = sum(F.size(kind) for kind in KINDS) > 0
-    nothing = F.array().cast("array<struct<start: int, rank: int, kind: string, end: int, score: double>>")
-    return row.select("row.*", F.when(some, F.array_sort(spans)).otherwise(nothing).alias(into))
+    row = row.select("*", *(_placed(kind, f"{kind}_between").alias(f"{kind}_groups") for kind in KINDS))
+    row = row.select("*", *(_starts(f"{kind}_groups").alias(f"{kind}_starts") for kind in KINDS))
+    return row.select("row.*", F.array_sort(F.concat(*map(_spans, KINDS))).alias(into))
 
 
-def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """docs (text string, n_chars bigint, and others unchanged) with each confirmed span replaced by its kind in brackets.
+def _masked(kind: str):
+    """The text before a match, and the match or its mark."""
 
-    Overlapping spans become one mark; n_chars follows the new text.  NULL texts stay NULL.
-    """
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    def mask(clear: Column, i: Column) -> Column:
+        match = F.get("found", i)
+        return F.concat(clear, F.when(match.isNull(), "").when(_is_valid(kind, match), f"[{kind.upper()}]").otherwise(match))
 
-    def mask(state: Column, span: Column) -> Column:
-        clear = F.substr("text", state["at"] + 1, span["start"] - state["at"])
-        marked = F.concat(state["text"], clear, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], marked).otherwise(state["text"]).alias("text"))
+    return mask
 
-    found = with_personal_data(docs, into="_personal_data")
-    masked = F.aggregate("_personal_data", state, mask, lambda s: F.concat(s["text"], F.substr("text", s["at"] + 1)))
-    found = found.withColumn("text", F.when(F.size("_personal_data") > 0, masked).otherwise(F.col("text")))
-    return found.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """docs (text string, n_chars bigint, and others unchanged) with each confirmed match replaced by its kind in brackets.
+
+    One kind is masked after the other, the longest forms first, so overlapping matches become one
+    mark; n_chars follows the new text.  NULL texts stay NULL.
+    """
+    row = docs.select(F.struct("*").alias("row"), F.col("text").alias("body"))
+    for kind in MASKED_IN_TURN:
+        pattern = PATTERNS[kind]
+        row = row.select("row", "body", F.regexp_extract_all("body", F.lit(pattern), F.lit(0)).alias("found"))
+        row = row.select("row", "body", "found", F.when(F.size("found") > 0, F.split("body", pattern, -1)).alias("between"))
+        row = row.select("row", F.coalesce(F.array_join(F.transform("between", _masked(kind)), ""), "body").alias("body"))
+    changed = {"text": F.col("body"), "n_chars": F.length("body").cast("bigint")}
+    return row.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def personal_data_per_document(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ sorted hashes.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from functools import cache
 from itertools import chain
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 from txnscope.llm.hashing import span_hashes, text_bytes
-from txnscope.llm.splitting import BLANK, END, SPACE, character_classes, compiled, piece_starts
+from txnscope.llm.splitting import BLANK, END, LETTER, NUMBER, SPACE, SYMBOL, character_classes, compiled, piece_starts
 
 #: Entries after which a worker starts its table anew, which bounds its memory.
 TABLE_ENTRIES = 3_000_000
@@ -35,6 +36,25 @@ def _byte_letters() -> np.ndarray:
     return letters
 
 
+def library_classes(pre_tokenizer) -> np.ndarray:
+    """The class of every code point, as the library's own splitting has it.
+
+    The library may follow another version of Unicode than Python: it is asked about the letters and
+    numbers that Python's character data lacks.  Each stands between two letters and between two marks
+    there; it belongs to the kind that it does not part from.
+    """
+    classes = character_classes().copy()
+    open_ = np.array([c for c in np.flatnonzero(classes != SYMBOL).tolist() if unicodedata.category(chr(c)) == "Cn"], np.int64)
+
+    def joins(neighbour: str) -> np.ndarray:
+        text = "".join(f" {neighbour}{chr(c)}{neighbour}" for c in open_)
+        starts = [span[0] for _, span in pre_tokenizer.pre_tokenize_str(text)]
+        return ~np.isin(np.arange(len(open_)) * 4 + 2, starts)
+
+    classes[open_] = np.where(joins("a"), LETTER, np.where(joins("!"), SYMBOL, NUMBER))
+    return classes
+
+
 class PieceTokenizer:
     """A ``tokenizers`` file whose splitting rule is one of the two known below."""
 
@@ -47,7 +67,9 @@ class PieceTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
+        self.any_special = re.compile("|".join(map(re.escape, sorted(self.special))) or r"(?!)")
         self.lower = settings["normalizer"] is not None
+        self.classes = library_classes(self.library.pre_tokenizer)
         self.rule = compiled(spaces_join=not self.lower, single_digits=self.lower)
         self._forget()
 
@@ -95,14 +117,17 @@ class PieceTokenizer:
         """The texts cut at special tokens: segments, each one's text, and the id after it (-1: none)."""
         out, owner, after = [], [], []
         for row, text in enumerate(texts.to_pylist()):
-            text = text or ""
-            while text:
-                found = min(((at, s) for s in self.special if (at := text.find(s)) >= 0), default=None)
-                head = text if found is None else text[: found[0]]
-                out.append(self._normalized(head) if self.lower else head)
-                owner.append(row)
-                after.append(-1 if found is None else self.special[found[1]])
-                text = "" if found is None else text[found[0] + len(found[1]) :]
+            text, at = text or "", 0
+            for special in self.any_special.finditer(text):
+                out.append(text[at : special.start()])
+                after.append(self.special[special[0]])
+                at = special.end()
+            if at < len(text):
+                out.append(text[at:])
+                after.append(-1)
+            owner += [row] * (len(out) - len(owner))
+        if self.lower:
+            out = [self._normalized(segment) for segment in out]
         return pa.array(out, pa.large_string()), np.array(owner, np.int64), np.array(after, np.int64)
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +136,7 @@ class PieceTokenizer:
         leads = np.flatnonzero((data & 0xC0) != 0x80)
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         ends = np.searchsorted(leads, bounds[1:])
-        kinds = np.insert(character_classes()[codes], ends, END)
+        kinds = np.insert(self.classes[codes], ends, END)
         real = np.ones(len(kinds), bool)
         real[ends + np.arange(len(ends))] = False
         first = np.flatnonzero(piece_starts(kinds, self.rule)[real])
@@ -119,7 +144,7 @@ class PieceTokenizer:
         row = np.searchsorted(bounds, start, "right") - 1
         end = np.minimum(np.append(start[1:], len(data)), bounds[row + 1])
         if self.lower:  # white space parts pieces but is none itself
-            keep = ~np.isin(character_classes()[codes[first]], (SPACE, BLANK))
+            keep = ~np.isin(self.classes[codes[first]], (SPACE, BLANK))
             start, end, row = start[keep], end[keep], row[keep]
         return row, self._lookup(data, start, end)
 
