@@ -24,8 +24,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = contamination.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item, unless its few words are ordinary language."""
+    found = contamination.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).where("not common")
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
