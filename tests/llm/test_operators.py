@@ -68,6 +68,17 @@ def test_tokens_and_packing_match_the_library(docs):
     assert all(at + length <= 64 for _, at, length in places)
 
 
+def test_packing_keeps_every_capacity(spark):
+    lengths = [1 + i * 37 % 100 for i in range(400)]
+    pieces = spark.createDataFrame([(i, 0, 0, n, 7) for i, n in enumerate(lengths)], "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+    bins = {}
+    for p in packing.pack(pieces, 128, documents_each=4, attention_each=9000).collect():
+        bins.setdefault(p.sequence_id, []).append(p.length)
+    assert sorted(n for own in bins.values() for n in own) == sorted(lengths)
+    assert all(sum(b) <= 128 and len(b) <= 4 and (len(b) == 1 or sum(n * n for n in b) <= 9000) for b in bins.values())
+    assert len(bins) <= 1.15 * max(sum(lengths) / 128, len(lengths) / 4, sum(n * n for n in lengths) / 9000)
+
+
 def test_secrets_are_confirmed_by_structure():
     # Made-up credentials: a token header that names an algorithm, and one that does not decode.
     token = "eyJhbGciOiJIUzI1NiJ9.eyJhIjoxfQ.c2ln"

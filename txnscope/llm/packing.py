@@ -124,9 +124,11 @@ def pack(pieces: DataFrame, tokens: int = TOKENS, documents_each: int | None = N
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Cut docs (doc_id bigint, text string) into pieces and pack them into sequences of 2048 tokens.
 
-    NULL and empty texts are packed as their end id alone.  Other columns are ignored.
+    The document count and the attention cost have the limits that a full sequence can just reach, so they
+    steer which sequence a piece goes to, but cost none.  NULL and empty texts are packed as their end
+    id alone.  Other columns are ignored.
     """
-    return pack(cut_into_pieces(docs, tokenizer_file))
+    return pack(cut_into_pieces(docs, tokenizer_file), TOKENS, documents_each=TOKENS, attention_each=TOKENS**2)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
