@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import site
 import tempfile
 import uuid
 
@@ -43,6 +45,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, unless they find it by themselves.
+
+    They do if it is installed, on PYTHONPATH, in the working folder or was given with ``--py-files``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    found = [os.getcwd(), *os.environ.get("PYTHONPATH", "").split(os.pathsep), *site.getsitepackages()]
+    if not os.path.isdir(root) or root in map(os.path.abspath, found) or spark.sparkContext.applicationId in _shipped:
+        return
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="txnscope-"), "txnscope"), "zip", root, "txnscope")
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(spark.sparkContext.applicationId)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "txnscope") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, adaptive execution, no UI)."""
     builder = (
