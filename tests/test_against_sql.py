@@ -2,7 +2,7 @@
 
 import pytest
 
-from txnscope.plans import checks, graphs, loads, lookups, profiling, reports, scans, trusted
+from txnscope.plans import checks, feeds, graphs, loads, lookups, models, profiling, reports, scans, trusted
 from txnscope.testing import duckdb_rows, normalized, same_bag
 
 CASES = [
@@ -72,6 +72,10 @@ CASES = [
     (trusted.load_trusted_files, trusted.LOAD_TRUSTED_FILES_SQL, False),
     (lookups.wallet_statement, lookups.WALLET_STATEMENT_SQL, False),
     (graphs.wallet_connected_components, graphs.WALLET_CONNECTED_COMPONENTS_SQL, False),
+    (graphs.linked_sender_wallets, graphs.LINKED_SENDER_WALLETS_SQL, False),
+    (models.point_in_time_features, models.POINT_IN_TIME_FEATURES_SQL, False),
+    (checks.delivery_drift_report, checks.DELIVERY_DRIFT_REPORT_SQL, False),
+    (feeds.latest_sale_change_feed, feeds.LATEST_SALE_CHANGE_FEED_SQL, False),
     (graphs.hops_from_top_receiver, graphs.HOPS_FROM_TOP_RECEIVER_SQL, False),
 ]
 

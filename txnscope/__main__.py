@@ -20,10 +20,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from txnscope.plans import checks, graphs, loads, lookups, models, profiling, reports, scans, trusted, watching
+from txnscope.plans import checks, feeds, graphs, loads, lookups, models, profiling, reports, scans, trusted, watching
 from txnscope.sources.tables import Warehouse
 
-MODULES = (reports, checks, loads, watching, trusted, lookups, scans, profiling, graphs, models)
+MODULES = (reports, checks, loads, watching, trusted, feeds, lookups, scans, profiling, graphs, models)
 
 
 def jobs() -> dict:

@@ -19,10 +19,14 @@ from txnscope.operators.reports import BY_AMOUNT, sales
 MONTH = "run_month"
 
 
+def arrival_day(arrived_at: Column) -> Column:
+    """UTC date of an arrival time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(arrived_at.cast("timestamp")) / 86_400_000_000).cast("int"))
+
+
 def arrival_month(arrived_at: Column) -> Column:
     """First day of the UTC month of an arrival time, whatever the session's time zone."""
-    days = F.floor(F.unix_micros(arrived_at.cast("timestamp")) / 86_400_000_000).cast("int")
-    return F.trunc(F.date_from_unix_date(days), "month")
+    return F.trunc(arrival_day(arrived_at), "month")
 
 
 def load_months(landing_files: DataFrame) -> DataFrame:
@@ -71,3 +75,21 @@ def quality_by_month(rows: DataFrame, months: DataFrame) -> DataFrame:
         MONTH, F.col("n").alias("source_table_row_count"), F.col("n").alias("destination_table_row"),
         F.try_divide("n", "n").alias("integrity"), "rows_with_errors",
     )
+
+
+def latest_sale_changes(rows: DataFrame, day: str, known: DataFrame) -> DataFrame:
+    """For each load and receiver, the latest sale if the load changed it: ``day``, receiving_address, amount, timestamp.
+
+    ``day`` tells which load a row came with.  ``known`` has latest sales as of earlier loads (receiving_address,
+    amount, timestamp); several rows of one receiver count as the newest of them.
+    """
+    newest = F.max(F.struct("timestamp", "amount")).alias("sale")  # NULL is lowest and NaN highest
+    before = known.groupBy("receiving_address").agg(newest).select("receiving_address", F.lit(None).cast("date").alias(day), "sale")
+    daily = sales(rows).groupBy("receiving_address", day).agg(newest)
+    # A receiver has at most one row per load here, however many sales it had.
+    loads = Window.partitionBy("receiving_address").orderBy(F.col(day).asc_nulls_first())
+    then = F.max("sale").over(loads.rowsBetween(Window.unboundedPreceding, -1))
+    now = F.max("sale").over(loads.rowsBetween(Window.unboundedPreceding, 0))
+    standing = before.unionByName(daily).select(day, "receiving_address", now.alias("now"), then.alias("then"))
+    changed = standing.where(F.col(day).isNotNull() & (F.col("then").isNull() | ~F.col("now").eqNullSafe(F.col("then"))))
+    return changed.select(day, "receiving_address", "now.amount", "now.timestamp")

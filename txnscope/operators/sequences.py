@@ -109,6 +109,41 @@ def running_sum_within(df: DataFrame, group_by: Sequence[str], time: str, value:
     return joined.select(*df.columns, both.alias(name))
 
 
+def totals_before(df: DataFrame, group_by: Sequence[str], time: str, sums: dict[str, Column], latest: str | None = None) -> DataFrame:
+    """For each group and ``time`` (in seconds), sums over the group's rows with a strictly smaller time.
+
+    ``sums`` maps names to the whole or decimal number that each row adds; NULL adds nothing.  ``latest``
+    names a column for the greatest smaller time, NULL if there is none.  Rows without a group or a time
+    take no part.  Rows of one group and second are merged first, so a hot group costs 3600 rows an hour.
+    """
+    present = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in (*group_by, time)))
+    seconds = present.groupBy(*group_by, time).agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
+    rows = _with_buckets(seconds, group_by, [Key(time)])
+    hourly = [F.sum(name).alias(f"_{name}") for name in sums] + [F.max(time).alias("_last")]
+    carried = _carried(rows, hourly, [F.sum(f"_{name}") for name in sums] + [F.max("_last")])
+    earlier = Window.partitionBy(*_KEYS).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    local = {f"_local{i}": F.sum(name).over(earlier) for i, name in enumerate(sums)} | {f"_local{len(sums)}": F.max(time).over(earlier)}
+    joined = rows.withColumns(local).join(carried, list(_KEYS))
+    totals = [(F.coalesce(f"_local{i}", F.lit(0)) + F.coalesce(f"_carry{i}", F.lit(0))).alias(name) for i, name in enumerate(sums)]
+    newest = [F.coalesce(f"_local{len(sums)}", f"_carry{len(sums)}").alias(latest)] if latest else []
+    return joined.select(*group_by, time, *totals, *newest)
+
+
+def running_totals(df: DataFrame, group_by: Sequence[str], order: Sequence[Key], values: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its sum over the group's rows up to this one in ``order``.
+
+    ``order`` must be unique within a group, and groups may not be NULL.  Needs no time to cut groups by:
+    the rows are range-partitioned, and one row per group and slice carries the sums over.
+    """
+    s = spread(df, group_by, order, slices)
+    so_far = Window.partitionBy(_SLICE, *group_by).orderBy(*sort_orders(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group_by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = s.groupBy(_SLICE, *group_by).agg(*(F.sum(v).alias(f"_sum_{v}") for v in values))
+    carried = totals.select(_SLICE, *group_by, *(F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_carry_{v}") for v in values))
+    joined = s.withColumns({v: F.sum(v).over(so_far) for v in values}).join(carried, [_SLICE, *group_by])
+    return joined.select(*((F.col(c) + F.col(f"_carry_{c}")).alias(c) if c in values else F.col(c) for c in df.columns))
+
+
 def ordinal(df: DataFrame, order: Sequence[Key], name: str, slices: int | None = None) -> DataFrame:
     """A 1-based position over the whole frame in ``order``, without a one-task sort.
 

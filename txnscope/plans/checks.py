@@ -5,12 +5,15 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnscope.operators import quality, repairs
+from txnscope.operators.drift import DRIFT_COLUMNS, monthly_drift
+from txnscope.operators.history import arrival_month
 from txnscope.plans.inputs import Inputs, new_warehouse
 from txnscope.functions.parse import NULL_MARKER
 from txnscope.schema import EXPECTED_HEADER, NUMERIC_COLUMNS, TXN_COLUMNS, TXN_FIELDS
-from txnscope.sources.landed import DATA_ROWS_SQL, DATA_ROWS_WITH_STORED_SQL, TYPED_ROWS_SQL, _sql_parse, processed_columns, type_data_rows
+from txnscope.sources.landed import DATA_ROWS_SQL, DATA_ROWS_WITH_STORED_SQL, TYPED_ROWS_SQL, _sql_parse, processed_columns, type_data_rows, typed_rows
 from txnscope.sources.tables import PROCESSED, QUARANTINE, REPAIRED, Warehouse
 
 
@@ -56,6 +59,13 @@ def trace_repeats_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeats_with_source(inputs.lines, inputs.landing_files)
 
 
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's deliveries differ from the month before, column by column."""
+    inputs = Inputs(spark, data_dir)
+    arrivals = inputs.landing_files.select("file_name", arrival_month(F.col("arrived_at")).alias("month"))
+    return monthly_drift(typed_rows(inputs.lines.join(arrivals, "file_name"), keep_position=False, carry=("month",)), "month")
+
+
 def timestamp_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, min and max timestamp per class: seconds, milliseconds, null, other."""
     return quality.timestamp_unit_check(Inputs(spark, data_dir).txn)
@@ -291,3 +301,25 @@ TRACE_REPEATS_TO_SOURCE_SQL = f"""WITH placed AS (
 SELECT file_name, line_no, source.file AS first_file_name, source.line AS first_line_no,
        CASE WHEN file_name = source.file THEN 'same_file' WHEN etag = source.etag THEN 'resent_file' ELSE 'other_file' END AS cause
 FROM placed WHERE file_name <> source.file OR line_no <> source.line"""
+
+
+def _drift_sql(column: str) -> str:
+    if column in NUMERIC_COLUMNS:
+        # The gap between the two cumulative distributions at every number of either month.
+        share = "count(*) FILTER (WHERE {0} <= x) / nullif(count({0}), 0)".format(column)
+        distance = f"""(SELECT max(abs((SELECT {share} FROM monthly WHERE month = m.month) - (SELECT {share} FROM monthly WHERE month = m.earlier)))
+          FROM (SELECT DISTINCT {column} AS x FROM monthly WHERE {column} IS NOT NULL AND month IN (m.month, m.earlier)))"""
+    else:
+        distance = f"""(SELECT sum(abs(now / m.n - before / m.earlier_n)) / 2 FROM (
+          SELECT count(*) FILTER (WHERE month = m.month) AS now, count(*) FILTER (WHERE month = m.earlier) AS before
+          FROM monthly WHERE month IN (m.month, m.earlier) GROUP BY {column}))"""
+    return f"""SELECT m.month, '{column}' AS column_name, (SELECT count(*) FROM monthly WHERE month = m.month AND {column} IS NULL) / m.n AS null_share,
+       CASE WHEN m.earlier IS NOT NULL THEN {distance} END AS drift FROM months AS m"""
+
+
+DELIVERY_DRIFT_REPORT_SQL = f"""WITH monthly AS MATERIALIZED (
+  SELECT CAST(date_trunc('month', l.arrived_at) AS DATE) AS month, typed.*
+  FROM ({TYPED_ROWS_SQL}) AS typed JOIN landing_files AS l ON l.file_name = typed.file_name),
+months AS (SELECT month, count(*) AS n, lag(month) OVER (ORDER BY month) AS earlier, lag(count(*)) OVER (ORDER BY month) AS earlier_n
+           FROM monthly GROUP BY month)
+""" + "\nUNION ALL\n".join(map(_drift_sql, DRIFT_COLUMNS))

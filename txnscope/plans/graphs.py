@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators import graph
+from txnscope.operators.similar_senders import linked_senders
 from txnscope.plans.inputs import Inputs
 
 
@@ -29,6 +30,11 @@ def illicit_fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.tainted_wallets(Inputs(spark, data_dir).txn)
 
 
+def linked_sender_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of senders that pay many of the same receivers, a sign that one owner runs both."""
+    return linked_senders(Inputs(spark, data_dir).txn)
+
+
 # What the graph jobs return, in plain SQL (DuckDB dialect, keyed recursive
 # queries) over a view named txn.
 
@@ -74,3 +80,13 @@ taint(address, since) USING KEY (address) AS (
   HAVING min(m.timestamp) < coalesce((SELECT CAST(k.since AS HUGEINT) FROM recurring.taint AS k
                                       WHERE k.address = m.receiving_address), 9223372036854775808))
 SELECT address, since AS first_tainted_at, address IN (SELECT address FROM seeds) AS direct FROM taint"""
+
+LINKED_SENDER_WALLETS_SQL = """WITH pays AS (
+  SELECT DISTINCT sending_address AS s, receiving_address AS r FROM txn
+  WHERE sending_address IS NOT NULL AND receiving_address IS NOT NULL),
+sizes AS (SELECT s, count(*) AS n FROM pays GROUP BY s),
+pairs AS (SELECT a.s AS address_a, b.s AS address_b, count(*) AS common_receivers
+          FROM pays AS a JOIN pays AS b ON a.r = b.r AND a.s < b.s GROUP BY ALL HAVING count(*) >= 3)
+SELECT address_a, address_b, common_receivers, common_receivers / (x.n + y.n - common_receivers) AS similarity
+FROM pairs JOIN sizes AS x ON x.s = address_a JOIN sizes AS y ON y.s = address_b
+WHERE common_receivers / (x.n + y.n - common_receivers) >= 0.2"""

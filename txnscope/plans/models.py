@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.operators import learn
+from txnscope.operators.past import with_past
 from txnscope.plans.inputs import Inputs
 from txnscope.session import work_folder
 from txnscope.sources.landed import typed_rows
@@ -76,3 +77,22 @@ def wallet_behaviour_clusters(spark: SparkSession, data_dir: str, folder: str |
 def unsupervised_transaction_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its outlier score and a flag on about the top 1%."""
     return learn.transaction_outliers(Inputs(spark, data_dir).txn)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with features of what its wallets had done before it, for training risk models."""
+    return with_past(Inputs(spark, data_dir).txn)
+
+
+POINT_IN_TIME_FEATURES_SQL = """WITH rows AS (SELECT row_number() OVER () AS id, * FROM txn),
+sent AS (
+  SELECT a.id, count(*) AS n, avg(b.amount) FILTER (WHERE NOT isnan(b.amount)) AS mean, max(b.timestamp) AS last
+  FROM rows AS a JOIN rows AS b ON b.sending_address = a.sending_address AND b.timestamp < a.timestamp GROUP BY a.id),
+received AS (
+  SELECT a.id, count(*) AS n, count(*) FILTER (WHERE b.transaction_type IN ('phishing', 'scam')) / count(*) AS illicit,
+         count(*) FILTER (WHERE b.sending_address = a.sending_address) AS both
+  FROM rows AS a JOIN rows AS b ON b.receiving_address = a.receiving_address AND b.timestamp < a.timestamp GROUP BY a.id)
+SELECT rows.* EXCLUDE (id), coalesce(sent.n, 0) AS sender_count, coalesce(received.n, 0) AS receiver_count,
+       coalesce(received.both, 0) AS pair_count, sent.mean AS sender_mean_amount, received.illicit AS receiver_illicit_share,
+       rows.timestamp - sent.last AS seconds_since_sent
+FROM rows LEFT JOIN sent ON sent.id = rows.id LEFT JOIN received ON received.id = rows.id"""

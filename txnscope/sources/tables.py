@@ -82,6 +82,18 @@ QUALITY_ON_ARRIVAL = TableSpec(
     "Data quality report after each load of newly landed files",
     partition="load",
 )
+SALE_CHANGES = TableSpec(
+    "latest_sale_changes",
+    T.StructType(
+        [
+            T.StructField("load_date", T.DateType(), True, {"comment": "UTC date on which the load's files arrived"}),
+            *SALES_RESULT_SCHEMA.fields,
+            T.StructField("load", T.StringType()),
+        ]
+    ),
+    "Receivers whose latest sale changed with a daily load",
+    partition="load",
+)
 QUALITY = TableSpec("data_quality_table", QUALITY_SCHEMA, "Data quality report, one row per load", {})
 REGION_RESULTS = TableSpec("results1", REGION_RESULT_SCHEMA, "Regions ranked by mean risk score", {})
 SALES_RESULTS = TableSpec("results2", SALES_RESULT_SCHEMA, "Largest amounts among each receiver's latest sale", {})
