@@ -7,11 +7,11 @@
 3. Bands of registers are hashed into buckets.  In the first round every member of
    a bucket is compared with the bucket's most typical document only, the one with
    the most company over all its buckets.  In a large group of near copies that is
-   the text they derive from, which joins them without pairing them.  In the second
-   round, members of one bucket that are still in different groups are compared with each
-   other, so no link that the bands propose stays unchecked.  Odd sketches (one
-   parity bit per slot of shingles) rule most of these pairs out beforehand: two sets
-   differ in at least as many shingles as their sketches differ in bits.
+   the text they derive from, which joins them without pairing them.
+   In the second round, texts whose buckets still hold several groups are compared where
+   they share one of their rarest shingles.  That misses no pair above the threshold, so no link
+   that the bands propose stays unchecked.  Texts that merely share a template differ in
+   their rarest shingles, so they are not paired, however many there are.
 4. A compared pair is dropped if its estimated similarity, corrected for chance
    collisions of the short registers, is far below the threshold.  All others are
    confirmed on their full shingle sets.
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscope.llm.hashing import blocks, mix, sequence_hashes, split_words
@@ -35,7 +35,6 @@ from txnscope.operators.graph import component_labels
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-SLOTS = 1024
 #: Estimates err by at most this much (five standard deviations at a similarity of 0.8).
 MARGIN = 0.16
 
@@ -81,19 +80,6 @@ def sketches(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return registers
 
 
-def odd_sketches(found: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """For each non-empty set, ``SLOTS`` parity bits of its hashes per slot, as 64-bit numbers."""
-    bounds = np.append(bounds[:-1][np.diff(bounds) > 0], bounds[-1])
-    out = []
-    for row in range(0, len(bounds) - 1, 1000):
-        part = bounds[row : row + 1001]
-        slot = (mix(found[part[0] : part[-1]]) >> np.uint64(54)).astype(np.int64)
-        slot += np.repeat(np.arange(len(part) - 1) * SLOTS, np.diff(part))
-        odd = (np.bincount(slot, minlength=(len(part) - 1) * SLOTS) & 1).astype(np.uint8)
-        out += list(np.packbits(odd.reshape(-1, SLOTS), axis=1).view(np.int64))
-    return out
-
-
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard estimates from rows of registers, less the share of registers that agree by chance."""
     zeros = np.arange(64)[:, None]
@@ -116,8 +102,8 @@ def _sketch_rows(words_each: int):
             digest = [np.add.reduceat(h, starts) if len(starts) else h[:0] for h in (found, mix(found))]
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(c).take(pa.array(filled)) for c in ("doc_id", "text_key")), pa.array(size[filled]), *(pa.array(d.view(np.int64)) for d in digest),
-                 pa.array([r.tobytes() for r in registers], pa.binary()), pa.array(odd_sketches(found, bounds), pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "size", "set_a", "set_b", "registers", "odd"],
+                 pa.array([r.tobytes() for r in registers], pa.binary())],
+                ["doc_id", "text_key", "size", "set_a", "set_b", "registers"],
             )
 
     return sketch
@@ -166,6 +152,48 @@ def _confirmed(words_each: int, percent: int):
     return confirm
 
 
+def _shingles(words_each: int):
+    """One row per distinct shingle of each text."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            found, bounds = shingle_sets(block.column("text"), words_each)
+            owner = pa.array(np.repeat(np.arange(block.num_rows), np.diff(bounds)))
+            columns = ["id", "size", "group"]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(block.column(c).take(owner) for c in columns)], ["shingle", *columns])
+
+    return find
+
+
+def _across_groups(members: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of members (id, size, group, text) in different groups that may be similar enough.
+
+    A text's shingles are numbered from the most common on.  Two texts have at most k shingles in
+    common if their rarest common one has number k in one of them, so only high numbers can join a
+    similar pair: above ``percent`` of the larger text's size, and higher still in the smaller text.
+    """
+    shingles = written(members.mapInArrow(_shingles(words_each), "shingle bigint, id bigint, size bigint, group bigint"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    common = common.where("n > 1").select("shingle", "n", (F.col("low") < F.col("high")).alias("mixed")).hint("rebalance")
+    number = F.row_number().over(Window.partitionBy("id").orderBy(F.col("n").desc(), "shingle"))
+    numbered = shingles.join(common, "shingle").withColumn("number", number).where(F.col("mixed") & (F.col("number") * 100 >= F.col("size") * percent))
+    numbered = written(numbered.select("shingle", "id", "size", "group", "number"))
+    # The largest group of a shingle is compared with the others, not with itself.
+    largest = numbered.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"))
+    numbered = written(numbered.join(largest.select("shingle", F.col("top.group").alias("largest")), "shingle"))
+    smaller = numbered.where(F.col("number") * (100 + percent) >= F.col("size") * 2 * percent)
+    a, b = F.struct("a.size", "a.id"), F.struct("b.size", "b.id")
+    possible = (
+        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & (a < b)
+        & (F.least("a.number", "b.number") * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent)
+        & (F.col("a.size") * 100 >= F.col("b.size") * percent)
+    )
+    outside = "group <> largest"
+    pairs = smaller.where(outside).alias("a").join(numbered.alias("b"), possible).select("a.id", "b.id")
+    pairs = pairs.unionAll(smaller.where("group = largest").alias("a").join(numbered.where(outside).alias("b"), possible).select("a.id", "b.id"))
+    return pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, text_key, n_shingles, component_id and kept of every row of docs (doc_id bigint, text string).
 
@@ -179,13 +207,13 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     """
     text_key = F.xxhash64("text").alias("text_key")
     named = docs.where("doc_id is not null").select("doc_id", text_key, "text")
-    sets = named.mapInArrow(_sketch_rows(words_each), "doc_id bigint, text_key bigint, size bigint, set_a bigint, set_b bigint, registers binary, odd array<bigint>")
+    sets = named.mapInArrow(_sketch_rows(words_each), "doc_id bigint, text_key bigint, size bigint, set_a bigint, set_b bigint, registers binary")
     # Rows are numbered as they are written, so that rows with equal ids stay apart.
     sets = written(sets.withColumn("id", F.monotonically_increasing_id()))
     equal = ["set_a", "set_b", "size"]
     classes = written(sets.groupBy(*equal).agg(F.min(F.struct("doc_id", "text_key", "id")).alias("head")))
     heads = sets.join(classes.select("head.id"), "id", "left_semi")
-    heads = written(heads.select("id", "doc_id", "text_key", "size", "registers", "odd"))
+    heads = written(heads.select("id", "doc_id", "text_key", "size", "registers"))
 
     banded = heads.mapInArrow(_bands, "bucket bigint, id bigint, size bigint")
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
@@ -214,20 +242,14 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     groups = written(component_labels(first_links))
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("group"))
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-    unsettled = written(placed.join(mixed.hint("rebalance"), "bucket"))
-    unsettled = unsettled.join(heads.select("id", "odd"), "id")
-    a, b = unsettled.alias("a"), unsettled.alias("b")
-    differ = sum(F.bit_count(F.get("a.odd", F.lit(i)).bitwiseXOR(F.get("b.odd", F.lit(i)))) for i in range(SLOTS // 64))
-    both = F.col("a.size") + F.col("b.size")
-    possible = (both - differ) * 100 >= (both + differ) * percent
-    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & possible)
-    second_links = links(across.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+    unsettled = written(placed.join(mixed.hint("rebalance"), "bucket").select("id", "size", "group").distinct())
+    second_links = links(_across_groups(unsettled.join(texts, "id"), words_each, percent))
 
     labels = written(component_labels(first_links.unionByName(second_links)).withColumnRenamed("node", "id"))
     keepers = labels.join(classes.select("head.id", "head"), "id").groupBy("component").agg(F.min("head").alias("keeper"))
     labels = labels.join(keepers.hint("rebalance"), "component").select("id", "keeper")
     classes = classes.select(*equal, "head", "head.id").join(labels, "id", "left").select(*equal, F.coalesce("keeper", "head").alias("keeper"))
-    per_row = sets.drop("registers", "odd").join(classes.hint("rebalance"), equal)
+    per_row = sets.drop("registers").join(classes.hint("rebalance"), equal)
     linked = per_row.select("doc_id", "text_key", F.col("size").alias("n_shingles"), F.col("keeper.doc_id").alias("component_id"), (F.col("id") == F.col("keeper.id")).alias("kept"))
     blank = docs.where("doc_id is null or text is null or not text rlike '[^ \\t-\\r]'").select(
         "doc_id", text_key, F.lit(0).cast("bigint").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(True).alias("kept")
