@@ -95,3 +95,14 @@ def test_hops_reach_the_end_of_a_long_chain(spark):
     chain = [(f"w{i:02}", f"w{i + 1:02}") for i in range(12)]
     txn = spark.createDataFrame(chain, "sending_address string, receiving_address string")
     assert {r["address"]: r["hops"] for r in hops_from(txn, "w00").collect()} == {f"w{i:02}": i for i in range(13)}
+
+
+def test_links_hold_wallet_numbers_instead_of_addresses(spark):
+    txn = _txn(spark, PAIRS)
+    wallets = graph.numbered_wallets(txn)
+    edges = graph.undirected_edges(txn, wallets)
+    assert dict(edges.dtypes) == {"a": "bigint", "b": "bigint"}
+    names = {r["id"]: r["address"] for r in wallets.collect()}
+    expected = {frozenset(p) for p in PAIRS if None not in p and p[0] != p[1]}
+    assert sorted(sorted(names[n] for n in edge) for edge in edges.collect()) == sorted(sorted(p) for p in expected)
+    assert [tuple(r) for r in graph.hops_from(txn, "unknown").collect()] == [("unknown", 0)]

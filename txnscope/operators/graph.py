@@ -6,6 +6,9 @@ checkpoint folder each round, so the lineage stays short and a lost executor
 re-reads the last round instead of replaying all of them.  Hub wallets (one
 receiver may touch a large share of all rows) only feed partial aggregates
 and skew-split joins; no step gathers a node's neighbours into one row.
+
+Links, components and hops work on wallet numbers instead of addresses: each round shuffles
+the links again, and a number takes a fifth of an address.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.operators.ordering import asc, desc, first_in_order
-from txnscope.session import shared_root, work_folder
+from txnscope.session import shared_root, stored, work_folder
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -32,14 +35,23 @@ def addresses(txn: DataFrame) -> DataFrame:
     return s.unionByName(r).where(F.col("address").isNotNull()).distinct()
 
 
-def undirected_edges(txn: DataFrame) -> DataFrame:
-    """Distinct links (a, b), a < b, between two different non-NULL addresses of a row."""
-    pairs = txn.where(F.col("sending_address").isNotNull() & F.col("receiving_address").isNotNull())
-    pairs = pairs.where(F.col("sending_address") != F.col("receiving_address"))
-    return pairs.select(
-        F.least("sending_address", "receiving_address").alias("a"),
-        F.greatest("sending_address", "receiving_address").alias("b"),
-    ).distinct()
+def numbered_wallets(txn: DataFrame) -> DataFrame:
+    """Every address of ``addresses`` with a unique number ``id``, written once so that the numbers stay the same."""
+    return stored(addresses(txn).withColumn("id", F.monotonically_increasing_id()), "wallets")
+
+
+def numbered_moves(txn: DataFrame, wallets: DataFrame) -> DataFrame:
+    """The numbers of ``sender`` and ``receiver`` of every row that has both addresses."""
+    moves = txn.select("sending_address", "receiving_address").dropna()
+    for role, column in (("sender", "sending_address"), ("receiver", "receiving_address")):
+        moves = moves.join(wallets.select(F.col("address").alias(column), F.col("id").alias(role)), column).drop(column)
+    return moves.select("sender", "receiver")
+
+
+def undirected_edges(txn: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Distinct links (a, b), a < b, between the numbers of two different wallets of a row."""
+    moves = numbered_moves(txn.where("sending_address <> receiving_address"), wallets)
+    return moves.select(F.least("sender", "receiver").alias("a"), F.greatest("sender", "receiver").alias("b")).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -98,10 +110,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 def connected_components(txn: DataFrame) -> DataFrame:
     """address, component (smallest address of its component), component_size."""
-    labels = component_labels(undirected_edges(txn)).withColumnRenamed("node", "address")
-    labelled = addresses(txn).join(labels, "address", "left").select("address", F.coalesce("component", "address").alias("component"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("address", "component", "component_size")
+    wallets = numbered_wallets(txn)
+    labels = component_labels(undirected_edges(txn, wallets)).withColumnRenamed("node", "id")
+    labelled = wallets.join(labels, "id", "left").select("address", F.coalesce("component", "id").alias("_label"))
+    components = labelled.groupBy("_label").agg(F.min("address").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(components, "_label").select("address", "component", "component_size")
 
 
 def money_flow_edges(txn: DataFrame) -> DataFrame:
@@ -190,20 +203,24 @@ def hops_from(txn: DataFrame, source: str | None) -> DataFrame:
     spark = txn.sparkSession
     if source is None:
         return spark.createDataFrame([], "address string, hops int")
-    both = _checkpoint(_both_ways(undirected_edges(txn)))
+    wallets = numbered_wallets(txn)
+    start = wallets.where(F.col("address") == source).select("id")
+    if start.isEmpty():
+        return spark.createDataFrame([(source, 0)], "address string, hops int")
+    both = _checkpoint(_both_ways(undirected_edges(txn, wallets)))
     folder = work_folder(spark, "hops")
 
-    def level(wallets: DataFrame, hops: int) -> DataFrame:
-        wallets.write.parquet(f"{folder}/hops={hops}")
-        return spark.read.schema("address string").parquet(f"{folder}/hops={hops}")
+    def level(reached: DataFrame, hops: int) -> DataFrame:
+        reached.write.parquet(f"{folder}/hops={hops}")
+        return spark.read.schema("id bigint").parquet(f"{folder}/hops={hops}")
 
-    previous = current = level(spark.createDataFrame([(source,)], "address string"), 0)
+    previous = current = level(start, 0)
     for hops in count(1):
-        near = current.select(F.col("address").alias("u")).join(both, "u").select(F.col("v").alias("address")).distinct()
-        previous, current = current, level(near.join(current.unionByName(previous), "address", "left_anti"), hops)
+        near = current.select(F.col("id").alias("u")).join(both, "u").select(F.col("v").alias("id")).distinct()
+        previous, current = current, level(near.join(current.unionByName(previous), "id", "left_anti"), hops)
         if current.isEmpty():
             break
-    return spark.read.schema("address string, hops int").parquet(folder)
+    return spark.read.schema("id bigint, hops int").parquet(folder).join(wallets, "id").select("address", "hops")
 
 
 def tainted_wallets(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam")) -> DataFrame:
