@@ -106,3 +106,19 @@ def test_links_hold_wallet_numbers_instead_of_addresses(spark):
     expected = {frozenset(p) for p in PAIRS if None not in p and p[0] != p[1]}
     assert sorted(sorted(names[n] for n in edge) for edge in edges.collect()) == sorted(sorted(p) for p in expected)
     assert [tuple(r) for r in graph.hops_from(txn, "unknown").collect()] == [("unknown", 0)]
+
+
+def test_similar_senders_are_compared_by_wallet_numbers(spark, monkeypatch):
+    from txnscope.operators import similar_senders
+
+    written, stored = {}, similar_senders.stored
+
+    def recorded(df, purpose):
+        written[purpose] = {dtype for _, dtype in df.dtypes}
+        return stored(df, purpose)
+
+    monkeypatch.setattr(similar_senders, "stored", recorded)
+    # Made-up senders: z and B pay the same three receivers, c only two of them.
+    txn = _txn(spark, [(s, r) for s, receivers in (("z", "pqr"), ("B", "pqr"), ("c", "pq")) for r in receivers])
+    assert [tuple(r) for r in similar_senders.linked_senders(txn).collect()] == [("B", "z", 3, 1.0)]
+    assert written and all("string" not in types for types in written.values())

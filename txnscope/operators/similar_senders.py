@@ -10,6 +10,8 @@ so that no similar pair is missed:
    similar partners need, and two listed senders are compared only if both numbers reach
    what their set sizes need;
 3. the common receivers of these candidates are counted on the full sets.
+
+All steps work on wallet numbers, which take a fifth of an address; only the pairs found get addresses.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnscope.operators.graph import numbered_moves, numbered_wallets
 from txnscope.operators.ordering import asc, desc
 from txnscope.operators.sequences import running_totals
 from txnscope.session import stored
@@ -32,8 +35,8 @@ def linked_senders(txn: DataFrame, least_common: int = 3, least_similarity: floa
 
     Both limits are inclusive.  Addresses compare as exact text; rows without one of them are left out.
     """
-    pays = txn.select(F.col("sending_address").alias("sender"), F.col("receiving_address").alias("receiver")).dropna().distinct()
-    pays = stored(pays, "sender-receivers")
+    wallets = numbered_wallets(txn)
+    pays = stored(numbered_moves(txn, wallets).distinct(), "sender-receivers")
     sizes = pays.groupBy("sender").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_common)
     busy = pays.groupBy("receiver").agg(F.count(F.lit(1)).alias("senders")).where("senders > 1")
     # Receivers of a single sender link nobody.  They would come last in the numbering, so leaving them out changes no number.
@@ -56,7 +59,11 @@ def linked_senders(txn: DataFrame, least_common: int = 3, least_similarity: floa
     in_both = of_small.withColumn("sender", F.col("large.sender")).join(known, ["sender", "receiver"], "left_semi")
     counted = in_both.groupBy("small", "large").agg(F.count(F.lit(1)).alias("common_receivers"))
     similarity = F.col("common_receivers") / (F.col("small.size") + F.col("large.size") - F.col("common_receivers"))
-    return counted.select(
-        F.least("small.sender", "large.sender").alias("address_a"), F.greatest("small.sender", "large.sender").alias("address_b"),
-        "common_receivers", similarity.alias("similarity"),
-    ).where((F.col("common_receivers") >= least_common) & (F.col("similarity") >= least_similarity))
+    similar = counted.select(F.col("small.sender").alias("_a"), F.col("large.sender").alias("_b"), "common_receivers", similarity.alias("similarity"))
+    similar = similar.where((F.col("common_receivers") >= least_common) & (F.col("similarity") >= least_similarity))
+    for side in ("_a", "_b"):
+        similar = similar.join(wallets.select(F.col("id").alias(side), F.col("address").alias(f"{side}_address")), side)
+    return similar.select(
+        F.least("_a_address", "_b_address").alias("address_a"), F.greatest("_a_address", "_b_address").alias("address_b"),
+        "common_receivers", "similarity",
+    )
