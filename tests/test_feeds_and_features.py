@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from txnscope.operators.drift import monthly_drift
-from txnscope.operators.past import with_past
+from txnscope.operators.past import packed_address, unpacked_address, with_past
+from txnscope.operators.sequences import totals_before
 from txnscope.operators.similar_senders import linked_senders
 from txnscope.plans.feeds import publish_sale_changes
 from txnscope.plans.inputs import Inputs, new_warehouse
@@ -65,6 +66,21 @@ def test_features_see_only_the_past(spark):
     ], key=str)
 
 
+def test_only_times_with_earlier_rows_have_totals(spark):
+    rows = spark.createDataFrame([("a", 10), ("a", 10), ("a", 20), ("a", 9000), ("b", 5), (None, 7), ("c", None)], "wallet string, time bigint")
+    got = totals_before(rows, ["wallet"], "time", {"n": F.lit(1)}, latest="last")
+    assert sorted(map(tuple, got.collect())) == [("a", 20, 2, 10), ("a", 9000, 3, 20)]
+
+
+def test_packed_addresses_are_short_and_exact(spark):
+    # Made-up addresses: canonical, upper case, a line break at the end, as long as packed ones, empty, free text.
+    texts = ["0x" + "0a" * 20, "0x" + "0A" * 20, "0x" + "0a" * 20 + "\n", "x" * 20, "\n" * 20, "", " caf\u00e9", None]
+    packed = packed_address(F.col("a"))
+    rows = spark.createDataFrame([(t,) for t in texts], "a string").select("a", packed.alias("p"), unpacked_address(packed).alias("back")).collect()
+    assert [r.back for r in rows] == texts
+    assert len({r.p and bytes(r.p) for r in rows}) == len(texts) and len(rows[0].p) == 20
+
+
 def test_drift_of_known_distributions(spark):
     rows = [("2024-01-01", "x", 1.0)] * 2 + [("2024-01-01", None, 2.0)] * 2 + [("2024-03-01", "x", 2.0)] * 3 + [("2024-03-01", "y", float("nan"))]
     rows += [("2024-04-01", "y", None)]

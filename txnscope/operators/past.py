@@ -2,19 +2,33 @@
 
 Only rows with a strictly smaller timestamp count, so a model trained on these features
 never sees the future, and later loads never change the features of earlier rows.
+
+Every step shuffles addresses, so they are packed into half their length until the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.operators.sequences import totals_before
 from txnscope.schema import TXN_COLUMNS
 
 
+def packed_address(address: Column) -> Column:
+    """The 20 bytes of an address in canonical form; any other text behind 21 zero bytes, so that no two texts are equal."""
+    digits = F.when(address.rlike(r"^0x[0-9a-f]{40}\z"), F.unhex(F.substr(address, F.lit(3))))
+    return F.coalesce(digits, F.concat(F.lit(bytes(21)), address.cast("binary")))
+
+
+def unpacked_address(packed: Column) -> Column:
+    """The text that ``packed_address`` was given."""
+    digits = F.concat(F.lit("0x"), F.lower(F.hex(packed)))
+    return F.when(F.length(packed) == 20, digits).otherwise(F.substr(packed, F.lit(22)).cast("string"))
+
+
 def with_past(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam")) -> DataFrame:
     """Every transaction with six features of its sender's and receiver's earlier transactions.
 
@@ -22,6 +36,8 @@ def with_past(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam"
     sender_mean_amount leaves out NULL and NaN; receiver_illicit_share is the part of the receiver's rows
     with an illicit type.  Without earlier rows, or without a time or address, counts are 0 and the rest NULL.
     """
+    addresses = ["sending_address", "receiving_address"]
+    txn = txn.select(*TXN_COLUMNS).withColumns({c: packed_address(F.col(c)) for c in addresses})
     one, amount = F.lit(1), F.when(~F.isnan("amount"), F.col("amount"))
     sent = totals_before(
         txn, ["sending_address"], "timestamp",
@@ -31,12 +47,12 @@ def with_past(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam"
         txn, ["receiving_address"], "timestamp",
         {"receiver_count": one, "_illicit": F.col("transaction_type").isin(*illicit_types).cast("int")},
     )
-    both = totals_before(txn, ["sending_address", "receiving_address"], "timestamp", {"pair_count": one})
-    joined = txn.select(*TXN_COLUMNS)
-    for past, keys in ((sent, ["sending_address"]), (received, ["receiving_address"]), (both, ["sending_address", "receiving_address"])):
+    both = totals_before(txn, addresses, "timestamp", {"pair_count": one})
+    joined = txn
+    for past, keys in ((sent, ["sending_address"]), (received.drop("_latest"), ["receiving_address"]), (both.drop("_latest"), addresses)):
         joined = joined.join(past, [*keys, "timestamp"], "left")
     return joined.select(
-        *TXN_COLUMNS,
+        *(unpacked_address(F.col(c)).alias(c) if c in addresses else c for c in TXN_COLUMNS),
         *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sender_count", "receiver_count", "pair_count")),
         F.try_divide("_amount", "_amounts").alias("sender_mean_amount"),
         F.try_divide("_illicit", "receiver_count").alias("receiver_illicit_share"),

@@ -109,24 +109,27 @@ def running_sum_within(df: DataFrame, group_by: Sequence[str], time: str, value:
     return joined.select(*df.columns, both.alias(name))
 
 
-def totals_before(df: DataFrame, group_by: Sequence[str], time: str, sums: dict[str, Column], latest: str | None = None) -> DataFrame:
+def totals_before(df: DataFrame, group_by: Sequence[str], time: str, sums: dict[str, Column], latest: str = "_latest") -> DataFrame:
     """For each group and ``time`` (in seconds), sums over the group's rows with a strictly smaller time.
 
     ``sums`` maps names to the whole or decimal number that each row adds; NULL adds nothing.  ``latest``
-    names a column for the greatest smaller time, NULL if there is none.  Rows without a group or a time
-    take no part.  Rows of one group and second are merged first, so a hot group costs 3600 rows an hour.
+    names a column for the greatest smaller time.  Times without an earlier row are left out, as are rows
+    without a group or a time.  Rows of one group and second are merged first, so a hot group costs 3600 rows an hour.
     """
     present = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in (*group_by, time)))
     seconds = present.groupBy(*group_by, time).agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
-    rows = _with_buckets(seconds, group_by, [Key(time)])
-    hourly = [F.sum(name).alias(f"_{name}") for name in sums] + [F.max(time).alias("_last")]
-    carried = _carried(rows, hourly, [F.sum(f"_{name}") for name in sums] + [F.max("_last")])
-    earlier = Window.partitionBy(*_KEYS).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    local = {f"_local{i}": F.sum(name).over(earlier) for i, name in enumerate(sums)} | {f"_local{len(sums)}": F.max(time).over(earlier)}
-    joined = rows.withColumns(local).join(carried, list(_KEYS))
+    keys = [*group_by, "_hour"]
+    # Dealt by group and hour once, for the sums within an hour and for those carried over.
+    rows = seconds.withColumn("_hour", F.expr(f"`{time}` div 3600")).repartition(*keys)
+    hourly = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums), F.max(time).alias("_last"))
+    hours = Window.partitionBy(*group_by).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carries = [F.sum(name).over(hours).alias(f"_carry{i}") for i, name in enumerate(sums)]
+    carried = hourly.select(*keys, *carries, F.max("_last").over(hours).alias("_carry_last")).where("_carry_last IS NOT NULL")
+    earlier = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    local = {f"_local{i}": F.sum(name).over(earlier) for i, name in enumerate(sums)} | {"_local_last": F.max(time).over(earlier)}
+    joined = rows.withColumns(local).join(carried, keys, "left").where("_local_last IS NOT NULL OR _carry_last IS NOT NULL")
     totals = [(F.coalesce(f"_local{i}", F.lit(0)) + F.coalesce(f"_carry{i}", F.lit(0))).alias(name) for i, name in enumerate(sums)]
-    newest = [F.coalesce(f"_local{len(sums)}", f"_carry{len(sums)}").alias(latest)] if latest else []
-    return joined.select(*group_by, time, *totals, *newest)
+    return joined.select(*group_by, time, *totals, F.coalesce("_local_last", "_carry_last").alias(latest))
 
 
 def running_totals(df: DataFrame, group_by: Sequence[str], order: Sequence[Key], values: Sequence[str], slices: int | None = None) -> DataFrame:
