@@ -3,8 +3,10 @@
 import base64
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from txnscope.llm import contamination, languages, near_duplicates, packing, personal_data, repeats, secrets, spot_signatures, token_counts
@@ -224,3 +226,15 @@ def test_wrong_labels_do_not_switch_rejection_off(spark):
     models = languages.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     texts = spark.createDataFrame([(1, "the house and the dog"), (2, "щука жила в пруду и каждый день плавала к берегу")], "doc_id bigint, text string")
     assert {r.doc_id: r.rejected for r in languages.classify_texts(texts, models).collect()} == {1: False, 2: True}
+
+
+def test_languages_read_large_batches_in_small_pieces():
+    texts = pa.array(["many words of one text " * 400] * 400)
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(["en"] * 400)], ["text", "lang"])
+    list(languages._gram_counts(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    for _ in languages._gram_counts(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64e6

@@ -36,6 +36,8 @@ SLACK, WITHIN, LEAST_EXCESS = 1.5, 0.9, 2.0
 #: Shorter texts vary too much to calibrate with, unless a language has no others.
 LEAST_CHARACTERS = 20
 _CHARACTER = np.uint64(16)
+#: A byte of text takes over 50 bytes of memory while its n-grams are found.
+BLOCK_BYTES = 1 << 19
 
 
 @cache
@@ -165,7 +167,7 @@ class LanguageModels:
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, size=BLOCK_BYTES):
         grams, bounds = character_grams(block.column("text"))
         language = pa.array(np.repeat(np.arange(block.num_rows), np.diff(bounds)))
         table = pa.table({"lang": block.column("lang").take(language), "gram": grams.view(np.int64)})
@@ -205,7 +207,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     shared = labelled.sparkSession.sparkContext.broadcast(found)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=BLOCK_BYTES):
             entropy, size = shared.value.entropies(block.column("text"))
             own = np.array([names.index(x) if x in names else -1 for x in block.column("lang").to_pylist()])
             use = np.flatnonzero((own >= 0) & (size > 0))
@@ -226,7 +228,7 @@ def classify_texts(docs: DataFrame, models: LanguageModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=BLOCK_BYTES):
             names, score, rejected = shared.value.classify(block.column("text"))
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
 
@@ -238,7 +240,7 @@ def in_known_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=BLOCK_BYTES):
             yield block.filter(pa.array(~shared.value.classify(block.column("text"))[2]))
 
     return docs.mapInArrow(keep, docs.schema)
