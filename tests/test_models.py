@@ -65,3 +65,11 @@ def test_a_label_without_rows_is_reported_with_zeros(spark, sf001, tmp_path):
     assert set(report) == set(learn.LABELS)
     assert tuple(report["high_risk"])[1:] == (0, 0.0, 0.0)
     assert sum(r["support"] for r in report.values()) > 0
+
+
+def test_a_task_gets_a_bounded_share_of_the_rows_to_fit(spark):
+    rows = spark.range(1000, numPartitions=2)
+    dealt = learn.dealt_to_tasks(rows, rows_per_task=100)
+    assert [len(part) for part in dealt.rdd.glom().collect()] == [100] * 10
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert learn.dealt_to_tasks(rows, rows_per_task=500).rdd.getNumPartitions() == 2

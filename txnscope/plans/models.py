@@ -27,7 +27,7 @@ def fit_tuned_label_model(train: DataFrame) -> PipelineModel:
 def anomaly_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict the anomaly label; save the model, score every labelled row, report held-out quality per label."""
     out = folder or work_folder(spark, "anomaly-model")
-    rows = learn.labelled_rows(Inputs(spark, data_dir).txn).cache()
+    rows = learn.labelled_rows(learn.dealt_to_tasks(Inputs(spark, data_dir).txn)).cache()
     train, test = learn.split(rows, SPLIT_SEED)
     model = fit_tuned_label_model(train)
     model.write().save(f"{out}/model")
@@ -46,7 +46,7 @@ def score_landed_rows(spark: SparkSession, data_dir: str, folder: str | None = N
     """
     inputs = Inputs(spark, data_dir)
     out = folder or work_folder(spark, "landed-scores")
-    known = learn.labelled_rows(inputs.txn).cache()
+    known = learn.labelled_rows(learn.dealt_to_tasks(inputs.txn)).cache()
     model = fit_tuned_label_model(known)
     known.unpersist()
     model.write().save(f"{out}/model")
@@ -56,7 +56,7 @@ def score_landed_rows(spark: SparkSession, data_dir: str, folder: str | None = N
 def risk_score_regressor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict risk_score; save the model and report held-out RMSE against the training mean."""
     out = folder or work_folder(spark, "risk-model")
-    rows = learn.scored_rows(Inputs(spark, data_dir).txn).cache()
+    rows = learn.scored_rows(learn.dealt_to_tasks(Inputs(spark, data_dir).txn)).cache()
     train, test = learn.split(rows, SPLIT_SEED)
     model = learn.fit_score_model(train)
     model.write().save(f"{out}/model")
