@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from txnscope.llm.hashing import blocks, mix, sequence_hashes, split_words
 from txnscope.llm.tables import documents, stored, written
 from txnscope.operators.graph import component_labels
+from txnscope.session import shuffles_dropped
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -223,7 +224,9 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     centres = centres.select("bucket", (-F.col("top.col2")).alias("centre")).hint("rebalance")
     wanted = heads.select("id", "doc_id", "text_key").join(typical.select("id"), "id", "left_semi")
     texts = named.join(wanted, ["doc_id", "text_key"]).select("id", "text")
-    if not sets.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+    with shuffles_dropped(docs.sparkSession):
+        repeats = sets.groupBy("doc_id", "text_key").count().where("count > 1").limit(1).count()
+    if repeats:
         texts = texts.dropDuplicates(["id"])
     texts = stored(texts, "near-duplicates")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.session import shared_root, ship_package, work_folder
+from txnscope.session import checkpointed, ship_package, shuffles_dropped, work_folder
 
 NO_ID = -(2**63)
 
@@ -33,12 +33,12 @@ def row_key() -> list[Column]:
 
 def written(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so that later steps start from them."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The rows written once as a compressed table under the shared folder; for intermediate results with texts."""
     folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

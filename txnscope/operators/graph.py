@@ -1,7 +1,7 @@
 """Wallet graphs built from transactions, and iterative graph jobs on DataFrames.
 
 Nodes are non-NULL addresses (exact text).  Every iteration is a few joins
-and aggregates; the state is written with ``checkpoint()`` to the shared
+and aggregates; the state is written with ``checkpointed()`` to the shared
 checkpoint folder each round, so the lineage stays short and a lost executor
 re-reads the last round instead of replaying all of them.  Hub wallets (one
 receiver may touch a large share of all rows) only feed partial aggregates
@@ -20,12 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.operators.ordering import asc, desc, first_in_order
-from txnscope.session import shared_root, stored, work_folder
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from txnscope.session import checkpointed, shuffles_dropped, stored, work_folder
 
 
 def addresses(txn: DataFrame) -> DataFrame:
@@ -101,9 +96,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     until every component is a star around its smallest node (O(log^2 n) rounds);
     the star centres are then the component labels.
     """
-    edges = _checkpoint(edges)
-    while not _is_star_forest(edges):
-        edges = _checkpoint(_small_star(_large_star(edges)))
+    edges = checkpointed(edges)
+    with shuffles_dropped(edges.sparkSession):
+        while not _is_star_forest(edges):
+            edges = checkpointed(_small_star(_large_star(edges)))
     leaves = edges.groupBy("b").agg(F.min("a").alias("component")).withColumnRenamed("b", "node")
     return leaves.unionByName(edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
 
@@ -147,10 +143,10 @@ def pagerank(
     """
     edges = money_flow_edges(txn)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    transitions = _checkpoint(
+    transitions = checkpointed(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
     )
-    nodes = _checkpoint(
+    nodes = checkpointed(
         edges.select(F.col("src").alias("address")).unionByName(edges.select(F.col("dst").alias("address"))).distinct()
     )
     n = nodes.count()
@@ -171,13 +167,13 @@ def pagerank(
             F.col("y").alias("_previous"),
         )
 
-    y = _checkpoint(nodes.select("address", F.lit(1.0 / n).alias("y")))
+    y = checkpointed(nodes.select("address", F.lit(1.0 / n).alias("y")))
     change, total = float("inf"), 1.0
     while change >= tolerance:
         current = y
         for _round in range(rounds_per_check):
             current = step(current.select("address", "y"))
-        current = _checkpoint(current)
+        current = checkpointed(current)
         stats = current.agg(
             F.sum(F.abs(F.col("y") - F.col("_previous"))).alias("change"), F.sum("y").alias("total")
         ).first()
@@ -207,7 +203,7 @@ def hops_from(txn: DataFrame, source: str | None) -> DataFrame:
     start = wallets.where(F.col("address") == source).select("id")
     if start.isEmpty():
         return spark.createDataFrame([(source, 0)], "address string, hops int")
-    both = _checkpoint(_both_ways(undirected_edges(txn, wallets)))
+    both = checkpointed(_both_ways(undirected_edges(txn, wallets)))
     folder = work_folder(spark, "hops")
 
     def level(reached: DataFrame, hops: int) -> DataFrame:
@@ -233,14 +229,14 @@ def tainted_wallets(txn: DataFrame, illicit_types: Sequence[str] = ("phishing",
     rows = txn.where("timestamp is not null and sending_address is not null and receiving_address is not null")
     rows = rows.select("sending_address", F.col("receiving_address").alias("address"), "timestamp", F.coalesce(F.col("transaction_type").isin(*illicit_types), F.lit(False)).alias("illicit"))
     # Illicit rows have tainted their receiver already, and no wallet taints itself earlier.
-    onward = _checkpoint(rows.where("not illicit and sending_address <> address").select("sending_address", "address", "timestamp").distinct())
+    onward = checkpointed(rows.where("not illicit and sending_address <> address").select("sending_address", "address", "timestamp").distinct())
     seeds = rows.where("illicit").groupBy("address").agg(F.min("timestamp").alias("first_tainted_at"))
-    tainted = _checkpoint(seeds.select("address", "first_tainted_at", F.lit(True).alias("direct"), F.lit(True).alias("earlier")))
+    tainted = checkpointed(seeds.select("address", "first_tainted_at", F.lit(True).alias("direct"), F.lit(True).alias("earlier")))
     while tainted.where("earlier").limit(1).count():
         changed = tainted.where("earlier").select(F.col("address").alias("sending_address"), "first_tainted_at")
         reached = onward.join(changed, "sending_address").where("timestamp > first_tainted_at").select("address", "timestamp")
         known = tainted.select("address", "first_tainted_at", "direct", F.col("first_tainted_at").alias("known_at"))
         both = known.unionByName(reached.select("address", F.col("timestamp").alias("first_tainted_at"), F.lit(False).alias("direct")), allowMissingColumns=True)
         both = both.groupBy("address").agg(F.min("first_tainted_at").alias("first_tainted_at"), F.max("direct").alias("direct"), F.min("known_at").alias("known_at"))
-        tainted = _checkpoint(both.select("address", "first_tainted_at", "direct", (F.col("known_at").isNull() | (F.col("first_tainted_at") < F.col("known_at"))).alias("earlier")))
+        tainted = checkpointed(both.select("address", "first_tainted_at", "direct", (F.col("known_at").isNull() | (F.col("first_tainted_at") < F.col("known_at"))).alias("earlier")))
     return tainted.drop("earlier")

@@ -7,6 +7,8 @@ import shutil
 import site
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +43,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The rows written once under the shared root, so that Spark knows their size when it plans a join."""
     folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside leave no shuffle files on disk; else these stay until the driver collects its garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared checkpoint folder, so that later steps start from them."""
+    shared_root(df.sparkSession)
+    with shuffles_dropped(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
+
+
 _shipped: set[str] = set()
 
 
