@@ -17,11 +17,18 @@ SPLIT_SEED = 2024
 
 def fit_tuned_label_model(train: DataFrame) -> PipelineModel:
     """The anomaly model, with class thresholds chosen on a part of the training rows."""
+    # A split sorts its input on every pass, so both parts of it are kept, without the columns that the model never reads.
+    train = train.select(*learn.FIT_COLUMNS).cache()
     fit_part, tune_part = learn.split(train, SPLIT_SEED + 1)
+    fit_part = fit_part.cache()
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values()) or 1
     priors = [counts.get(float(i), 0) / total for i in range(len(learn.LABELS))]
-    return learn.fit_label_model(train, learn.choose_thresholds(learn.fit_label_model(fit_part), tune_part, priors))
+    thresholds = learn.choose_thresholds(learn.fit_label_model(fit_part), tune_part, priors)
+    fit_part.unpersist()
+    model = learn.fit_label_model(train, thresholds)
+    train.unpersist()
+    return model
 
 
 def anomaly_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
