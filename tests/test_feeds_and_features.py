@@ -1,6 +1,7 @@
 """Change feed, links between senders, features of the past and delivery drift on small made-up rows."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,33 @@ def test_features_see_only_the_past(spark):
     ], key=str)
 
 
+def test_features_of_large_and_small_groups_match_a_search_of_all_rows(spark):
+    pick = random.Random(5)
+    wallets = ["busy"] * 60 + [None] * 10 + [f"w{i}" for i in range(130)]
+    times = [None, -(2**63), 2**63 - 1, -5000, -1, 0, 7200, *range(10_000, 50_000, 400)]
+    rows = [(pick.choice(times), pick.choice(wallets), pick.choice(wallets), pick.choice([None, float("nan"), 1.0, 4.0]), pick.choice(["scam", "sale", None])) for _ in range(500)]
+
+    def expected(row):
+        time, sender, receiver = row[:3]
+        past = [r for r in rows if None not in (time, r[0]) and r[0] < time]
+        sent, received = [r for r in past if sender and r[1] == sender], [r for r in past if receiver and r[2] == receiver]
+        amounts = [r[3] for r in sent if r[3] is not None and r[3] == r[3]]
+        since = time - max(r[0] for r in sent) if sent else None
+        return (
+            *row[:3], len(sent), len(received), sum(r[1] == sender for r in received) if sender else 0, sum(amounts) / len(amounts) if amounts else None,
+            sum(r[4] == "scam" for r in received) / len(received) if received else None, since if since is None or since < 2**63 else None,
+        )
+
+    got = with_past(_txn(spark, rows, "timestamp", "sending_address", "receiving_address", "amount", "transaction_type"))
+    features = got.select("timestamp", "sending_address", "receiving_address", *got.columns[-6:])
+    assert sorted(map(tuple, features.collect()), key=str) == sorted(map(expected, rows), key=str)
+
+
+def test_rows_are_shuffled_once_for_each_wallet(spark, sf001):
+    plan = with_past(Inputs(spark, sf001).txn)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_only_times_with_earlier_rows_have_totals(spark):
     rows = spark.createDataFrame([("a", 10), ("a", 10), ("a", 20), ("a", 9000), ("b", 5), (None, 7), ("c", None)], "wallet string, time bigint")
     got = totals_before(rows, ["wallet"], "time", {"n": F.lit(1)}, latest="last")

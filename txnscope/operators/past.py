point_in_time_features: add up the past in windows, not joins

Symptom: point_in_time_features shuffled many times what it read, 658 MB written and 761 MB read for 750,000 transactions.
Evidence: All columns of every row were shuffled three times, to join the totals of sender, receiver and pair; each total took five more shuffles.
Fix: Totals are running sums in windows over the rows themselves, which are shuffled once by sender and once by receiver. The largest groups are cut into hours that open with the sums before them, so a busy wallet is spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 909 -> 894 s, shuffle 6.65 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.26 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 3531 -> 3125 s, shuffle 39.92 -> 18.96 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 13.57 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 962 -> 887 s, shuffle 6.41 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 2.13 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -39,19 +39,17 @@ def with_past(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam"
     addresses = ["sending_address", "receiving_address"]
     txn = txn.select(*TXN_COLUMNS).withColumns({c: packed_address(F.col(c)) for c in addresses})
     one, amount = F.lit(1), F.when(~F.isnan("amount"), F.col("amount"))
-    sent = totals_before(
-        txn, ["sending_address"], "timestamp",
-        {"sender_count": one, "_amounts": amount.isNotNull().cast("int"), "_amount": amount}, latest="_last_sent",
+    rows = totals_before(
+        txn.where("timestamp IS NOT NULL"), ["sending_address"], "timestamp",
+        {"sender_count": one, "_amounts": amount.isNotNull().cast("int"), "_amount": amount}, latest="_last_sent", every_row=True,
     )
-    received = totals_before(
-        txn, ["receiving_address"], "timestamp",
-        {"receiver_count": one, "_illicit": F.col("transaction_type").isin(*illicit_types).cast("int")},
+    rows = totals_before(
+        rows, ["receiving_address"], "timestamp",
+        {"receiver_count": one, "_illicit": F.col("transaction_type").isin(*illicit_types).cast("int"), "pair_count": one},
+        every_row=True, also={"pair_count": "sending_address"},
     )
-    both = totals_before(txn, addresses, "timestamp", {"pair_count": one})
-    joined = txn
-    for past, keys in ((sent, ["sending_address"]), (received.drop("_latest"), ["receiving_address"]), (both.drop("_latest"), addresses)):
-        joined = joined.join(past, [*keys, "timestamp"], "left")
-    return joined.select(
+    rows = rows.unionByName(txn.where("timestamp IS NULL"), allowMissingColumns=True)
+    return rows.select(
         *(unpacked_address(F.col(c)).alias(c) if c in addresses else c for c in TXN_COLUMNS),
         *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sender_count", "receiver_count", "pair_count")),
         F.try_divide("_amount", "_amounts").alias("sender_mean_amount"),

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,27 +109,79 @@ def running_sum_within(df: DataFrame, group_by: Sequence[str], time: str, value:
     return joined.select(*df.columns, both.alias(name))
 
 
-def totals_before(df: DataFrame, group_by: Sequence[str], time: str, sums: dict[str, Column], latest: str = "_latest") -> DataFrame:
+def _cut_largest(df: DataFrame, group_by: Sequence[str], time: str) -> DataFrame:
+    """Add ``_hour``: the row's hour in the groups with the most rows, so that no task gets a large group, and NULL in others.
+
+    Rows are counted by a hash of their group.  The list of the most frequent hashes has four for each
+    shuffle partition, so every other group has less than a quarter of a partition's share of the rows.
+    """
+    group = F.pmod(F.hash(*group_by), F.lit(2**18))
+    counts = df.groupBy(group.alias("_hash")).count().orderBy(F.desc("count"), "_hash")
+    largest = counts.limit(4 * _slices(df, None)).select("_hash", F.lit(True).alias("_large"))
+    hour = F.when(F.col("_large"), F.expr(f"`{time}` div 3600"))
+    return df.withColumn("_hash", group).join(F.broadcast(largest), "_hash", "left").select(*df.columns, hour.alias("_hour"))
+
+
+def _present(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in columns))
+
+
+def _openings(rows: DataFrame, group_by: Sequence[str], time: str, names: Sequence[str]) -> DataFrame:
+    """For each group and hour with earlier hours, one row with their sums and their latest time."""
+    hourly = rows.where(_present([*group_by, time, "_hour"])).groupBy(*group_by, "_hour").agg(*(F.sum(n).alias(n) for n in names), F.max(time).alias(time))
+    hours = Window.partitionBy(*group_by).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hourly.select(*group_by, "_hour", *(F.sum(n).over(hours).alias(n) for n in names), F.max(time).over(hours).alias(time))
+    return carried.where(_present([time])).withColumn("_opening", F.lit(True))
+
+
+def _earlier(group_by: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*group_by).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _decimals_before(rows: DataFrame, group_by: Sequence[str], time: str, name: str) -> DataFrame:
+    """Replace ``name`` by its sum over earlier rows, added up by hour first: rounding is then the same whether a group is cut or not."""
+    hour = [*group_by, "_at"]
+    first = F.row_number().over(Window.partitionBy(*hour).orderBy("_order")) == 1
+    by_hour = rows.withColumn("_at", F.expr(f"`{time}` div 3600")).withColumns({
+        "_local": F.sum(name).over(_earlier(hour, "_order")), "_whole": F.when(first, F.sum(name).over(Window.partitionBy(*hour))),
+    })
+    return by_hour.withColumn(name, F.coalesce("_local", F.lit(0)) + F.coalesce(F.sum("_whole").over(_earlier(group_by, "_at")), F.lit(0)))
+
+
+def totals_before(
+    df: DataFrame, group_by: Sequence[str], time: str, sums: dict[str, Column], latest: str = "_latest",
+    every_row: bool = False, also: dict[str, str] | None = None,
+) -> DataFrame:
     """For each group and ``time`` (in seconds), sums over the group's rows with a strictly smaller time.
 
     ``sums`` maps names to the whole or decimal number that each row adds; NULL adds nothing.  ``latest``
     names a column for the greatest smaller time.  Times without an earlier row are left out, as are rows
-    without a group or a time.  Rows of one group and second are merged first, so a hot group costs 3600 rows an hour.
+    without a group or a time.
+
+    With ``every_row``, the result is instead all rows of ``df`` with these columns, which are NULL where there is no
+    earlier row.  Then ``also`` may name a further column for some of the sums, which rows must share to count.
+    The rows are shuffled once, by their group; large groups are cut into hours, and each hour
+    starts with a row that has the sums of the hours before.
     """
-    present = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in (*group_by, time)))
-    seconds = present.groupBy(*group_by, time).agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
-    keys = [*group_by, "_hour"]
-    # Dealt by group and hour once, for the sums within an hour and for those carried over.
-    rows = seconds.withColumn("_hour", F.expr(f"`{time}` div 3600")).repartition(*keys)
-    hourly = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums), F.max(time).alias("_last"))
-    hours = Window.partitionBy(*group_by).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carries = [F.sum(name).over(hours).alias(f"_carry{i}") for i, name in enumerate(sums)]
-    carried = hourly.select(*keys, *carries, F.max("_last").over(hours).alias("_carry_last")).where("_carry_last IS NOT NULL")
-    earlier = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    local = {f"_local{i}": F.sum(name).over(earlier) for i, name in enumerate(sums)} | {"_local_last": F.max(time).over(earlier)}
-    joined = rows.withColumns(local).join(carried, keys, "left").where("_local_last IS NOT NULL OR _carry_last IS NOT NULL")
-    totals = [(F.coalesce(f"_local{i}", F.lit(0)) + F.coalesce(f"_carry{i}", F.lit(0))).alias(name) for i, name in enumerate(sums)]
-    return joined.select(*group_by, time, *totals, F.coalesce("_local_last", "_carry_last").alias(latest))
+    if not every_row:
+        seconds = df.where(_present([*group_by, time])).groupBy(*group_by, time).agg(*(F.sum(value).alias(f"_{name}") for name, value in sums.items()))
+        totals = totals_before(seconds, group_by, time, {name: F.col(f"_{name}") for name in sums}, latest, every_row=True)
+        return totals.where(_present([latest])).select(*group_by, time, *sums, latest)
+    shared = {name: [also[name]] if also and name in also else [] for name in sums}
+    rows = _cut_largest(df, group_by, time).withColumns({name: F.when(_present([*group_by, *shared[name], time]), value) for name, value in sums.items()})
+    both = rows.withColumn("_opening", F.lit(False))
+    for more in ([], *([column] for column in dict.fromkeys((also or {}).values()))):
+        both = both.unionByName(_openings(rows, [*group_by, *more], time, [name for name in sums if shared[name] == more]), allowMissingColumns=True)
+    # The frames end at the time less 1, which the least bigint does not have.
+    both = both.withColumn("_order", F.greatest(F.col(time), F.lit(1 - 2**63)))
+    keys = {name: [*group_by, "_hour", *shared[name]] for name in sums}
+    decimals = [name for name in sums if isinstance(rows.schema[name].dataType, T.DoubleType)]
+    totals = both.withColumn(latest, F.max(time).over(_earlier([*group_by, "_hour"], "_order")))
+    totals = totals.withColumns({name: F.sum(name).over(_earlier(keys[name], "_order")) for name in sums if name not in decimals})
+    for name in decimals:
+        totals = _decimals_before(totals, keys[name], time, name)
+    found = F.when(_present([*group_by, time]), F.col(latest))
+    return totals.where(~F.col("_opening")).select(*df.columns, *(F.when(found.isNotNull(), F.coalesce(name, F.lit(0))).alias(name) for name in sums), found.alias(latest))
 
 
 def running_totals(df: DataFrame, group_by: Sequence[str], order: Sequence[Key], values: Sequence[str], slices: int | None = None) -> DataFrame:
