@@ -53,6 +53,20 @@ def test_links_at_the_exact_limit_count(spark):
     assert linked_senders(_txn(spark, [], "sending_address")).count() == 0
 
 
+def test_linked_senders_are_ordered_by_their_text(spark):
+    # Made-up addresses: canonical, upper case, free text, empty.
+    senders = ["0x" + "0f" * 20, "0x" + "0F" * 20, "wallet", ""]
+    rows = [(s, f"r{i}") for s in senders for i in range(3)] * 2
+    found = linked_senders(_txn(spark, rows, "sending_address", "receiving_address"))
+    pairs = [(a, b, 3, 1.0) for a in senders for b in senders if a < b]
+    assert sorted(map(tuple, found.collect())) == sorted(pairs)
+
+
+def test_linked_senders_get_their_addresses_in_one_join(spark, sf001):
+    found = linked_senders(Inputs(spark, sf001).txn)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_features_see_only_the_past(spark):
     rows = [
         (5000, "a", "b", 10.0, "scam"), (5000, "a", "b", 20.0, "sale"), (9000, "a", "b", float("nan"), "phishing"), (9001, "a", "c", None, "sale"),

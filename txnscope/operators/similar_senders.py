@@ -12,6 +12,7 @@ so that no similar pair is missed:
 3. the common receivers of these candidates are counted on the full sets.
 
 All steps work on wallet numbers, which take a fifth of an address; only the pairs found get addresses.
+Until wallets have numbers, their addresses are packed into half their length.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from txnscope.operators.graph import numbered_moves, numbered_wallets
 from txnscope.operators.ordering import asc, desc
+from txnscope.operators.past import packed_address, unpacked_address
 from txnscope.operators.sequences import running_totals
 from txnscope.session import stored
 
@@ -35,6 +37,7 @@ def linked_senders(txn: DataFrame, least_common: int = 3, least_similarity: floa
 
     Both limits are inclusive.  Addresses compare as exact text; rows without one of them are left out.
     """
+    txn = txn.select(*(packed_address(F.col(c)).alias(c) for c in ("sending_address", "receiving_address")))
     wallets = numbered_wallets(txn)
     pays = stored(numbered_moves(txn, wallets).distinct(), "sender-receivers")
     sizes = pays.groupBy("sender").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_common)
@@ -52,18 +55,21 @@ def linked_senders(txn: DataFrame, least_common: int = 3, least_similarity: floa
         & (F.least("a.number", "b.number") >= overlap) & (F.least("a.size", "b.size") >= overlap)
     )
     sides = [F.struct(F.col(f"{side}.size").alias("size"), F.col(f"{side}.sender").alias("sender")) for side in "ab"]
-    pairs = a.join(b, possible).select(F.least(*sides).alias("small"), F.greatest(*sides).alias("large")).distinct()
+    pairs = a.join(b, possible).select(F.least(*sides).alias("_small"), F.greatest(*sides).alias("_large")).select(
+        F.col("_small.sender").alias("small"), F.col("_small.size").alias("small_size"),
+        F.col("_large.sender").alias("large"), F.col("_large.size").alias("large_size"),
+    ).distinct()
 
     known = shared.select("sender", "receiver")
-    of_small = pairs.join(known.withColumnRenamed("sender", "_sender"), F.col("small.sender") == F.col("_sender")).drop("_sender")
-    in_both = of_small.withColumn("sender", F.col("large.sender")).join(known, ["sender", "receiver"], "left_semi")
-    counted = in_both.groupBy("small", "large").agg(F.count(F.lit(1)).alias("common_receivers"))
-    similarity = F.col("common_receivers") / (F.col("small.size") + F.col("large.size") - F.col("common_receivers"))
-    similar = counted.select(F.col("small.sender").alias("_a"), F.col("large.sender").alias("_b"), "common_receivers", similarity.alias("similarity"))
+    of_small = pairs.join(known.withColumnRenamed("sender", "small"), "small")
+    in_both = of_small.join(known.withColumnRenamed("sender", "large"), ["large", "receiver"], "left_semi")
+    counted = in_both.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("common_receivers"))
+    similarity = F.col("common_receivers") / (F.col("small_size") + F.col("large_size") - F.col("common_receivers"))
+    similar = counted.select("small", "large", "common_receivers", similarity.alias("similarity"))
     similar = similar.where((F.col("common_receivers") >= least_common) & (F.col("similarity") >= least_similarity))
-    for side in ("_a", "_b"):
-        similar = similar.join(wallets.select(F.col("id").alias(side), F.col("address").alias(f"{side}_address")), side)
-    return similar.select(
-        F.least("_a_address", "_b_address").alias("address_a"), F.greatest("_a_address", "_b_address").alias("address_b"),
-        "common_receivers", "similarity",
-    )
+    # Most often few pairs are left.  Once they are written, Spark knows, and does not shuffle all wallets to name them.
+    similar = stored(similar, "similar-senders")
+    named = similar.withColumn("id", F.explode(F.array("small", "large"))).join(wallets, "id").withColumn("address", unpacked_address(F.col("address")))
+    return named.groupBy("small", "large", "common_receivers", "similarity").agg(
+        F.min("address").alias("address_a"), F.max("address").alias("address_b")
+    ).select("address_a", "address_b", "common_receivers", "similarity")
