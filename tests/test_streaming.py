@@ -68,6 +68,23 @@ def test_maintained_reports_over_batches(spark):
     assert arrivals == {0: (1, 0), 1: (1, 0), 2: (1, 1), 3: (1, 0)}
 
 
+def test_files_repeat_the_earliest_arrival_known_so_far(spark):
+    folder = work_folder(spark, "arrivals-test")
+
+    def arrive(*files):
+        rows = [(name, dt.datetime(2024, 1, 1, hour), 10, etag) for name, hour, etag in files]
+        spark.createDataFrame(rows, LANDING_LOG).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+        jobs.file_arrivals(spark, f"{folder}/log", folder)
+        flagged = spark.read.parquet(f"{folder}/flagged").where("is_repeat").collect()
+        return sorted(row.file_name for row in flagged)
+
+    # Made-up content hashes; files of one hour are ordered by name.
+    assert arrive(("b", 5, "x"), ("a", 5, "x"), ("c", 7, "x"), ("d", 1, "y"), ("n1", 2, None), ("n2", 3, None)) == ["b", "c", "n2"]
+    # A late file that is older than all others repeats nothing, but later ones repeat it.
+    assert arrive(("e", 2, "x"), ("f", 1, "y")) == ["b", "c", "f", "n2"]
+    assert arrive(("g", 3, "x"), ("n0", 9, None)) == ["b", "c", "f", "g", "n0", "n2"]
+
+
 def test_latest_sale_state_ignores_late_older_rows(spark):
     work = work_folder(spark, "stream-test")
     schema = "timestamp bigint, sending_address string, receiving_address string, amount double, transaction_type string, location_region string, ip_prefix string, login_frequency int, session_duration int, purchase_pattern string, age_group string, risk_score double, anomaly string"

@@ -5,7 +5,8 @@ the same etag, across micro-batches.  That is kept as custom state per etag
 (the earliest arrival seen) with ``applyInPandasWithState``; each file is
 flagged once and appended to a sink, and the hourly counts are an aggregate
 over that sink.  Groups are small (the files sharing one etag in one batch),
-so the Python step handles a handful of rows per call.
+so the Python step handles a handful of rows per call, as plain tuples: a pandas
+operation costs more than all else that is done for such a group.
 """
 
 from __future__ import annotations
@@ -38,22 +39,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _flag_repeats(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    files = pd.concat(list(batches), ignore_index=True).sort_values(["arrived_us", "file_name"], kind="stable")
-    if state.exists:
-        first_us, first_name = state.get
-    else:
-        first_us, first_name = int(files["arrived_us"].iloc[0]), str(files["file_name"].iloc[0])
-    earlier = list(zip(files["arrived_us"], files["file_name"]))
-    best = min([(first_us, first_name), *earlier])
-    state.update(best)
-    repeat = [(us, name) != best for us, name in earlier]
+    files = [file for b in batches for file in zip(*(b[c].tolist() for c in ("arrived_us", "file_name", "size_bytes")))]
+    first = min([*(file[:2] for file in files), *([state.get] if state.exists else [])])
+    state.update(first)
+    arrived_us, names, sizes = zip(*files)
     yield pd.DataFrame(
-        {
-            "file_name": files["file_name"].astype(str),
-            "arrived_us": files["arrived_us"].astype("int64"),
-            "size_bytes": files["size_bytes"].astype("int64"),
-            "is_repeat": repeat,
-        }
+        {"file_name": names, "arrived_us": arrived_us, "size_bytes": sizes, "is_repeat": [file[:2] != first for file in files]}
     )
 
 
