point_in_time_features: sort rows once per shuffle

Symptom: With totals taken in windows, a task of point_in_time_features held two sorted copies of its rows: 219 MB at most on 3 million rows, 143 MB with the joins used before.
Evidence: Windows of one shuffle asked for different orders, for receivers and pairs and for sums of decimals.
Fix: Pairs get a shuffle of their own, and all windows after a shuffle share one order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 909 -> 894 s, shuffle 6.65 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.26 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 3531 -> 3125 s, shuffle 39.92 -> 18.96 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 13.57 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 962 -> 887 s, shuffle 6.41 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 2.13 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -45,9 +45,9 @@ def with_past(txn: DataFrame, illicit_types: Sequence[str] = ("phishing", "scam"
     )
     rows = totals_before(
         rows, ["receiving_address"], "timestamp",
-        {"receiver_count": one, "_illicit": F.col("transaction_type").isin(*illicit_types).cast("int"), "pair_count": one},
-        every_row=True, also={"pair_count": "sending_address"},
+        {"receiver_count": one, "_illicit": F.col("transaction_type").isin(*illicit_types).cast("int")}, latest="_last_received", every_row=True,
     )
+    rows = totals_before(rows, addresses, "timestamp", {"pair_count": one}, latest="_last_between", every_row=True)
     rows = rows.unionByName(txn.where("timestamp IS NULL"), allowMissingColumns=True)
     return rows.select(
         *(unpacked_address(F.col(c)).alias(c) if c in addresses else c for c in TXN_COLUMNS),

@@ -138,19 +138,9 @@ def _earlier(group_by: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*group_by).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
 
 
-def _decimals_before(rows: DataFrame, group_by: Sequence[str], time: str, name: str) -> DataFrame:
-    """Replace ``name`` by its sum over earlier rows, added up by hour first: rounding is then the same whether a group is cut or not."""
-    hour = [*group_by, "_at"]
-    first = F.row_number().over(Window.partitionBy(*hour).orderBy("_order")) == 1
-    by_hour = rows.withColumn("_at", F.expr(f"`{time}` div 3600")).withColumns({
-        "_local": F.sum(name).over(_earlier(hour, "_order")), "_whole": F.when(first, F.sum(name).over(Window.partitionBy(*hour))),
-    })
-    return by_hour.withColumn(name, F.coalesce("_local", F.lit(0)) + F.coalesce(F.sum("_whole").over(_earlier(group_by, "_at")), F.lit(0)))
-
-
 def totals_before(
     df: DataFrame, group_by: Sequence[str], time: str, sums: dict[str, Column], latest: str = "_latest",
-    every_row: bool = False, also: dict[str, str] | None = None,
+    every_row: bool = False,
 ) -> DataFrame:
     """For each group and ``time`` (in seconds), sums over the group's rows with a strictly smaller time.
 
@@ -159,29 +149,39 @@ def totals_before(
     without a group or a time.
 
     With ``every_row``, the result is instead all rows of ``df`` with these columns, which are NULL where there is no
-    earlier row.  Then ``also`` may name a further column for some of the sums, which rows must share to count.
-    The rows are shuffled once, by their group; large groups are cut into hours, and each hour
+    earlier row.  The rows are shuffled and sorted once, by their group; large groups are cut into hours, and each hour
     starts with a row that has the sums of the hours before.
     """
     if not every_row:
         seconds = df.where(_present([*group_by, time])).groupBy(*group_by, time).agg(*(F.sum(value).alias(f"_{name}") for name, value in sums.items()))
         totals = totals_before(seconds, group_by, time, {name: F.col(f"_{name}") for name in sums}, latest, every_row=True)
         return totals.where(_present([latest])).select(*group_by, time, *sums, latest)
-    shared = {name: [also[name]] if also and name in also else [] for name in sums}
-    rows = _cut_largest(df, group_by, time).withColumns({name: F.when(_present([*group_by, *shared[name], time]), value) for name, value in sums.items()})
-    both = rows.withColumn("_opening", F.lit(False))
-    for more in ([], *([column] for column in dict.fromkeys((also or {}).values()))):
-        both = both.unionByName(_openings(rows, [*group_by, *more], time, [name for name in sums if shared[name] == more]), allowMissingColumns=True)
-    # The frames end at the time less 1, which the least bigint does not have.
-    both = both.withColumn("_order", F.greatest(F.col(time), F.lit(1 - 2**63)))
-    keys = {name: [*group_by, "_hour", *shared[name]] for name in sums}
-    decimals = [name for name in sums if isinstance(rows.schema[name].dataType, T.DoubleType)]
-    totals = both.withColumn(latest, F.max(time).over(_earlier([*group_by, "_hour"], "_order")))
-    totals = totals.withColumns({name: F.sum(name).over(_earlier(keys[name], "_order")) for name in sums if name not in decimals})
-    for name in decimals:
-        totals = _decimals_before(totals, keys[name], time, name)
-    found = F.when(_present([*group_by, time]), F.col(latest))
-    return totals.where(~F.col("_opening")).select(*df.columns, *(F.when(found.isNotNull(), F.coalesce(name, F.lit(0))).alias(name) for name in sums), found.alias(latest))
+    present = _present([*group_by, time])
+    rows = _cut_largest(df, group_by, time).withColumns({name: F.when(present, value) for name, value in sums.items()})
+    both = rows.withColumn("_opening", F.lit(False)).unionByName(_openings(rows, group_by, time, list(sums)), allowMissingColumns=True)
+    if not any(isinstance(rows.schema[name].dataType, T.DoubleType) for name in sums):
+        # The frame ends at the time less 1, which the least bigint does not have.
+        earlier = _earlier([*group_by, "_hour"], "_order")
+        both = both.withColumn("_order", F.greatest(F.col(time), F.lit(1 - 2**63)))
+        both = both.withColumns({latest: F.max(time).over(earlier)} | {name: F.sum(name).over(earlier) for name in sums}).where(~F.col("_opening"))
+        last = F.when(present, F.col(latest))
+        return both.select(*df.columns, *(F.when(last.isNotNull(), F.coalesce(name, F.lit(0))).alias(name) for name in sums), last.alias(latest))
+    both = both.withColumns({"_at": F.expr(f"`{time}` div 3600"), "_second": F.expr(f"`{time}` % 3600")})
+    # Rows are added up by hour first, so a sum of decimals is the same to the last digit whether its group is cut or not.
+    # This first window has the order of all others, so there is one sort.
+    group, hour = [*group_by, "_hour"], [*group_by, "_hour", "_at"]
+    before = F.lag("_at").over(Window.partitionBy(*group).orderBy("_at", "_second"))
+    both = both.withColumn("_first", ~before.eqNullSafe(F.col("_at")))
+    totals = {latest: F.max(time), **{name: F.sum(name) for name in sums}}
+    both = both.withColumns({f"_local_{name}": total.over(_earlier(hour, "_second")) for name, total in totals.items()} | {
+        f"_whole_{name}": F.when(F.col("_first"), total.over(Window.partitionBy(*hour))) for name, total in totals.items()
+    })
+    both = both.withColumns({
+        f"_carried_{name}": (F.max if name == latest else F.sum)(f"_whole_{name}").over(_earlier(group, "_at")) for name in totals
+    }).where(~F.col("_opening"))
+    last = F.when(present, F.coalesce(f"_local_{latest}", f"_carried_{latest}"))
+    found = (F.when(last.isNotNull(), F.coalesce(f"_local_{name}", F.lit(0)) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name) for name in sums)
+    return both.select(*df.columns, *found, last.alias(latest))
 
 
 def running_totals(df: DataFrame, group_by: Sequence[str], order: Sequence[Key], values: Sequence[str], slices: int | None = None) -> DataFrame:
